@@ -1,0 +1,21 @@
+import pytest
+
+from touchcredit.plans import core
+from touchcredit.plans.reference_sql import load
+from tests.oracle import assert_same
+
+CORE = [
+    "stage_events",
+    "stage_conversions",
+    "stage_ad_spend",
+    "build_journeys",
+    "touch_credit",
+    "build_attributed_revenue",
+    "build_roas_report",
+    "roas_report_null_safe",
+]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_matches_reference_sql(spark, sf_mid, name):
+    assert_same(getattr(core, name)(spark, sf_mid), load(name), sf_mid)

@@ -1,0 +1,157 @@
+"""Splitting hot keys into ordered slices.
+
+A journey is keyed by user, and one user id (a placeholder for untracked
+visitors, or a bot) can hold a large share of all touches. A per-user window
+or join would send all of that user's rows to one task. Instead, users with
+more than ``hot_threshold`` rows are cut into *slices*: consecutive ranges of
+event time holding about ``rows_per_slice`` rows each. Every other user is a
+single slice 0. Joins and windows then partition by ``(user, slice)``, so a
+hot user's rows spread over many tasks, and because slices follow time
+order, a per-user running position is the slice's offset (a running sum over
+a tiny per-slice count table) plus the row number inside the slice.
+
+The hot-key table is bounded by construction: at most ``max_hot_keys`` rows,
+the heaviest keys first, so broadcasting it is safe at any data size. Keys
+above the threshold beyond that bound are still processed correctly, just
+without splitting.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchcredit.functions.ordering import asc_nulls_last
+
+SLICE = "_slice"
+
+
+@dataclass(frozen=True)
+class SkewSettings:
+    """How hot keys are detected and split.
+
+    ``hot_threshold``: rows above which a key is split.
+    ``rows_per_slice``: target rows per slice of a hot key.
+    ``max_hot_keys``: cap on the number of keys split (and broadcast).
+    """
+
+    hot_threshold: int = 250_000
+    rows_per_slice: int = 250_000
+    max_hot_keys: int = 10_000
+
+
+DEFAULT_SKEW = SkewSettings()
+
+
+def _epoch_micros(ts: Column) -> Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
+
+
+def hot_keys(df: DataFrame, key: str, ts: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Keys with more than ``hot_threshold`` rows, with how to slice them.
+
+    Columns: ``key``, ``_n_slices``, ``_min_us``, ``_width_us``. At most
+    ``max_hot_keys`` rows (the heaviest keys), so the result is safe to broadcast.
+    """
+    stats = (
+        df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min(_epoch_micros(F.col(ts))).alias("_min_us"),
+            F.max(_epoch_micros(F.col(ts))).alias("_max_us"),
+        )
+        .where(F.col("_rows") > skew.hot_threshold)
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(skew.max_hot_keys)
+    )
+    n_slices = F.ceil(F.col("_rows") / F.lit(float(skew.rows_per_slice))).cast("bigint")
+    width = F.greatest(
+        F.ceil((F.col("_max_us") - F.col("_min_us") + 1) / n_slices.cast("double")).cast("bigint"),
+        F.lit(1).cast("bigint"),
+    )
+    return stats.select(key, n_slices.alias("_n_slices"), "_min_us", width.alias("_width_us"))
+
+
+def with_slice(df: DataFrame, hot: DataFrame, key: str, ts: str) -> DataFrame:
+    """Add ``_slice``: the time slice of the row within a hot key, else 0."""
+    joined = df.join(F.broadcast(hot), on=key, how="left")
+    raw = F.floor((_epoch_micros(F.col(ts)) - F.col("_min_us")) / F.col("_width_us"))
+    bounded = F.least(F.greatest(raw, F.lit(0)), F.col("_n_slices") - 1).cast("bigint")
+    slice_col = F.when(F.col("_n_slices").isNull() | F.col(ts).isNull(), F.lit(0).cast("bigint")).otherwise(bounded)
+    return joined.withColumn(SLICE, slice_col).drop("_n_slices", "_min_us", "_width_us")
+
+
+def replicate_to_slices(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Copy each row of a hot key to every slice of that key (others get slice 0).
+
+    Used on the small side of a join so that every slice of a hot key finds
+    its partner rows locally.
+    """
+    joined = df.join(F.broadcast(hot.select(key, "_n_slices")), on=key, how="left")
+    slices = F.when(
+        F.col("_n_slices").isNull(), F.array(F.lit(0).cast("bigint"))
+    ).otherwise(F.sequence(F.lit(0).cast("bigint"), F.col("_n_slices") - 1))
+    return joined.withColumn(SLICE, F.explode(slices)).drop("_n_slices")
+
+
+def slice_offsets(
+    sliced: DataFrame,
+    key: str,
+    count_name: str,
+    sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per ``(key, _slice)``: rows before the slice in its key, and key-wide totals.
+
+    Returns ``key``, ``_slice``, ``_offset`` (rows of the key in earlier
+    slices), ``count_name`` (rows of the key) and, for each entry of ``sums``,
+    the key-wide sum of that expression. The windows here run over the small
+    per-slice table, never over the rows themselves.
+    """
+    sums = dict(sums or {})
+    aggs = [F.count(F.lit(1)).alias("_slice_rows")] + [expr.alias(f"_s_{n}") for n, expr in sums.items()]
+    per_slice = sliced.groupBy(key, SLICE).agg(*aggs)
+    by_key = Window.partitionBy(key)
+    running = by_key.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    cols = [
+        F.col(key),
+        F.col(SLICE),
+        F.coalesce(F.sum("_slice_rows").over(running), F.lit(0)).cast("bigint").alias("_offset"),
+        F.sum("_slice_rows").over(by_key).cast("bigint").alias(count_name),
+    ]
+    cols += [F.sum(f"_s_{n}").over(by_key).alias(n) for n in sums]
+    return per_slice.select(*cols)
+
+
+def rank_within_key(
+    sliced: DataFrame,
+    key: str,
+    order: Sequence[str],
+    position_name: str,
+    count_name: str,
+    sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Number each key's rows from 1 in ``order`` (ascending, NULLs last).
+
+    ``sliced`` must carry ``_slice`` from :func:`with_slice`, with slices
+    increasing along the first ``order`` column. Adds ``position_name``,
+    ``count_name`` (the key's row count) and one key-wide total per entry of
+    ``sums``; keeps ``_slice`` so later per-key steps can reuse the layout.
+    """
+    offsets = slice_offsets(sliced, key, count_name, sums)
+    in_slice = Window.partitionBy(key, SLICE).orderBy(*asc_nulls_last(order))
+    return (
+        sliced.join(offsets, on=[key, SLICE], how="inner")
+        .withColumn(position_name, (F.col("_offset") + F.row_number().over(in_slice)).cast("bigint"))
+        .drop("_offset")
+    )
+
+
+def key_totals(sliced: DataFrame, key: str, sums: Mapping[str, Column]) -> DataFrame:
+    """Attach key-wide totals of ``sums`` to every row, partitioned by ``(key, _slice)``."""
+    totals = slice_offsets(sliced, key, "_key_rows", sums).drop("_offset", "_key_rows")
+    return sliced.join(totals, on=[key, SLICE], how="inner")
