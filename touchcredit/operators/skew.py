@@ -99,9 +99,13 @@ def replicate_to_slices(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return joined.withColumn(SLICE, F.explode(slices)).drop("_n_slices")
 
 
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def slice_offsets(
     sliced: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     count_name: str,
     sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -112,13 +116,14 @@ def slice_offsets(
     the key-wide sum of that expression. The windows here run over the small
     per-slice table, never over the rows themselves.
     """
+    keys = _keys(key)
     sums = dict(sums or {})
     aggs = [F.count(F.lit(1)).alias("_slice_rows")] + [expr.alias(f"_s_{n}") for n, expr in sums.items()]
-    per_slice = sliced.groupBy(key, SLICE).agg(*aggs)
-    by_key = Window.partitionBy(key)
+    per_slice = sliced.groupBy(*keys, SLICE).agg(*aggs)
+    by_key = Window.partitionBy(*keys)
     running = by_key.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     cols = [
-        F.col(key),
+        *[F.col(k) for k in keys],
         F.col(SLICE),
         F.coalesce(F.sum("_slice_rows").over(running), F.lit(0)).cast("bigint").alias("_offset"),
         F.sum("_slice_rows").over(by_key).cast("bigint").alias(count_name),
@@ -129,7 +134,7 @@ def slice_offsets(
 
 def rank_within_key(
     sliced: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[str],
     position_name: str,
     count_name: str,
@@ -142,16 +147,18 @@ def rank_within_key(
     ``count_name`` (the key's row count) and one key-wide total per entry of
     ``sums``; keeps ``_slice`` so later per-key steps can reuse the layout.
     """
-    offsets = slice_offsets(sliced, key, count_name, sums)
-    in_slice = Window.partitionBy(key, SLICE).orderBy(*asc_nulls_last(order))
+    keys = _keys(key)
+    offsets = slice_offsets(sliced, keys, count_name, sums)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*asc_nulls_last(order))
     return (
-        sliced.join(offsets, on=[key, SLICE], how="inner")
+        sliced.join(offsets, on=[*keys, SLICE], how="inner")
         .withColumn(position_name, (F.col("_offset") + F.row_number().over(in_slice)).cast("bigint"))
         .drop("_offset")
     )
 
 
-def key_totals(sliced: DataFrame, key: str, sums: Mapping[str, Column]) -> DataFrame:
+def key_totals(sliced: DataFrame, key: str | Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
     """Attach key-wide totals of ``sums`` to every row, partitioned by ``(key, _slice)``."""
-    totals = slice_offsets(sliced, key, "_key_rows", sums).drop("_offset", "_key_rows")
-    return sliced.join(totals, on=[key, SLICE], how="inner")
+    keys = _keys(key)
+    totals = slice_offsets(sliced, keys, "_key_rows", sums).drop("_offset", "_key_rows")
+    return sliced.join(totals, on=[*keys, SLICE], how="inner")

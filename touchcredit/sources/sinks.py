@@ -27,16 +27,18 @@ _MADE_HERE: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder for intermediate tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set,
+    otherwise the SQL warehouse folder, which a cluster places on shared storage.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "no shared folder configured: set spark.checkpoint.dir to a location every executor can reach"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def table_root(spark: SparkSession, source_location: str, area: str = "tables") -> str:
