@@ -390,7 +390,7 @@ def coverage_gaps(staged_events: DataFrame, staged_spend: DataFrame) -> DataFram
     """(channel, campaign) pairs in spend but not touches, or in paid touches but not spend."""
     touches = staged_events.groupBy("channel", "campaign").agg(F.count(F.lit(1)).alias("touch_rows"))
     spend = staged_spend.groupBy("channel", "campaign").agg(exact_sum(F.col("spend_usd")).alias("spend_usd"))
-    paid = staged_spend.select(F.col("channel").alias("_paid")).distinct()
+    paid = staged_spend.select(F.col("channel").alias("_paid")).distinct().withColumn("_is_paid", F.lit(True))
     t, s = touches.alias("t"), spend.alias("s")
     cond = F.col("t.channel").eqNullSafe(F.col("s.channel")) & F.col("t.campaign").eqNullSafe(F.col("s.campaign"))
     in_t = F.col("t.touch_rows").isNotNull()
@@ -404,6 +404,6 @@ def coverage_gaps(staged_events: DataFrame, staged_spend: DataFrame) -> DataFram
     )
     gaps = both.where(F.col("in_touches") != F.col("in_spend"))
     with_paid = gaps.join(paid, F.col("channel").eqNullSafe(F.col("_paid")), "left")
-    return with_paid.where(F.col("in_spend") | F.col("_paid").isNotNull()).select(
+    return with_paid.where(F.col("in_spend") | F.col("_is_paid").isNotNull()).select(
         "channel", "campaign", "in_touches", "in_spend", "touch_rows", "spend_usd"
     )
