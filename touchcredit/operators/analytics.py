@@ -407,3 +407,44 @@ def coverage_gaps(staged_events: DataFrame, staged_spend: DataFrame) -> DataFram
     return with_paid.where(F.col("in_spend") | F.col("_is_paid").isNotNull()).select(
         "channel", "campaign", "in_touches", "in_spend", "touch_rows", "spend_usd"
     )
+
+
+# Funnel stage of a landing path, by path prefix, from the deepest stage down.
+FUNNEL_STAGES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("purchase", ("/order", "/checkout", "/thank")),
+    ("intent", ("/basket", "/cart", "/register", "/signup")),
+    ("consideration", ("/shop", "/plans", "/pricing", "/product", "/help")),
+)
+FUNNEL_ORDER: tuple[str, ...] = ("awareness", "consideration", "intent", "purchase")
+
+
+def funnel_stage(page: Column) -> Column:
+    """Funnel stage of a landing path (query string ignored); 'awareness' for other paths."""
+    path = normalized(strip_query(page))
+    stage = F.when(path.isNull(), F.lit(None).cast("string"))
+    for name, prefixes in FUNNEL_STAGES:
+        cond = None
+        for prefix in prefixes:
+            part = path.startswith(prefix)
+            cond = part if cond is None else cond | part
+        stage = stage.when(cond, F.lit(name))
+    return stage.otherwise(F.lit("awareness"))
+
+
+def funnel_report(staged_events: DataFrame, staged_conversions: DataFrame) -> DataFrame:
+    """Users and buyers per funnel stage reached and channel of the touch that reached it."""
+    reached = staged_events.select(funnel_stage(F.col("page_visited")).alias("stage"), "channel", "user_id").distinct()
+    stage_rank = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_ORDER]), F.col("stage")).cast("int")
+    return (
+        reached.join(buyers(staged_conversions), "user_id", "left")
+        .groupBy("stage", "channel")
+        .agg(F.count(F.lit(1)).alias("users"), F.count("_buyer").alias("buyers"))
+        .select(
+            "stage",
+            stage_rank.alias("stage_order"),
+            "channel",
+            "users",
+            "buyers",
+            safe_ratio(F.col("buyers"), F.col("users")).alias("conversion_rate"),
+        )
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.operators.skew import (
@@ -167,3 +167,54 @@ def build_journeys(
     at or before their order have no rows.
     """
     return sliced_journeys(staged_events, staged_conversions, skew, lookback_days).select(*JOURNEY_COLUMNS)
+
+
+ORDER_JOURNEY_COLUMNS: tuple[str, ...] = (
+    "user_id",
+    "order_seq",
+    "touchpoint_position",
+    "session_id",
+    "event_timestamp",
+    "channel",
+    "campaign",
+    "conversion_timestamp",
+    "order_value",
+    "total_touchpoints",
+)
+
+
+def order_journeys(
+    staged_events: DataFrame, staged_conversions: DataFrame, skew: SkewSettings = DEFAULT_SKEW
+) -> DataFrame:
+    """One journey per order instead of per user.
+
+    A user's distinct orders are ranked by time, then value (``order_seq``).
+    A touch belongs to the first order at or after it, that is to the order
+    whose time window ``(previous order time, order time]`` contains it, so
+    each touch joins at most one order; touches after the last order belong to
+    none. Positions are numbered per (user, order) in the journey order.
+    """
+    orders = staged_conversions.select("user_id", "conversion_timestamp", "order_value").distinct()
+    per_user = Window.partitionBy("user_id").orderBy("conversion_timestamp", "order_value")
+    orders = orders.withColumns(
+        {
+            "order_seq": F.row_number().over(per_user).cast("bigint"),
+            "_previous_order": F.lag("conversion_timestamp").over(per_user),
+        }
+    )
+    hot = hot_keys(staged_events, "user_id", "event_timestamp", skew)
+    touches = with_slice(staged_events, hot, "user_id", "event_timestamp").alias("t")
+    sliced_orders = replicate_to_slices(orders, hot, "user_id").alias("o")
+    cond = (
+        (F.col("t.user_id") == F.col("o.user_id"))
+        & (F.col(f"t.{SLICE}") == F.col(f"o.{SLICE}"))
+        & (F.col("t.event_timestamp") <= F.col("o.conversion_timestamp"))
+        & (F.col("o._previous_order").isNull() | (F.col("t.event_timestamp") > F.col("o._previous_order")))
+    )
+    matched = touches.join(sliced_orders, cond, "inner").select(
+        "t.*", "o.order_seq", "o.conversion_timestamp", "o.order_value"
+    )
+    ranked = rank_within_key(
+        matched, ["user_id", "order_seq"], JOURNEY_ORDER, "touchpoint_position", "total_touchpoints"
+    )
+    return ranked.select(*ORDER_JOURNEY_COLUMNS)
