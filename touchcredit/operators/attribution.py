@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchcredit.functions import weights as W
 from touchcredit.functions.money import cents, from_cents
 from touchcredit.operators.journeys import sliced_journeys
-from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings
+from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings, hot_keys, key_totals, with_slice
 from touchcredit.sources.schemas import REPORT_GRAIN
 
 
@@ -134,3 +134,21 @@ def attributed_revenue(
     models = list(models or standard_models())
     credited = credited_journeys(staged_events, staged_conversions, models, skew)
     return revenue_by_key(credited, models)
+
+
+def credited_from_journeys(journeys: DataFrame, models: Sequence[Model], skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Whole-cents credit per model over an already built (for example stored) journey table.
+
+    The journeys are sliced again by user and time, so per-user normalizers are
+    computed on ``(user, slice)`` partitions.
+    """
+    hot = hot_keys(journeys, "user_id", "event_timestamp", skew)
+    sliced = with_slice(journeys, hot, "user_id", "event_timestamp")
+    sums = {_total_name(m): F.sum(m.raw()) for m in models if m.normalize}
+    if sums:
+        sliced = key_totals(sliced, "user_id", sums)
+    credit = {}
+    for m in models:
+        w = normalized_weight(m.raw(), F.col(_total_name(m))) if m.normalize else m.raw()
+        credit[cents_name(m)] = cents(F.col("order_value") * w)
+    return sliced.withColumns(credit).drop(*sums.keys())

@@ -53,7 +53,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def child_folders(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -67,7 +67,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
     """Newest complete version folder of a published table, or None."""
-    for name in reversed(_children(spark, table_path)):
+    for name in reversed(child_folders(spark, table_path)):
         if name.startswith("v") and path_exists(spark, f"{table_path}/{name}/{_SUCCESS}"):
             return f"{table_path}/{name}"
     return None
