@@ -80,27 +80,48 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         _MADE_HERE.discard(path)
 
 
+def version_tag(version: str) -> str | None:
+    """The tag a version folder was written with (text after the second '-'), if any."""
+    parts = version.rstrip("/").rsplit("/", 1)[-1].split("-", 2)
+    return parts[2] if len(parts) == 3 else None
+
+
 def write_version(
     df: DataFrame,
     table_path: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    tag: str | None = None,
+    keep_previous: bool = False,
 ) -> str:
-    """Write ``df`` as a new complete version of the table at ``table_path``."""
+    """Write ``df`` as a new complete version of the table at ``table_path``.
+
+    ``tag`` (no '/' or '-') is stored in the version folder name and so is
+    committed together with the data, for example an input high-water mark.
+    """
     spark = df.sparkSession
     previous = latest_version(spark, table_path)
-    version = f"{table_path}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    suffix = f"-{tag}" if tag else ""
+    version = f"{table_path}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}{suffix}"
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
     _MADE_HERE.add(version)
-    if previous:
+    if previous and not keep_previous:
         _remove_own(spark, previous)
     return version
 
 
+def version_with_tag(spark: SparkSession, table_path: str, tag: str) -> str | None:
+    """Newest complete version of a table written with ``tag``, or None."""
+    for name in reversed(child_folders(spark, table_path)):
+        if name.startswith("v") and name.endswith(f"-{tag}") and path_exists(spark, f"{table_path}/{name}/{_SUCCESS}"):
+            return f"{table_path}/{name}"
+    return None
+
+
 def read_table(spark: SparkSession, table_path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
     """Read the newest complete version of a published table."""
     version = latest_version(spark, table_path)
