@@ -135,42 +135,43 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right, cond, how)
 
 
-def _at_mark(spark: SparkSession, root: str, name: str, mark: dt.datetime | None, schema) -> DataFrame | None:
-    if mark is None:
+def _at_tag(spark: SparkSession, path: str, tag: str | None, schema) -> DataFrame | None:
+    if tag is None:
         return None
-    version = version_with_tag(spark, f"{root}/{name}", _mark_to_tag(mark))
+    version = version_with_tag(spark, path, tag)
     return spark.read.schema(schema).parquet(version) if version else None
 
 
-def committed_mark(spark: SparkSession, root: str) -> dt.datetime | None:
-    """Load position of the last complete run: the mark of the newest report version."""
-    version = latest_version(spark, f"{root}/report_incremental")
-    return _tag_to_mark(version_tag(version)) if version else None
-
-
-def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bool:
-    """Bring the stored journeys, revenue and report up to ``cutoff``.
-
-    All five stored tables of a run are written with the run's mark, the
-    report last; the report version is the commit. A run that stops before it
-    leaves newer journey or revenue versions that the next run ignores, since
-    it reads every table at the last committed mark.
+def committed_tag(spark: SparkSession, commit_table: str) -> str | None:
+    """Tag of the newest complete version of a run's commit table."""
+    version = latest_version(spark, commit_table)
+    return version_tag(version) if version else None
+
+
+def refresh_affected(
+    spark: SparkSession,
+    base: str,
+    events_so_far: DataFrame,
+    new_touches: DataFrame,
+    conversions: DataFrame,
+    spend: DataFrame,
+    old_tag: str | None,
+    new_tag: str,
+    with_report: bool = True,
+) -> None:
+    """Rebuild stored journeys, revenue (and report) for users and keys affected by new touches.
+
+    Tables live under ``base`` as ``journeys``, ``revenue``, ``report``,
+    ``conversions_seen`` and ``spend_seen``; every one is read at ``old_tag``
+    (the last committed run) and written at ``new_tag``. The last table
+    written (the report, or the revenue without a report) is the commit.
     """
-    root = table_root(spark, source_dir)
-    mark = committed_mark(spark, root)
-    if mark is not None and cutoff <= mark:
-        return False
-    raw = core.raw_events(spark, source_dir)
-    events_so_far = S.stage_events(raw.where(F.col("loaded_at") <= _ntz(cutoff)))
-    conversions = core.staged_conversions(spark, source_dir)
-    spend = core.staged_spend(spark, source_dir)
     models = A.standard_models()
     journey_schema = J.build_journeys(events_so_far, conversions).schema
-    old_journeys = _at_mark(spark, root, "journeys_incremental", mark, journey_schema)
-    old_conversions = _at_mark(spark, root, "conversions_seen", mark, conversions.schema)
-    old_spend = _at_mark(spark, root, "spend_seen", mark, spend.schema)
+    old_journeys = _at_tag(spark, f"{base}/journeys", old_tag, journey_schema)
+    old_conversions = _at_tag(spark, f"{base}/conversions_seen", old_tag, conversions.schema)
+    old_spend = _at_tag(spark, f"{base}/spend_seen", old_tag, spend.schema)
 
-    new_touches = S.stage_events(new_rows(raw, mark, cutoff))
     affected = (
         new_touches.select("user_id")
         .unionByName(_changed(conversions, old_conversions).select("user_id"))
@@ -180,25 +181,34 @@ def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bo
     rebuilt = J.build_journeys(
         events_so_far.join(affected, "user_id", "left_semi"), conversions.join(affected, "user_id", "left_semi")
     )
-    journeys = old_journeys.join(affected, "user_id", "left_anti").unionByName(rebuilt) if old_journeys is not None else rebuilt
-    tag = _mark_to_tag(cutoff)
-    version = write_version(journeys, f"{root}/journeys_incremental", tag=tag, keep_previous=True)
+    journeys = (
+        old_journeys.join(affected, "user_id", "left_anti").unionByName(rebuilt) if old_journeys is not None else rebuilt
+    )
+    version = write_version(journeys, f"{base}/journeys", tag=new_tag, keep_previous=True)
     journeys = spark.read.schema(journey_schema).parquet(version)
 
     keys = journeys.join(affected, "user_id", "left_semi").select(*_KEYS)
     if old_journeys is not None:
         keys = keys.unionByName(old_journeys.join(affected, "user_id", "left_semi").select(*_KEYS))
-    spend_keys = _changed(spend, old_spend).select(F.col("spend_date").alias("event_date"), "channel", "campaign")
-    keys = keys.unionByName(spend_keys).distinct()
+    if with_report:
+        spend_keys = _changed(spend, old_spend).select(F.col("spend_date").alias("event_date"), "channel", "campaign")
+        keys = keys.unionByName(spend_keys)
+    keys = keys.distinct()
 
     users_at_keys = _key_match(journeys, keys, _KEYS, "left_semi").select("user_id").distinct()
     credited = A.credited_from_journeys(journeys.join(users_at_keys, "user_id", "left_semi"), models)
     fresh_revenue = _key_match(A.revenue_by_key(credited, models), keys, _KEYS, "left_semi")
-    old_revenue = _at_mark(spark, root, "revenue_incremental", mark, fresh_revenue.schema)
+    old_revenue = _at_tag(spark, f"{base}/revenue", old_tag, fresh_revenue.schema)
     revenue = (
-        _key_match(old_revenue, keys, _KEYS, "left_anti").unionByName(fresh_revenue) if old_revenue is not None else fresh_revenue
+        _key_match(old_revenue, keys, _KEYS, "left_anti").unionByName(fresh_revenue)
+        if old_revenue is not None
+        else fresh_revenue
     )
-    version = write_version(revenue, f"{root}/revenue_incremental", tag=tag, keep_previous=True)
+    write_version(conversions, f"{base}/conversions_seen", tag=new_tag, keep_previous=True)
+    if not with_report:
+        write_version(revenue, f"{base}/revenue", tag=new_tag, keep_previous=True)
+        return
+    version = write_version(revenue, f"{base}/revenue", tag=new_tag, keep_previous=True)
     revenue = spark.read.schema(fresh_revenue.schema).parquet(version)
 
     report_keys = keys.select(F.col("event_date").alias("report_date"), "channel", "campaign")
@@ -208,21 +218,49 @@ def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bo
     )
     revenue_at_keys = _key_match(revenue, keys, _KEYS, "left_semi")
     fresh_report = R.with_kpis(R.join_spend(revenue_at_keys, R.rollup_spend(spend_at_keys)))
-    old_report = _at_mark(spark, root, "report_incremental", mark, fresh_report.schema)
+    old_report = _at_tag(spark, f"{base}/report", old_tag, fresh_report.schema)
     report = (
         _key_match(old_report, report_keys, _REPORT_KEYS, "left_anti").unionByName(fresh_report)
         if old_report is not None
         else fresh_report
     )
-    write_version(conversions, f"{root}/conversions_seen", tag=tag, keep_previous=True)
-    write_version(spend, f"{root}/spend_seen", tag=tag, keep_previous=True)
-    write_version(report, f"{root}/report_incremental", tag=tag, keep_previous=True)
+    write_version(spend, f"{base}/spend_seen", tag=new_tag, keep_previous=True)
+    write_version(report, f"{base}/report", tag=new_tag, keep_previous=True)
+
+
+def _base(spark: SparkSession, source_dir: str) -> str:
+    return f"{table_root(spark, source_dir)}/incremental"
+
+
+def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bool:
+    """Bring the stored journeys, revenue and report up to load time ``cutoff``.
+
+    The report version is the commit of a run: a run that stops before it
+    leaves newer journey or revenue versions that the next run ignores, since
+    every table is read at the last committed mark.
+    """
+    base = _base(spark, source_dir)
+    old_tag = committed_tag(spark, f"{base}/report")
+    mark = _tag_to_mark(old_tag)
+    if mark is not None and cutoff <= mark:
+        return False
+    raw = core.raw_events(spark, source_dir)
+    refresh_affected(
+        spark,
+        base,
+        events_so_far=S.stage_events(raw.where(F.col("loaded_at") <= _ntz(cutoff))),
+        new_touches=S.stage_events(new_rows(raw, mark, cutoff)),
+        conversions=core.staged_conversions(spark, source_dir),
+        spend=core.staged_spend(spark, source_dir),
+        old_tag=old_tag,
+        new_tag=_mark_to_tag(cutoff),
+    )
     return True
 
 
 def _committed_table(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame | None:
-    root = table_root(spark, source_dir)
-    return _at_mark(spark, root, name, committed_mark(spark, root), schema)
+    base = _base(spark, source_dir)
+    return _at_tag(spark, f"{base}/{name}", committed_tag(spark, f"{base}/report"), schema)
 
 
 def incremental_journey_refresh(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
@@ -230,7 +268,7 @@ def incremental_journey_refresh(spark: SparkSession, source_dir: str, runs: int
     raw = core.raw_events(spark, source_dir)
     for cutoff in load_cutoffs(raw, runs):
         refresh_run(spark, source_dir, cutoff)
-    return _committed_table(spark, source_dir, "journeys_incremental", core.journeys(spark, source_dir).schema)
+    return _committed_table(spark, source_dir, "journeys", core.journeys(spark, source_dir).schema)
 
 
 def incremental_mart_refresh(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
@@ -239,4 +277,4 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str, runs: int = 4
     for cutoff in load_cutoffs(raw, runs):
         refresh_run(spark, source_dir, cutoff)
     schema = core.report(spark, source_dir).schema
-    return R.sort_report(_committed_table(spark, source_dir, "report_incremental", schema).select(*R.REPORT_COLUMNS))
+    return R.sort_report(_committed_table(spark, source_dir, "report", schema).select(*R.REPORT_COLUMNS))
