@@ -1,0 +1,55 @@
+"""Splitting hot users into time slices changes no result.
+
+With tiny thresholds every user with more than a few touches is cut into
+many slices, which exercises the slice offsets, the copied conversion rows
+and the cross-slice gaps of sessionizing.
+"""
+
+import pytest
+
+from touchcredit.operators import attribution as A
+from touchcredit.operators import journeys as J
+from touchcredit.operators import staging as S
+from touchcredit.operators.sessions import visits
+from touchcredit.operators.skew import SkewSettings
+from touchcredit.plans import core
+
+TINY = SkewSettings(hot_threshold=20, rows_per_slice=7, max_hot_keys=50)
+OFF = SkewSettings(hot_threshold=10**12, rows_per_slice=10**12)
+
+
+def same(a, b):
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+@pytest.fixture(scope="module")
+def staged(spark, sf_mid):
+    return core.staged_events(spark, sf_mid), core.staged_conversions(spark, sf_mid)
+
+
+def test_hot_users_exist(staged):
+    events, _ = staged
+    assert events.groupBy("user_id").count().where("count > 20").count() > 10
+
+
+def test_journeys_and_credit_unchanged(staged):
+    events, conversions = staged
+    same(J.build_journeys(events, conversions, TINY), J.build_journeys(events, conversions, OFF))
+    models = A.standard_models()
+    tiny = A.revenue_by_key(A.credited_journeys(events, conversions, models, TINY), models)
+    off = A.revenue_by_key(A.credited_journeys(events, conversions, models, OFF), models)
+    same(tiny, off)
+
+
+def test_flags_orders_and_visits_unchanged(staged):
+    events, conversions = staged
+    same(J.match_conversions(events, conversions, TINY), J.match_conversions(events, conversions, OFF))
+    same(J.order_journeys(events, conversions, TINY), J.order_journeys(events, conversions, OFF))
+    same(visits(events, 30.0, TINY), visits(events, 30.0, OFF))
+
+
+def test_hot_key_table_is_bounded(staged):
+    from touchcredit.operators.skew import hot_keys
+
+    events, _ = staged
+    assert hot_keys(events, "user_id", "event_timestamp", TINY).count() == TINY.max_hot_keys
