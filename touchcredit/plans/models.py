@@ -12,28 +12,34 @@ from touchcredit.operators import learning as L
 from touchcredit.plans import core
 from touchcredit.sources.sinks import publish_table, table_root
 
-# Relative standard deviation asked of the distinct-count sketches.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches (log2 of HLL buckets): about 0.4% standard
+# error on large groups; small groups stay in the sketch's exact list mode.
+SKETCH_LG_K = 16
 # Accuracy parameter of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(col: str):
+    """Distinct count from a mergeable HyperLogLog sketch (partial sketches merge across tasks)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
+
+
 def journeys_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """One journey per order, so repeat buyers' orders each get their own path."""
     return J.order_journeys(core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct users with a touch per day (HyperLogLog++ sketch)."""
+    """Approximate distinct users with a touch per day (HyperLogLog sketch)."""
     return core.staged_events(spark, source_dir).groupBy("event_date").agg(
-        F.approx_count_distinct("user_id", SKETCH_RSD).cast("double").alias("approx_users")
+        distinct_estimate("user_id").alias("approx_users")
     )
 
 
 def approx_distinct_buyers_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct buyers touched per day and channel over the journeys."""
     return core.journeys(spark, source_dir).groupBy("event_date", "channel").agg(
-        F.approx_count_distinct("user_id", SKETCH_RSD).cast("double").alias("approx_buyers")
+        distinct_estimate("user_id").alias("approx_buyers")
     )
 
 
