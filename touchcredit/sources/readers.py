@@ -37,12 +37,15 @@ def load_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
     the load instead of turning into silent NULLs.
     """
     schema = SOURCE_SCHEMAS[name]
-    return spark.read.schema(schema).csv(
-        path,
-        header=True,
-        quote='"',
-        escape='"',
-        mode="FAILFAST",
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        dateFormat="yyyy-MM-dd",
+    return (
+        spark.read.schema(schema)
+        .options(
+            header=True,
+            quote='"',
+            escape='"',
+            mode="FAILFAST",
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+            dateFormat="yyyy-MM-dd",
+        )
+        .csv(path)
     )
