@@ -148,6 +148,9 @@ def rank_within_key(
     ``sums``; keeps ``_slice`` so later per-key steps can reuse the layout.
     """
     keys = _keys(key)
+    # One explicit shuffle of the rows by (key, slice): the per-slice counts, the
+    # join with the offsets and the window all reuse it.
+    sliced = sliced.repartition(*keys, SLICE)
     offsets = slice_offsets(sliced, keys, count_name, sums)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*asc_nulls_last(order))
     return (
@@ -160,5 +163,6 @@ def rank_within_key(
 def key_totals(sliced: DataFrame, key: str | Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
     """Attach key-wide totals of ``sums`` to every row, partitioned by ``(key, _slice)``."""
     keys = _keys(key)
+    sliced = sliced.repartition(*keys, SLICE)
     totals = slice_offsets(sliced, keys, "_key_rows", sums).drop("_offset", "_key_rows")
     return sliced.join(totals, on=[*keys, SLICE], how="inner")

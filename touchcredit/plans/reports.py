@@ -21,7 +21,8 @@ from touchcredit.operators import quality as Q
 from touchcredit.operators import staging as S
 from touchcredit.plans import core
 from touchcredit.sources.readers import read_source
-from touchcredit.sources.sinks import publish_table, table_root
+from touchcredit.operators import reports as R
+from touchcredit.sources.sinks import materialize, publish_table, table_root
 
 
 # ---- data quality -------------------------------------------------------
@@ -63,12 +64,14 @@ def check_source_freshness(spark: SparkSession, source_dir: str, as_of: dt.datet
 
 def run_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen declared checks on the staged relations and both marts."""
+    spend = core.staged_spend(spark, source_dir)
+    revenue = materialize(core.revenue(spark, source_dir))
     relations = {
         "stg_raw_events": core.staged_events(spark, source_dir),
         "stg_conversions": core.staged_conversions(spark, source_dir),
-        "stg_ad_spend": core.staged_spend(spark, source_dir),
-        "mart_attributed_revenue": core.revenue(spark, source_dir),
-        "mart_roas_by_channel": core.report(spark, source_dir),
+        "stg_ad_spend": spend,
+        "mart_attributed_revenue": revenue,
+        "mart_roas_by_channel": R.roas_report(revenue, spend),
     }
     return Q.run_checks(relations)
 

@@ -144,3 +144,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several later steps read, so the
+    plan behind them runs once. Without a checkpoint folder the plan is
+    returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
