@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.skew import (
     DEFAULT_SKEW,
+    HOT,
     SLICE,
     SkewSettings,
     hot_keys,
@@ -151,7 +152,7 @@ def sliced_journeys(
         matched, "user_id", JOURNEY_ORDER, "touchpoint_position", "total_touchpoints", sums
     )
     extra = list((sums or {}).keys())
-    return with_roles(ranked).select(*JOURNEY_COLUMNS, SLICE, *extra)
+    return with_roles(ranked).select(*JOURNEY_COLUMNS, SLICE, HOT, *extra)
 
 
 def build_journeys(

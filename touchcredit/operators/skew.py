@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from touchcredit.functions.ordering import asc_nulls_last
 
 SLICE = "_slice"
+HOT = "_hot"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,9 @@ def with_slice(df: DataFrame, hot: DataFrame, key: str, ts: str) -> DataFrame:
     raw = F.floor((_epoch_micros(F.col(ts)) - F.col("_min_us")) / F.col("_width_us"))
     bounded = F.least(F.greatest(raw, F.lit(0)), F.col("_n_slices") - 1).cast("bigint")
     slice_col = F.when(F.col("_n_slices").isNull() | F.col(ts).isNull(), F.lit(0).cast("bigint")).otherwise(bounded)
-    return joined.withColumn(SLICE, slice_col).drop("_n_slices", "_min_us", "_width_us")
+    return joined.withColumns({SLICE: slice_col, HOT: F.col("_n_slices").isNotNull()}).drop(
+        "_n_slices", "_min_us", "_width_us"
+    )
 
 
 def replicate_to_slices(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
@@ -148,21 +151,37 @@ def rank_within_key(
     ``sums``; keeps ``_slice`` so later per-key steps can reuse the layout.
     """
     keys = _keys(key)
-    # One explicit shuffle of the rows by (key, slice): the per-slice counts, the
-    # join with the offsets and the window all reuse it.
-    sliced = sliced.repartition(*keys, SLICE)
-    offsets = slice_offsets(sliced, keys, count_name, sums)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*asc_nulls_last(order))
-    return (
-        sliced.join(offsets, on=[*keys, SLICE], how="inner")
+    sums = dict(sums or {})
+    ordering = asc_nulls_last(order)
+    # Keys that are not hot form a single slice: one window over the key gives
+    # position, count and totals in a single pass, with no join.
+    cold = sliced.where(~F.col(HOT))
+    whole = Window.partitionBy(*keys)
+    cold = cold.withColumns(
+        {
+            count_name: F.count(F.lit(1)).over(whole).cast("bigint"),
+            **{n: expr.over(whole) for n, expr in sums.items()},
+            position_name: F.row_number().over(whole.orderBy(*ordering)).cast("bigint"),
+        }
+    )
+    # Hot keys: one explicit shuffle of their rows by (key, slice), shared by the
+    # per-slice counts, the join with the offsets and the window.
+    hot = sliced.where(F.col(HOT)).repartition(*keys, SLICE)
+    offsets = slice_offsets(hot, keys, count_name, sums)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*ordering)
+    hot = (
+        hot.join(offsets, on=[*keys, SLICE], how="inner")
         .withColumn(position_name, (F.col("_offset") + F.row_number().over(in_slice)).cast("bigint"))
         .drop("_offset")
     )
+    return cold.unionByName(hot)
 
 
 def key_totals(sliced: DataFrame, key: str | Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
     """Attach key-wide totals of ``sums`` to every row, partitioned by ``(key, _slice)``."""
     keys = _keys(key)
-    sliced = sliced.repartition(*keys, SLICE)
-    totals = slice_offsets(sliced, keys, "_key_rows", sums).drop("_offset", "_key_rows")
-    return sliced.join(totals, on=[*keys, SLICE], how="inner")
+    whole = Window.partitionBy(*keys)
+    cold = sliced.where(~F.col(HOT)).withColumns({n: expr.over(whole) for n, expr in sums.items()})
+    hot = sliced.where(F.col(HOT)).repartition(*keys, SLICE)
+    totals = slice_offsets(hot, keys, "_key_rows", sums).drop("_offset", "_key_rows")
+    return cold.unionByName(hot.join(totals, on=[*keys, SLICE], how="inner"))
