@@ -25,6 +25,7 @@ from touchcredit.sources.readers import read_source
 from touchcredit.sources.schemas import EXPORT_COLUMNS, RAW_EVENTS
 from touchcredit.sources.sinks import (
     child_folders,
+    materialize,
     path_exists,
     publish_table,
     publish_view,
@@ -111,7 +112,7 @@ def read_report_csv(spark: SparkSession, version: str, schema: T.StructType) ->
 
 def export_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the spend-efficiency report as CSV per report month and return it read back."""
-    report = core.report(spark, source_dir).select(*R.REPORT_COLUMNS).checkpoint(eager=True)
+    report = materialize(core.report(spark, source_dir).select(*R.REPORT_COLUMNS))
     path = f"{table_root(spark, source_dir, 'exports')}/roas_report_csv"
     version = write_report_csv(report, path)
     back = read_report_csv(spark, version, report.schema)

@@ -147,12 +147,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+    """Compute ``df`` once into the shared folder and return it read back.
 
     Used for small intermediate results that several later steps read, so the
-    plan behind them runs once. Without a checkpoint folder the plan is
-    returned unchanged.
+    plan behind them runs once and the lineage is cut. Writing Parquet runs
+    the plan a single time (an eager RDD checkpoint would run it twice).
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/touchcredit/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    _MADE_HERE.add(path)
+    return spark.read.schema(df.schema).parquet(path)
