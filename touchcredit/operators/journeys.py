@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.skew import (
@@ -195,14 +195,26 @@ def order_journeys(
     each touch joins at most one order; touches after the last order belong to
     none. Positions are numbered per (user, order) in the journey order.
     """
-    orders = staged_conversions.select("user_id", "conversion_timestamp", "order_value").distinct()
-    per_user = Window.partitionBy("user_id").orderBy("conversion_timestamp", "order_value")
-    orders = orders.withColumns(
-        {
-            "order_seq": F.row_number().over(per_user).cast("bigint"),
-            "_previous_order": F.lag("conversion_timestamp").over(per_user),
-        }
+    distinct_orders = staged_conversions.select("user_id", "conversion_timestamp", "order_value").distinct()
+    # Orders are numbered with the same slicing as touches, so even a user with
+    # a very large number of orders is spread over many tasks; the previous
+    # order's time is an equi-join on (user, sequence number - 1).
+    order_hot = hot_keys(distinct_orders, "user_id", "conversion_timestamp", skew)
+    numbered = rank_within_key(
+        with_slice(distinct_orders, order_hot, "user_id", "conversion_timestamp"),
+        "user_id",
+        ("conversion_timestamp", "order_value"),
+        "order_seq",
+        "_orders",
+    ).select("user_id", "conversion_timestamp", "order_value", "order_seq")
+    previous = numbered.select(
+        F.col("user_id").alias("_pu"),
+        (F.col("order_seq") + 1).alias("_pseq"),
+        F.col("conversion_timestamp").alias("_previous_order"),
     )
+    orders = numbered.join(
+        previous, (F.col("user_id") == F.col("_pu")) & (F.col("order_seq") == F.col("_pseq")), "left"
+    ).drop("_pu", "_pseq")
     hot = hot_keys(staged_events, "user_id", "event_timestamp", skew)
     touches = with_slice(staged_events, hot, "user_id", "event_timestamp").alias("t")
     sliced_orders = replicate_to_slices(orders, hot, "user_id").alias("o")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.functions.ordering import asc_nulls_last
+from touchcredit.functions.weights import time_decay_raw
 from touchcredit.operators import attribution as A
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reports as R
@@ -153,14 +154,10 @@ def linear_revenue_with_lookback(spark: SparkSession, source_dir: str, lookback_
     return A.revenue_by_key(credited(spark, source_dir, [model], lookback_days=lookback_days), [model])
 
 
-def select_report_columns(df: DataFrame) -> DataFrame:
-    return df.select(*R.REPORT_COLUMNS)
-
-
 def half_life_sensitivity(spark: SparkSession, source_dir: str, half_lives=(1, 3, 7, 14, 30)) -> DataFrame:
     """Time-decay revenue per channel for several half-lives, in one pass over the journeys."""
     models = [
-        A.Model(f"time_decay_h{h}", (lambda h=h: A.W.time_decay_raw(float(h))), normalize=True) for h in half_lives
+        A.Model(f"time_decay_h{h}", (lambda h=h: time_decay_raw(float(h))), normalize=True) for h in half_lives
     ]
     per_channel = credited(spark, source_dir, models).groupBy("channel").agg(
         *[F.sum(A.cents_name(m)).alias(f"h{h}") for m, h in zip(models, half_lives)]
