@@ -156,7 +156,10 @@ def rank_within_key(
     # Keys that are not hot form a single slice: one window over the key gives
     # position, count and totals in a single pass, with no join.
     cold = sliced.where(~F.col(HOT))
-    whole = Window.partitionBy(*keys)
+    # The slice is constant (0) for cold keys, so partitioning the window by
+    # (key, slice) groups exactly by key while matching the partitioning of a
+    # preceding join on (key, slice): the rows are not shuffled again.
+    whole = Window.partitionBy(*keys, SLICE)
     cold = cold.withColumns(
         {
             count_name: F.count(F.lit(1)).over(whole).cast("bigint"),
@@ -180,7 +183,7 @@ def rank_within_key(
 def key_totals(sliced: DataFrame, key: str | Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
     """Attach key-wide totals of ``sums`` to every row, partitioned by ``(key, _slice)``."""
     keys = _keys(key)
-    whole = Window.partitionBy(*keys)
+    whole = Window.partitionBy(*keys, SLICE)
     cold = sliced.where(~F.col(HOT)).withColumns({n: expr.over(whole) for n, expr in sums.items()})
     hot = sliced.where(F.col(HOT)).repartition(*keys, SLICE)
     totals = slice_offsets(hot, keys, "_key_rows", sums).drop("_offset", "_key_rows")
