@@ -56,3 +56,35 @@ def ratio_money(numerator: Column, denominator: Column) -> Column:
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """Plain ``numerator / denominator`` as a double, NULL when the denominator is 0 or NULL."""
     return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))
+
+
+# The same rounding written as SQL text over an input expression. Plans with
+# many money columns are built much faster from one parsed expression than
+# from dozens of chained column calls.
+_CENTS_SQL = (
+    "CAST(CASE WHEN isnan({x}) OR abs({x}) = double('Infinity') THEN raise_error('non-finite amount') "
+    "WHEN {x} < 0 THEN -floor(abs({x}) * 100.0D + 0.5D + 1.0E-6D) "
+    "ELSE floor(abs({x}) * 100.0D + 0.5D + 1.0E-6D) END AS BIGINT)"
+)
+
+
+def cents_sql(x_sql: str) -> str:
+    """SQL text of :func:`cents` applied to the SQL expression ``x_sql``."""
+    x = f"CAST(({x_sql}) AS DOUBLE)"
+    return _CENTS_SQL.format(x=x)
+
+
+def cents_expr(x_sql: str) -> Column:
+    """:func:`cents` of a SQL expression, as one parsed column expression."""
+    return F.expr(cents_sql(x_sql))
+
+
+def money_expr(x_sql: str) -> Column:
+    """:func:`money` of a SQL expression, as one parsed column expression."""
+    return F.expr(f"CAST({cents_sql(x_sql)} AS DOUBLE) / 100.0D")
+
+
+def ratio_money_expr(numerator_sql: str, denominator_sql: str) -> Column:
+    """:func:`ratio_money` over SQL expressions, as one parsed column expression."""
+    num, den = f"CAST(({numerator_sql}) AS DOUBLE)", f"CAST(({denominator_sql}) AS DOUBLE)"
+    return F.expr(f"CASE WHEN ({denominator_sql}) > 0 THEN CAST({cents_sql(f'{num} / {den}')} AS DOUBLE) / 100.0D END")

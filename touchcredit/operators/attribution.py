@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions import weights as W
-from touchcredit.functions.money import cents, from_cents
+from touchcredit.functions.money import cents_expr, from_cents
 from touchcredit.operators.journeys import sliced_journeys
 from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings, hot_keys, key_totals, with_slice
 from touchcredit.sources.schemas import REPORT_GRAIN
@@ -79,11 +79,16 @@ def credited_journeys(
     """
     sums = {_total_name(m): F.sum(m.raw()) for m in models if m.normalize}
     journeys = sliced_journeys(staged_events, staged_conversions, skew, lookback_days, sums)
-    credit = {}
-    for m in models:
-        w = normalized_weight(m.raw(), F.col(_total_name(m))) if m.normalize else m.raw()
-        credit[cents_name(m)] = cents(F.col("order_value") * w)
-    return journeys.withColumns(credit).drop(*sums.keys())
+    return _with_credit(journeys, models, list(sums))
+
+
+def _with_credit(journeys: DataFrame, models: Sequence[Model], totals: Sequence[str]) -> DataFrame:
+    """Add one whole-cents credit column per model: ``cents(order_value * weight)``."""
+    weights = {
+        f"_w_{m.name}": normalized_weight(m.raw(), F.col(_total_name(m))) if m.normalize else m.raw() for m in models
+    }
+    credit = {cents_name(m): cents_expr(f"order_value * _w_{m.name}") for m in models}
+    return journeys.withColumns(weights).withColumns(credit).drop(*weights, *totals)
 
 
 TOUCH_CREDIT_COLUMNS: tuple[str, ...] = (
@@ -147,8 +152,4 @@ def credited_from_journeys(journeys: DataFrame, models: Sequence[Model], skew: S
     sums = {_total_name(m): F.sum(m.raw()) for m in models if m.normalize}
     if sums:
         sliced = key_totals(sliced, "user_id", sums)
-    credit = {}
-    for m in models:
-        w = normalized_weight(m.raw(), F.col(_total_name(m))) if m.normalize else m.raw()
-        credit[cents_name(m)] = cents(F.col("order_value") * w)
-    return sliced.withColumns(credit).drop(*sums.keys())
+    return _with_credit(sliced, models, list(sums))

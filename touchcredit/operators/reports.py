@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.money import exact_sum, money, ratio_money
+from touchcredit.functions.money import cents_sql, exact_sum, money, ratio_money, ratio_money_expr
 from touchcredit.functions.ordering import asc_nulls_last
 from touchcredit.functions.weights import MODELS
 
@@ -105,10 +105,17 @@ def cpa(spend: Column, users: Column) -> Column:
 
 
 def with_kpis(joined: DataFrame) -> DataFrame:
-    """Add ROAS per model, CPM and CPA to a joined revenue and spend table."""
-    kpis = {f"roas_{m}": roas(F.col(f"revenue_{m}"), F.col("total_spend")) for m in MODELS}
-    kpis["cpm"] = report_cpm(F.col("total_spend"), F.col("total_impressions"))
-    kpis["cpa_linear"] = cpa(F.col("total_spend"), F.col("converted_users"))
+    """Add ROAS per model, CPM and CPA to a joined revenue and spend table.
+
+    Same rules as :func:`roas`, :func:`report_cpm` and :func:`cpa`, written as
+    parsed expressions over the joined columns.
+    """
+    kpis = {f"roas_{m}": ratio_money_expr(f"revenue_{m}", "total_spend") for m in MODELS}
+    kpis["cpm"] = F.expr(
+        "CASE WHEN total_impressions > 0 THEN "
+        f"CAST({cents_sql('total_spend / CAST(total_impressions AS DOUBLE) * 1000.0D')} AS DOUBLE) / 100.0D END"
+    )
+    kpis["cpa_linear"] = ratio_money_expr("total_spend", "converted_users")
     return joined.withColumns(kpis).select(*REPORT_COLUMNS)
 
 

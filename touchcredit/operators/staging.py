@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.money import money
+from touchcredit.functions.money import cents_sql, money
 from touchcredit.functions.text import normalized, space_trim
 
 EVENT_KEYS: tuple[str, ...] = ("session_id", "user_id", "event_timestamp")
@@ -132,5 +132,8 @@ def stage_ad_spend(ad_spend: DataFrame) -> DataFrame:
         normalized(F.col("campaign")).alias("campaign"),
         "spend_usd",
         "impressions",
-        line_cpm(F.col("spend_usd"), F.col("impressions")).alias("cpm"),
+        F.expr(
+            "CASE WHEN impressions > 0 THEN "
+            f"CAST({cents_sql('spend_usd / CAST(impressions AS DOUBLE) * 1000.0D')} AS DOUBLE) / 100.0D END"
+        ).alias("cpm"),
     )
