@@ -2,8 +2,8 @@
 
 Each check returns its violations as a DataFrame (so a failing check can be
 inspected row by row), and :func:`run_checks` evaluates a whole suite with
-one aggregate pass per relation for the NULL checks plus one small
-aggregate per other check, returning only summary rows.
+one aggregate pass per relation for the NULL and accepted-value checks plus
+one small aggregate per other check, returning only summary rows.
 """
 
 from __future__ import annotations
@@ -141,44 +141,41 @@ def _summary(check: Check, failures: Column) -> list[Column]:
 def run_checks(relations: dict[str, DataFrame], checks: Sequence[Check] = DEFAULT_CHECKS) -> DataFrame:
     """Evaluate ``checks`` and return ``(relation_name, column_name, check_name, failures, status)``.
 
-    NULL checks on one relation share a single aggregate pass. ``failures``
-    counts NULL rows for not_null, distinct repeated values for unique,
-    distinct values outside the list for accepted_values and orphan child
-    rows for relationships. ``status`` is 'pass' when there are none.
+    ``failures`` counts NULL rows for not_null, distinct repeated values for
+    unique, distinct values outside the list for accepted_values and orphan
+    child rows for relationships; ``status`` is 'pass' when there are none.
+    The not_null and accepted_values checks of one relation share a single
+    aggregate pass over it; unique and relationships checks each add one
+    aggregate or anti join. Only one summary row per check is produced.
     """
     parts: list[DataFrame] = []
-    null_checks: dict[str, list[Check]] = {}
+    per_relation: dict[str, list[Check]] = {}
     for c in checks:
-        if c.kind == "not_null":
-            null_checks.setdefault(c.relation, []).append(c)
-    for rel, group in null_checks.items():
-        counts = relations[rel].agg(
-            *[F.count_if(F.col(c.column).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(group)]
-        )
+        if c.kind in ("not_null", "accepted_values"):
+            per_relation.setdefault(c.relation, []).append(c)
+    for rel, group in per_relation.items():
+        aggs = []
         for i, c in enumerate(group):
-            parts.append(counts.select(*_summary(c, F.col(f"_nulls_{i}"))))
+            col = F.col(c.column)
+            if c.kind == "not_null":
+                aggs.append(F.count_if(col.isNull()).alias(f"_f{i}"))
+            else:
+                outside = col.isNotNull() & ~col.isin(list(c.values))
+                aggs.append(F.count_distinct(F.when(outside, col)).alias(f"_f{i}"))
+        counts = relations[rel].agg(*aggs)
+        # One row per check out of the single aggregate row, so the relation is read once.
+        rows = F.explode(F.array(*[F.struct(*_summary(c, F.col(f"_f{i}"))) for i, c in enumerate(group)]))
+        parts.append(counts.select(rows.alias("_r")).select("_r.*"))
     for c in checks:
-        df = relations.get(c.relation)
-        if c.kind == "not_null":
+        if c.kind in ("not_null", "accepted_values"):
             continue
+        df = relations[c.relation]
         if c.kind == "unique":
             violations = unique(df, c.column)
-        elif c.kind == "accepted_values":
-            violations = accepted_values(df, c.column, c.values)
         elif c.kind == "relationships":
             violations = relationships(df, c.column, relations[c.parent], c.parent_field)
         else:
             raise ValueError(f"unknown check kind {c.kind!r}")
         parts.append(violations.agg(F.count(F.lit(1)).alias("_n")).select(*_summary(c, F.col("_n"))))
-    order = {(c.relation, c.column, c.kind): i for i, c in enumerate(checks)}
     result = functools.reduce(DataFrame.unionByName, parts)
-    position = F.create_map(
-        *[x for (r, col, k), i in order.items() for x in (F.lit(f"{r}|{col}|{k}"), F.lit(i))]
-    )
-    key = F.concat_ws("|", "relation_name", "column_name", "check_name")
-    return (
-        result.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
-        .withColumn("_order", position[key])
-        .orderBy("_order")
-        .drop("_order")
-    )
+    return result.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
