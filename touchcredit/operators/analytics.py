@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.money import exact_sum, from_cents, ratio_money, safe_ratio
+from touchcredit.functions.money import exact_sum, from_cents, safe_ratio
 from touchcredit.functions.ordering import nulls_last_key, payload
 from touchcredit.functions.text import normalized, strip_query
 from touchcredit.functions.weights import MODELS

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.money import exact_sum, from_cents, ratio_money
+from touchcredit.functions.money import from_cents, ratio_money
 from touchcredit.functions.weights import MODELS
 
 

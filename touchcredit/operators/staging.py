@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.money import cents_sql, money
+from touchcredit.functions.money import cents_sql
 from touchcredit.functions.text import normalized, space_trim
 
 EVENT_KEYS: tuple[str, ...] = ("session_id", "user_id", "event_timestamp")
@@ -119,11 +119,6 @@ def positive_spend(df: DataFrame) -> DataFrame:
     return df.where(F.col("spend_usd") > 0)
 
 
-def line_cpm(spend, impressions):
-    """Cost per thousand impressions, to the cent; NULL unless impressions are positive."""
-    return F.when(impressions > 0, money(spend / impressions.cast("double") * 1000.0))
-
-
 def stage_ad_spend(ad_spend: DataFrame) -> DataFrame:
     """Staged spend lines: positive spend, normalized keys and a per-line CPM."""
     return positive_spend(ad_spend).select(
