@@ -116,3 +116,10 @@ def test_propensity_model_held_out_auc(spark, data_root):
     ranks = np.argsort(np.argsort(np.array(positives + negatives))) + 1
     auc = (ranks[: len(positives)].sum() - len(positives) * (len(positives) + 1) / 2) / (len(positives) * len(negatives))
     assert auc >= 0.62
+
+
+def test_learned_credit_splits_each_buyer_once(spark, sf_mid):
+    rows = models.learned_channel_attribution(spark, sf_mid).collect()
+    buyers = core.journeys(spark, sf_mid).select("user_id").distinct().count()
+    assert math.isclose(sum(r["attributed_conversions"] for r in rows), buyers, rel_tol=1e-9)
+    assert all(r["touch_weight"] >= 1.0 for r in rows)
