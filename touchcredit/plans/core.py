@@ -26,18 +26,22 @@ from touchcredit.sources.sinks import publish_table, publish_view, table_root
 
 
 def raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw touch log under its declared schema."""
     return read_source(spark, "raw_events", source_dir)
 
 
 def staged_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged touches as a lazy plan (no view published)."""
     return S.stage_events(raw_events(spark, source_dir))
 
 
 def staged_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged conversions as a lazy plan (no view published)."""
     return S.stage_conversions(read_source(spark, "conversions", source_dir))
 
 
 def staged_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged spend lines as a lazy plan (no view published)."""
     return S.stage_ad_spend(read_source(spark, "ad_spend", source_dir))
 
 
