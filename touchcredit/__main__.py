@@ -36,6 +36,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or store its result."""
     parser = argparse.ArgumentParser(prog="touchcredit", description="Run one attribution job.")
     parser.add_argument("job", help="job name, or 'list' to print the available jobs")
     parser.add_argument("source", nargs="?", help="folder holding the source Parquet datasets")

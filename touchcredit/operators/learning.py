@@ -73,6 +73,7 @@ def user_features(staged_events: DataFrame, staged_conversions: DataFrame) -> Da
 
 
 def feature_columns(df: DataFrame) -> list[str]:
+    """The model input columns of a feature table (everything but id, label and split)."""
     return [c for c in df.columns if c not in ("user_id", "label", "in_training")]
 
 

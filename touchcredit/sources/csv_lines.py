@@ -35,6 +35,7 @@ def raw_fields(line: Column) -> Column:
 
 
 def is_quoted(field: Column) -> Column:
+    """True for a field written inside double quotes."""
     return field.startswith('"')
 
 

@@ -54,6 +54,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it does not exist), sorted."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -61,6 +62,7 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
