@@ -96,7 +96,7 @@ def write_model(model, path: str) -> str:
     import time
     import uuid
 
-    version = f"{path}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    version = f"{path}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     model.write().save(version)
     return version
 

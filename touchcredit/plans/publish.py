@@ -153,7 +153,7 @@ def load_export_lines(spark: SparkSession, lines: DataFrame, loads: str) -> Data
         lines = lines.join(done, "file_name", "left_anti")
     files = lines.select("file_name").distinct()
     if files.limit(1).count() > 0:
-        batch = f"{loads}/batch-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        batch = f"{loads}/batch-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         parsed = LD.parse_export_lines(lines)
         LD.valid_rows(parsed).write.mode("errorifexists").parquet(f"{batch}/rows")
         LD.invalid_lines(parsed).write.mode("errorifexists").parquet(f"{batch}/quarantine")

@@ -1,7 +1,7 @@
 """Publishing results: session views and versioned Parquet tables.
 
 A published table lives under ``<root>/<name>/`` as a series of version
-folders ``v<epoch-ms>-<id>``. Each write goes to a fresh version folder, and
+folders ``v<epoch-ns>-<id>``. Each write goes to a fresh version folder, and
 Spark's committer marks it complete with ``_SUCCESS`` only after every task
 has committed. Readers take the newest complete version, so a write that
 stops part way is never seen, and a rerun replaces the contents as a whole
@@ -105,7 +105,7 @@ def write_version(
     spark = df.sparkSession
     previous = latest_version(spark, table_path)
     suffix = f"-{tag}" if tag else ""
-    version = f"{table_path}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}{suffix}"
+    version = f"{table_path}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}{suffix}"
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
