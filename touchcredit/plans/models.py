@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.operators import analytics as AN
@@ -19,7 +22,7 @@ SKETCH_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_estimate(col: str):
+def distinct_estimate(col: str) -> Column:
     """Distinct count from a mergeable HyperLogLog sketch (partial sketches merge across tasks)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
@@ -93,9 +96,6 @@ def conversion_propensity_model(spark: SparkSession, source_dir: str) -> DataFra
 
 def write_model(model, path: str) -> str:
     """Save an MLlib model as a new version folder under ``path``; return its location."""
-    import time
-    import uuid
-
     version = f"{path}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     model.write().save(version)
     return version
