@@ -105,3 +105,11 @@ def test_variations(staged):
 def test_unknown_model_name_raises():
     with pytest.raises(ValueError, match="bogus"):
         A.standard_model("bogus")
+
+
+def test_revenue_for_unknown_model_fails_naming_it(spark, sf_small):
+    from touchcredit.plans import core
+
+    with pytest.raises(ValueError, match="bogus"):
+        core.revenue_for_model(spark, sf_small, "bogus")
+    assert core.revenue_for_model(spark, sf_small, "u_shaped").columns[-1] == "revenue"
