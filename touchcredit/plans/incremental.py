@@ -184,7 +184,7 @@ def refresh_affected(
     journeys = (
         old_journeys.join(affected, "user_id", "left_anti").unionByName(rebuilt) if old_journeys is not None else rebuilt
     )
-    version = write_version(journeys, f"{base}/journeys", tag=new_tag, keep_previous=True)
+    version = write_version(journeys, f"{base}/journeys", tag=new_tag)
     journeys = spark.read.schema(journey_schema).parquet(version)
 
     keys = journeys.join(affected, "user_id", "left_semi").select(*_KEYS)
@@ -204,11 +204,11 @@ def refresh_affected(
         if old_revenue is not None
         else fresh_revenue
     )
-    write_version(conversions, f"{base}/conversions_seen", tag=new_tag, keep_previous=True)
+    write_version(conversions, f"{base}/conversions_seen", tag=new_tag)
     if not with_report:
-        write_version(revenue, f"{base}/revenue", tag=new_tag, keep_previous=True)
+        write_version(revenue, f"{base}/revenue", tag=new_tag)
         return
-    version = write_version(revenue, f"{base}/revenue", tag=new_tag, keep_previous=True)
+    version = write_version(revenue, f"{base}/revenue", tag=new_tag)
     revenue = spark.read.schema(fresh_revenue.schema).parquet(version)
 
     report_keys = keys.select(F.col("event_date").alias("report_date"), "channel", "campaign")
@@ -224,8 +224,8 @@ def refresh_affected(
         if old_report is not None
         else fresh_report
     )
-    write_version(spend, f"{base}/spend_seen", tag=new_tag, keep_previous=True)
-    write_version(report, f"{base}/report", tag=new_tag, keep_previous=True)
+    write_version(spend, f"{base}/spend_seen", tag=new_tag)
+    write_version(report, f"{base}/report", tag=new_tag)
 
 
 def _base(spark: SparkSession, source_dir: str) -> str:

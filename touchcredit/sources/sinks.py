@@ -5,9 +5,8 @@ folders ``v<epoch-ns>-<id>``. Each write goes to a fresh version folder, and
 Spark's committer marks it complete with ``_SUCCESS`` only after every task
 has committed. Readers take the newest complete version, so a write that
 stops part way is never seen, and a rerun replaces the contents as a whole
-instead of appending. Versions made earlier in the same process are removed
-once superseded; versions left by earlier runs stay for the operator's own
-retention policy.
+instead of appending. Writing never deletes: a result read before a rerun can
+still be read after it. ``remove_superseded`` is the separate clean-up step.
 
 Shared folders come from the session: ``spark.checkpoint.dir`` names the
 cluster-wide folder for checkpoints and intermediate tables.
@@ -16,6 +15,7 @@ cluster-wide folder for checkpoints and intermediate tables.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -23,21 +23,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
-_MADE_HERE: set[str] = set()
+#: Folders written by this process and when each was finished (epoch seconds).
+_MADE_HERE: dict[str, float] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables.
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set,
-    otherwise the SQL warehouse folder, which a cluster places on shared storage.
+    The context's checkpoint folder counts when the setting is absent. A local
+    session without either falls back to its SQL warehouse folder; on a cluster
+    that folder may be each machine's own disk, so a missing setting is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    if not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -75,11 +76,23 @@ def latest_version(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    if path in _MADE_HERE:
-        fs, hpath = _fs(spark, path)
-        fs.delete(hpath, True)
-        _MADE_HERE.discard(path)
+def remove_superseded(spark: SparkSession, min_age_seconds: float) -> list[str]:
+    """Delete folders that this process wrote, that are older than the age given and no longer current.
+
+    A table version is current while no later complete version exists; an
+    intermediate result (``materialize``) is superseded as soon as it is old
+    enough. Returns what was deleted. Folders of other processes are left alone.
+    """
+    removed = []
+    for path, made in list(_MADE_HERE.items()):
+        if time.time() - made < min_age_seconds:
+            continue
+        if latest_version(spark, path.rsplit("/", 1)[0]) != path:
+            fs, hpath = _fs(spark, path)
+            fs.delete(hpath, True)
+            del _MADE_HERE[path]
+            removed.append(path)
+    return removed
 
 
 def version_tag(version: str) -> str | None:
@@ -95,24 +108,19 @@ def write_version(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     tag: str | None = None,
-    keep_previous: bool = False,
 ) -> str:
     """Write ``df`` as a new complete version of the table at ``table_path``.
 
     ``tag`` (no '/' or '-') is stored in the version folder name and so is
     committed together with the data, for example an input high-water mark.
     """
-    spark = df.sparkSession
-    previous = latest_version(spark, table_path)
     suffix = f"-{tag}" if tag else ""
     version = f"{table_path}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}{suffix}"
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
-    _MADE_HERE.add(version)
-    if previous and not keep_previous:
-        _remove_own(spark, previous)
+    _MADE_HERE[version] = time.time()
     return version
 
 
@@ -158,5 +166,5 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/touchcredit/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    _MADE_HERE.add(path)
+    _MADE_HERE[path] = time.time()
     return spark.read.schema(df.schema).parquet(path)

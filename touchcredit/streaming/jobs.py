@@ -105,8 +105,8 @@ def ingest_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int
     old_visits = _at(spark, f"{base}/visits", committed, VISIT_SCHEMA)
     fresh = visits(staged_current(merged).join(affected, "user_id", "left_semi"))
     all_visits = old_visits.join(affected, "user_id", "left_anti").unionByName(fresh) if old_visits is not None else fresh
-    write_version(all_visits, f"{base}/visits", tag=tag, keep_previous=True)
-    write_version(merged, f"{base}/current", tag=tag, keep_previous=True)
+    write_version(all_visits, f"{base}/visits", tag=tag)
+    write_version(merged, f"{base}/current", tag=tag)
 
 
 def run_ingest(spark: SparkSession, source_dir: str) -> str:
@@ -191,8 +191,8 @@ def hourly_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int
         counts = kept.unionByName(fresh)
     else:
         counts = fresh
-    write_version(merged, f"{base}/first", tag=tag, keep_previous=True)
-    write_version(counts, f"{base}/counts", tag=tag, keep_previous=True)
+    write_version(merged, f"{base}/first", tag=tag)
+    write_version(counts, f"{base}/counts", tag=tag)
 
 
 def stream_hourly_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
