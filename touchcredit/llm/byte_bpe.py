@@ -24,39 +24,35 @@ from pyspark.sql import DataFrame
 
 from touchcredit.llm.pieces import map_text, pieces, words
 
-#: Pieces whose tokens a worker remembers; beyond it the memory is emptied, results stay the same.
-REMEMBERED_PIECES = 400_000
+#: A worker remembers the tokens of the pieces it met last, between one and two times this number.
+REMEMBERED_PIECES = 300_000
 
 #: Rows of ``symbols``: key = word number * 2^32 + position, id = token.
 ENCODE_SQL = """
-WITH RECURSIVE tokens(step, key, id) AS (
-    SELECT 0, key, id FROM symbols
+WITH RECURSIVE tokens(done, key, id) AS (
+    SELECT false, key, id FROM symbols
     UNION ALL
     (WITH neighbours AS (
-        SELECT step, key, id, lead(id) OVER by_key AS next_id, lead(key) OVER by_key AS next_key
-        FROM tokens WINDOW by_key AS (ORDER BY key)
+        SELECT key, id, lead(id) OVER by_key AS next_id, lead(key) OVER by_key AS next_key, row_number() OVER by_key AS n
+        FROM tokens WHERE NOT done WINDOW by_key AS (ORDER BY key)
     ), ranked AS (
-        SELECT step, key, n.id, m.merged
-        FROM neighbours n LEFT JOIN merges m
-          ON n.id = m.first AND (CASE WHEN next_key >> 32 = key >> 32 THEN next_id END) = m.second
+        SELECT n, key >> 32 AS word, m.merged FROM neighbours a JOIN merges m ON a.id = m.first AND a.next_id = m.second
+        WHERE next_key >> 32 = key >> 32
     ), lowest AS (
-        SELECT key >> 32 AS word, min(merged) AS best FROM ranked WHERE merged IS NOT NULL GROUP BY 1
+        SELECT word, min(merged) AS best FROM ranked GROUP BY word
     ), hits AS (
-        SELECT step, key, id, best, merged IS NOT DISTINCT FROM best AS hit, row_number() OVER (ORDER BY key) AS n
-        FROM ranked JOIN lowest ON key >> 32 = word
+        SELECT n, best, n - row_number() OVER (ORDER BY n) AS run FROM ranked r JOIN lowest l ON r.word = l.word AND r.merged = l.best
     ), joined AS (
-        SELECT *, hit AND (n - coalesce(max(CASE WHEN NOT hit THEN n END) OVER (ORDER BY key), 0)) % 2 = 1 AS joins
-        FROM hits
-    ), marked AS (
-        SELECT *, lag(joins, 1, false) OVER (ORDER BY key) AS absorbed FROM joined
+        SELECT n, best, row_number() OVER (PARTITION BY run ORDER BY n) % 2 = 1 AS joins FROM hits
+    ), changes AS (
+        SELECT n, best FROM joined WHERE joins UNION ALL SELECT n + 1, NULL FROM joined WHERE joins
     )
-    SELECT step + 1, key, CASE WHEN joins THEN best ELSE id END FROM marked WHERE NOT absorbed)
-), final AS (
-    SELECT key >> 32 AS word, max(step) AS step FROM tokens GROUP BY 1
+    SELECT l.word IS NULL, a.key, coalesce(c.best, a.id)
+    FROM neighbours a LEFT JOIN lowest l ON a.key >> 32 = l.word LEFT JOIN changes c ON a.n = c.n
+    WHERE c.n IS NULL OR c.best IS NOT NULL)
 )
-SELECT word, list(t.id ORDER BY key) AS ids, string_agg(v.hex, '' ORDER BY key) AS hex
-FROM tokens t JOIN final f ON t.key >> 32 = f.word AND t.step = f.step JOIN vocabulary v ON v.id = t.id
-GROUP BY word ORDER BY word
+SELECT key >> 32 AS word, list(t.id ORDER BY key) AS ids, string_agg(v.hex, '' ORDER BY key) AS hex
+FROM tokens t JOIN vocabulary v ON v.id = t.id WHERE done GROUP BY 1 ORDER BY 1
 """
 
 
@@ -71,6 +67,7 @@ class RecursiveEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._known: dict[str, tuple[bytes, bytes]] = {}
+        self._older: dict[str, tuple[bytes, bytes]] = {}
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = np.array(
             [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks],
@@ -104,8 +101,10 @@ class RecursiveEncoder:
     def learn(self, wanted: set[str]) -> dict[str, tuple[bytes, bytes]]:
         """For each piece its ids as little-endian 32-bit integers and the bytes they decode to."""
         if len(self._known) > REMEMBERED_PIECES:
-            self._known = {}
-        new = {piece: words(piece) for piece in wanted if piece not in self._known}
+            self._older, self._known = self._known, {}
+        missing = wanted.difference(self._known)
+        self._known.update({piece: self._older[piece] for piece in missing if piece in self._older})
+        new = {piece: words(piece) for piece in missing if piece not in self._known}
         if new:
             distinct = list({word for parts in new.values() for word in parts})
             results = dict(zip(distinct, self._encode_words(distinct)))
