@@ -85,9 +85,9 @@ def test_shapley_matches_subset_enumeration(spark):
 def test_markov_removal_effects_match_direct_solution():
     # Made-up transition counts between channel states.
     counts = {
-        ("start", "email"): 3, ("start", "social"): 2,
-        ("email", "conversion"): 2, ("email", "null"): 1, ("email", "social"): 1,
-        ("social", "email"): 1, ("social", "null"): 2,
+        (DD.START, "email"): 3, (DD.START, "social"): 2,
+        ("email", DD.CONVERSION): 2, ("email", DD.NULL_STATE): 1, ("email", "social"): 1,
+        ("social", "email"): 1, ("social", DD.NULL_STATE): 2,
     }
     # Direct solution: x_e = 2/4 + 1/4 x_s ; x_s = 1/3 x_e ; P = 3/5 x_e + 2/5 x_s
     x_e = 0.5 / (1 - 1 / 12)

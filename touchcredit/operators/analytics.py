@@ -17,6 +17,7 @@ from touchcredit.functions.money import exact_sum, from_cents, safe_ratio
 from touchcredit.functions.ordering import nulls_last_key, payload
 from touchcredit.functions.text import normalized, strip_query
 from touchcredit.functions.weights import MODELS
+from touchcredit.sources.sinks import materialize
 
 TOUCH_ORDER: tuple[str, ...] = ("event_timestamp", "session_id", "channel", "campaign")
 
@@ -136,33 +137,39 @@ def time_to_conversion(journeys: DataFrame) -> DataFrame:
     )
 
 
-def conversion_paths(sliced_journeys: DataFrame, top: int = 20) -> DataFrame:
+def conversion_paths(journeys: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` most common channel sequences among buyers.
 
-    A buyer's path is built from per-slice pieces (each bounded by the slice
-    size), joined in slice order; paths are then counted like any other key.
-    Ties in buyers are broken by the path in binary order.
+    Paths are counted by their length and two fingerprints over (position,
+    channel), so a long path is never held in one row to be counted. Only paths
+    with enough buyers to be listed are written out, from one buyer each. Ties in
+    buyers are broken by the path in binary order.
     """
     label = F.coalesce(F.col("channel"), F.lit("(none)"))
-    pieces = sliced_journeys.groupBy("user_id", "_slice").agg(
-        F.array_sort(F.collect_list(F.struct("touchpoint_position", label.alias("c")))).alias("_steps"),
-        F.max(F.when(F.col("touchpoint_position") == 1, F.col("order_value"))).alias("_v"),
-    )
-    piece_text = F.array_join(F.transform("_steps", lambda s: s.getField("c")), " > ")
-    per_user = pieces.select("user_id", "_slice", piece_text.alias("_piece"), "_v").groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct("_slice", "_piece"))).alias("_pieces"),
-        F.max("_v").alias("order_value"),
-    )
-    paths = per_user.select(
-        F.array_join(F.transform("_pieces", lambda s: s.getField("_piece")), " > ").alias("path"),
-        "order_value",
+    per_user = journeys.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.bit_xor(F.xxhash64("touchpoint_position", label)).alias("_a"),
+        F.bit_xor(F.xxhash64(label, F.lit("path"), "touchpoint_position")).alias("_b"),
+        F.max(F.when(F.col("touchpoint_position") == 1, F.col("order_value"))).alias("order_value"),
+    )
+    counted = materialize(
+        per_user.groupBy("_n", "_a", "_b").agg(
+            F.count(F.lit(1)).alias("buyers"),
+            exact_sum(F.col("order_value")).alias("order_value"),
+            F.min("user_id").alias("user_id"),
+        )
     )
-    counted = paths.groupBy("path").agg(
-        F.count(F.lit(1)).alias("buyers"), exact_sum(F.col("order_value")).alias("order_value")
+    enough = counted.orderBy(F.col("buyers").desc()).limit(top).agg(F.min("buyers")).first()[0] or 0
+    likely = counted.where(F.col("buyers") >= enough).select("user_id", "buyers", F.col("order_value").alias("_value"))
+    steps = F.array_sort(F.collect_list(F.struct("touchpoint_position", label.alias("c"))))
+    written = (
+        journeys.join(likely, "user_id")
+        .groupBy("user_id", "buyers", "_value")
+        .agg(F.array_join(F.transform(steps, lambda s: s.getField("c")), " > ").alias("path"))
     )
-    ranked = counted.orderBy(F.col("buyers").desc(), F.col("path").asc()).limit(top)
+    ranked = written.orderBy(F.col("buyers").desc(), F.col("path").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("buyers").desc(), F.col("path").asc()))
-    return ranked.select(rank.cast("int").alias("path_rank"), "path", "buyers", "order_value")
+    return ranked.select(rank.cast("int").alias("path_rank"), "path", "buyers", F.col("_value").alias("order_value"))
 
 
 def _first_touch_per_user(staged_events: DataFrame) -> DataFrame:
@@ -285,7 +292,7 @@ def post_conversion_touches(flagged: DataFrame, staged_conversions: DataFrame) -
 def cohort_conversion(staged_events: DataFrame, journeys: DataFrame) -> DataFrame:
     """Users, buyers, revenue and conversion rate by the week of each user's first touch."""
     cohorts = staged_events.groupBy("user_id").agg(
-        F.date_trunc("week", F.min("event_date")).cast("date").alias("week_start")
+        F.trunc(F.min("event_date"), "week").alias("week_start")
     )
     facts = _buyer_facts(journeys).select("user_id", F.lit(True).alias("_buyer"), "order_value")
     return (

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions import weights as W
 from touchcredit.functions.money import cents_expr, from_cents
-from touchcredit.operators.journeys import sliced_journeys
-from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings, hot_keys, key_totals, with_slice
+from touchcredit.operators.journeys import journeys_with_totals
+from touchcredit.operators.parts import key_totals
 from touchcredit.sources.schemas import REPORT_GRAIN
 
 
@@ -69,16 +69,15 @@ def credited_journeys(
     staged_events: DataFrame,
     staged_conversions: DataFrame,
     models: Sequence[Model],
-    skew: SkewSettings = DEFAULT_SKEW,
     lookback_days: float | None = None,
 ) -> DataFrame:
     """Journey rows with one whole-cents credit column per model.
 
     Journey-level normalizers (time decay) are computed as per-user totals
-    during the journey build, on the same ``(user, slice)`` partitioning.
+    during the journey build.
     """
     sums = {_total_name(m): F.sum(m.raw()) for m in models if m.normalize}
-    journeys = sliced_journeys(staged_events, staged_conversions, skew, lookback_days, sums)
+    journeys = journeys_with_totals(staged_events, staged_conversions, lookback_days, sums)
     return _with_credit(journeys, models, list(sums))
 
 
@@ -133,23 +132,19 @@ def attributed_revenue(
     staged_events: DataFrame,
     staged_conversions: DataFrame,
     models: Sequence[Model] | None = None,
-    skew: SkewSettings = DEFAULT_SKEW,
 ) -> DataFrame:
     """The revenue mart: buyers and revenue per model by touch date, channel and campaign."""
     models = list(models or standard_models())
-    credited = credited_journeys(staged_events, staged_conversions, models, skew)
+    credited = credited_journeys(staged_events, staged_conversions, models)
     return revenue_by_key(credited, models)
 
 
-def credited_from_journeys(journeys: DataFrame, models: Sequence[Model], skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def credited_from_journeys(journeys: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Whole-cents credit per model over an already built (for example stored) journey table.
 
-    The journeys are sliced again by user and time, so per-user normalizers are
-    computed on ``(user, slice)`` partitions.
+    Per-user normalizers are summed per user and joined back.
     """
-    hot = hot_keys(journeys, "user_id", "event_timestamp", skew)
-    sliced = with_slice(journeys, hot, "user_id", "event_timestamp")
     sums = {_total_name(m): F.sum(m.raw()) for m in models if m.normalize}
     if sums:
-        sliced = key_totals(sliced, "user_id", sums)
-    return _with_credit(sliced, models, list(sums))
+        journeys = key_totals(journeys, "user_id", sums)
+    return _with_credit(journeys, models, list(sums))

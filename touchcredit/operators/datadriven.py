@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit.functions.money import exact_sum
-from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings, hot_keys, rank_within_key, with_slice
+from touchcredit.operators.parts import rank_within_key
 
-START, CONVERSION, NULL_STATE, NO_CHANNEL = "start", "conversion", "null", "(none)"
+#: States that are not channels start with a character that no channel holds.
+START, CONVERSION, NULL_STATE, NO_CHANNEL = "\0start", "\0conversion", "\0null", "(none)"
 
 
 def _state() -> F.Column:
@@ -40,7 +41,7 @@ def _edges(paths: DataFrame, end_state: str) -> DataFrame:
 
 
 def markov_paths(
-    journeys: DataFrame, staged_events: DataFrame, skew: SkewSettings = DEFAULT_SKEW
+    journeys: DataFrame, staged_events: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Converting paths from the journeys and non-converting paths of everyone else.
 
@@ -54,9 +55,8 @@ def markov_paths(
     )
     journey_users = journeys.select("user_id").distinct()
     others = staged_events.join(journey_users, "user_id", "left_anti")
-    hot = hot_keys(others, "user_id", "event_timestamp", skew)
     ranked = rank_within_key(
-        with_slice(others, hot, "user_id", "event_timestamp"),
+        others,
         "user_id",
         ("event_timestamp", "session_id", "channel", "campaign"),
         "p",
@@ -65,9 +65,9 @@ def markov_paths(
     return converting, ranked.select("user_id", "p", "n", _state().alias("state"))
 
 
-def transition_counts(journeys: DataFrame, staged_events: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def transition_counts(journeys: DataFrame, staged_events: DataFrame) -> DataFrame:
     """Counts of every (src, dst) state transition over all user paths."""
-    converting, others = markov_paths(journeys, staged_events, skew)
+    converting, others = markov_paths(journeys, staged_events)
     edges = _edges(converting, CONVERSION).unionByName(_edges(others, NULL_STATE))
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
@@ -113,14 +113,14 @@ MARKOV_SCHEMA = T.StructType(
 
 
 def markov_attribution(
-    spark: SparkSession, journeys: DataFrame, staged_events: DataFrame, skew: SkewSettings = DEFAULT_SKEW
+    spark: SparkSession, journeys: DataFrame, staged_events: DataFrame
 ) -> DataFrame:
     """Channel credit from removal effects of a first-order Markov chain over user paths.
 
     Only the transition counts (at most (channels + 2)^2 rows) and two scalars
     reach the driver.
     """
-    counts = {(r["src"], r["dst"]): r["n"] for r in transition_counts(journeys, staged_events, skew).collect()}
+    counts = {(r["src"], r["dst"]): r["n"] for r in transition_counts(journeys, staged_events).collect()}
     totals = journeys.where(F.col("touchpoint_position") == 1).agg(
         F.count(F.lit(1)).alias("buyers"), exact_sum(F.col("order_value")).alias("revenue")
     ).first()

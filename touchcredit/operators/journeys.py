@@ -3,11 +3,9 @@
 The pre-conversion match is a left or inner equi-join on the user with the
 range condition ``event_timestamp <= conversion_timestamp`` as a residual.
 There is no lookback limit, so it is a one-sided range join, not an as-of
-join. Hot users are split into time slices (see
-:mod:`touchcredit.operators.skew`): the conversion side, one or two rows per
-user, is copied to every slice of a hot user, so the join, the per-user
-position numbering and the per-user totals all share one partitioning on
-``(user_id, _slice)`` and the touches are shuffled once.
+join; Spark's adaptive execution splits a hot user's side of it. Positions and
+totals are computed over parts of equal size (:mod:`touchcredit.operators.parts`),
+counted after the match, so users with many touches, bursts or orders all spread.
 """
 
 from __future__ import annotations
@@ -17,16 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.operators.skew import (
-    DEFAULT_SKEW,
-    HOT,
-    SLICE,
-    SkewSettings,
-    hot_keys,
-    rank_within_key,
-    replicate_to_slices,
-    with_slice,
-)
+from touchcredit.operators.parts import rank_within_key
 
 # Order of a user's touches when numbering positions, ascending with NULLs last.
 JOURNEY_ORDER: tuple[str, ...] = (
@@ -73,25 +62,13 @@ FLAGGED_COLUMNS: tuple[str, ...] = (
 )
 
 
-def _sliced_sides(
-    staged_events: DataFrame, staged_conversions: DataFrame, skew: SkewSettings
-) -> tuple[DataFrame, DataFrame]:
-    hot = hot_keys(staged_events, "user_id", "event_timestamp", skew)
-    touches = with_slice(staged_events, hot, "user_id", "event_timestamp")
-    orders = replicate_to_slices(
-        staged_conversions.select("user_id", "conversion_timestamp", "conversion_date", "order_value"),
-        hot,
-        "user_id",
-    )
-    return touches, orders
-
-
-def _match(touches: DataFrame, orders: DataFrame, how: str, lookback_days: float | None = None) -> DataFrame:
-    t, o = touches.alias("t"), orders.alias("o")
-    cond = (
-        (F.col("t.user_id") == F.col("o.user_id"))
-        & (F.col(f"t.{SLICE}") == F.col(f"o.{SLICE}"))
-        & (F.col("t.event_timestamp") <= F.col("o.conversion_timestamp"))
+def _match(
+    staged_events: DataFrame, staged_conversions: DataFrame, how: str, lookback_days: float | None = None
+) -> DataFrame:
+    t = staged_events.alias("t")
+    o = staged_conversions.select("user_id", "conversion_timestamp", "conversion_date", "order_value").alias("o")
+    cond = (F.col("t.user_id") == F.col("o.user_id")) & (
+        F.col("t.event_timestamp") <= F.col("o.conversion_timestamp")
     )
     if lookback_days is not None:
         window_start = F.col("o.conversion_timestamp") - F.make_dt_interval(
@@ -109,7 +86,7 @@ def _match(touches: DataFrame, orders: DataFrame, how: str, lookback_days: float
 
 
 def match_conversions(
-    staged_events: DataFrame, staged_conversions: DataFrame, skew: SkewSettings = DEFAULT_SKEW
+    staged_events: DataFrame, staged_conversions: DataFrame
 ) -> DataFrame:
     """Every staged touch, paired with each conversion of its user it precedes.
 
@@ -117,8 +94,7 @@ def match_conversions(
     ``is_converted_user`` false (non-buyers, and buyers' touches after the
     order). The true rows are exactly the journey rows.
     """
-    touches, orders = _sliced_sides(staged_events, staged_conversions, skew)
-    return _match(touches, orders, "left").select(*FLAGGED_COLUMNS)
+    return _match(staged_events, staged_conversions, "left").select(*FLAGGED_COLUMNS)
 
 
 def with_roles(journeys: DataFrame) -> DataFrame:
@@ -133,32 +109,29 @@ def with_roles(journeys: DataFrame) -> DataFrame:
     )
 
 
-def sliced_journeys(
+def journeys_with_totals(
     staged_events: DataFrame,
     staged_conversions: DataFrame,
-    skew: SkewSettings = DEFAULT_SKEW,
     lookback_days: float | None = None,
     sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Journey rows plus the internal ``_slice`` column and optional per-user totals.
+    """Journey rows plus optional per-user totals.
 
     ``sums`` maps output names to aggregate expressions evaluated over each
     user's journey rows (for example the time-decay normalizer), attached to
     every row without a second pass over the touches.
     """
-    touches, orders = _sliced_sides(staged_events, staged_conversions, skew)
-    matched = _match(touches, orders, "inner", lookback_days).drop("is_converted_user")
+    matched = _match(staged_events, staged_conversions, "inner", lookback_days).drop("is_converted_user")
     ranked = rank_within_key(
         matched, "user_id", JOURNEY_ORDER, "touchpoint_position", "total_touchpoints", sums
     )
     extra = list((sums or {}).keys())
-    return with_roles(ranked).select(*JOURNEY_COLUMNS, SLICE, HOT, *extra)
+    return with_roles(ranked).select(*JOURNEY_COLUMNS, *extra)
 
 
 def build_journeys(
     staged_events: DataFrame,
     staged_conversions: DataFrame,
-    skew: SkewSettings = DEFAULT_SKEW,
     lookback_days: float | None = None,
 ) -> DataFrame:
     """The 17-column journey table: one row per (touch, conversion) pair of a buyer.
@@ -167,7 +140,7 @@ def build_journeys(
     conversions has both sets of rows numbered together. Buyers with no touch
     at or before their order have no rows.
     """
-    return sliced_journeys(staged_events, staged_conversions, skew, lookback_days).select(*JOURNEY_COLUMNS)
+    return journeys_with_totals(staged_events, staged_conversions, lookback_days).select(*JOURNEY_COLUMNS)
 
 
 ORDER_JOURNEY_COLUMNS: tuple[str, ...] = (
@@ -185,7 +158,7 @@ ORDER_JOURNEY_COLUMNS: tuple[str, ...] = (
 
 
 def order_journeys(
-    staged_events: DataFrame, staged_conversions: DataFrame, skew: SkewSettings = DEFAULT_SKEW
+    staged_events: DataFrame, staged_conversions: DataFrame
 ) -> DataFrame:
     """One journey per order instead of per user.
 
@@ -196,16 +169,8 @@ def order_journeys(
     none. Positions are numbered per (user, order) in the journey order.
     """
     distinct_orders = staged_conversions.select("user_id", "conversion_timestamp", "order_value").distinct()
-    # Orders are numbered with the same slicing as touches, so even a user with
-    # a very large number of orders is spread over many tasks; the previous
-    # order's time is an equi-join on (user, sequence number - 1).
-    order_hot = hot_keys(distinct_orders, "user_id", "conversion_timestamp", skew)
     numbered = rank_within_key(
-        with_slice(distinct_orders, order_hot, "user_id", "conversion_timestamp"),
-        "user_id",
-        ("conversion_timestamp", "order_value"),
-        "order_seq",
-        "_orders",
+        distinct_orders, "user_id", ("conversion_timestamp", "order_value"), "order_seq", "_orders"
     ).select("user_id", "conversion_timestamp", "order_value", "order_seq")
     previous = numbered.select(
         F.col("user_id").alias("_pu"),
@@ -215,16 +180,12 @@ def order_journeys(
     orders = numbered.join(
         previous, (F.col("user_id") == F.col("_pu")) & (F.col("order_seq") == F.col("_pseq")), "left"
     ).drop("_pu", "_pseq")
-    hot = hot_keys(staged_events, "user_id", "event_timestamp", skew)
-    touches = with_slice(staged_events, hot, "user_id", "event_timestamp").alias("t")
-    sliced_orders = replicate_to_slices(orders, hot, "user_id").alias("o")
     cond = (
         (F.col("t.user_id") == F.col("o.user_id"))
-        & (F.col(f"t.{SLICE}") == F.col(f"o.{SLICE}"))
         & (F.col("t.event_timestamp") <= F.col("o.conversion_timestamp"))
         & (F.col("o._previous_order").isNull() | (F.col("t.event_timestamp") > F.col("o._previous_order")))
     )
-    matched = touches.join(sliced_orders, cond, "inner").select(
+    matched = staged_events.alias("t").join(orders.alias("o"), cond, "inner").select(
         "t.*", "o.order_seq", "o.conversion_timestamp", "o.order_value"
     )
     ranked = rank_within_key(

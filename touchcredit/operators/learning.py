@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchcredit.operators.skew import key_totals
+from touchcredit.operators.parts import key_totals
 from touchcredit.sources.schemas import ACCEPTED_CHANNELS
 
 DEVICES: tuple[str, ...] = ("mobile", "desktop", "tablet")

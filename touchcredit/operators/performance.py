@@ -112,8 +112,8 @@ def campaign_ranking(credited: DataFrame, staged_spend: DataFrame) -> DataFrame:
 
 def weekly_roas_change(credited: DataFrame, staged_spend: DataFrame) -> DataFrame:
     """Linear ROAS per channel and week (Monday start) with the change from the week before."""
-    week_t = F.date_trunc("week", "event_date").cast("date").alias("week_start")
-    week_s = F.date_trunc("week", "spend_date").cast("date").alias("week_start")
+    week_t = F.trunc("event_date", "week").alias("week_start")
+    week_s = F.trunc("spend_date", "week").alias("week_start")
     rev = _revenue(credited, [F.col("channel"), week_t], ["linear"], users=False)
     spend = _spend(staged_spend.where(F.col("spend_date").isNotNull()), [F.col("channel"), week_s])
     j = _outer(rev, spend, ["channel", "week_start"])

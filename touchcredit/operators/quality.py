@@ -77,10 +77,11 @@ def freshness(
         as_of = F.col("_reference")
     newest = df.agg(*aggs)
     age = F.timestamp_diff("SECOND", F.col("newest_event"), F.col("as_of"))
+    exact_age = F.timestamp_diff("MICROSECOND", F.col("newest_event"), F.col("as_of")) / 1_000_000
     status = (
         F.when(F.col("newest_event").isNull(), F.lit("error"))
-        .when(F.col("age_seconds") > int(error_hours * 3600), F.lit("error"))
-        .when(F.col("age_seconds") > int(warn_hours * 3600), F.lit("warn"))
+        .when(exact_age > error_hours * 3600, F.lit("error"))
+        .when(exact_age > warn_hours * 3600, F.lit("warn"))
         .otherwise(F.lit("pass"))
     )
     return (

@@ -1,11 +1,11 @@
 """Visits: a user's touches cut wherever the gap between touches is too long.
 
 Sessionizing needs each touch's predecessor in time, which is a per-user
-window. Hot users are split into time slices (see
-:mod:`touchcredit.operators.skew`); the predecessor of a slice's first touch
-is the latest touch of the previous slice, found from a small per-slice
-table, and visit numbers are slice offsets plus a running count inside the
-slice. Visits are then ordinary aggregates, so a very long visit costs one
+window. Touches are dealt into parts of equal size (see
+:mod:`touchcredit.operators.parts`); the predecessor of a part's first touch
+is the user's latest touch in the part before, found from a small per-part
+table, and visit numbers are a part's offset plus a running count inside it.
+Visits are then ordinary aggregates, so a very long visit costs one
 partial row per task.
 """
 
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.ordering import nulls_last_key, payload
-from touchcredit.operators.skew import DEFAULT_SKEW, SLICE, SkewSettings, hot_keys, with_slice
+from touchcredit.operators.parts import PART, in_parts
 
 VISIT_ORDER: tuple[str, ...] = ("event_timestamp", "session_id", "channel")
 
 
-def visits(touches: DataFrame, gap_minutes: float = 30.0, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def visits(touches: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """One row per visit: ``user_id, visit_start, visit_end, touches, first_channel``.
 
     A new visit starts at a user's first touch and wherever the time since the
@@ -28,18 +28,17 @@ def visits(touches: DataFrame, gap_minutes: float = 30.0, skew: SkewSettings = D
     """
     gap_us = int(gap_minutes * 60 * 1_000_000)
     rows = touches.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    hot = hot_keys(rows, "user_id", "event_timestamp", skew)
-    sliced = with_slice(rows, hot, "user_id", "event_timestamp")
-    in_slice = Window.partitionBy("user_id", SLICE).orderBy(*[F.col(c).asc_nulls_last() for c in VISIT_ORDER])
+    sliced = in_parts(rows, "user_id", VISIT_ORDER)
+    in_slice = Window.partitionBy("user_id", PART).orderBy(*[F.col(c).asc_nulls_last() for c in VISIT_ORDER])
     prev = F.lag("event_timestamp").over(in_slice)
     gap = F.timestamp_diff("MICROSECOND", prev, F.col("event_timestamp"))
     flagged = sliced.withColumns({"_inner_break": prev.isNotNull() & (gap > gap_us), "_first": prev.isNull()})
-    per_slice = flagged.groupBy("user_id", SLICE).agg(
+    per_slice = flagged.groupBy("user_id", PART).agg(
         F.min("event_timestamp").alias("_min"),
         F.max("event_timestamp").alias("_max"),
         F.count_if("_inner_break").alias("_inner"),
     )
-    by_user = Window.partitionBy("user_id").orderBy(SLICE)
+    by_user = Window.partitionBy("user_id").orderBy(PART)
     prev_max = F.lag("_max").over(by_user)
     first_new = prev_max.isNull() | (F.timestamp_diff("MICROSECOND", prev_max, F.col("_min")) > gap_us)
     slices = per_slice.withColumn("_first_new", first_new).withColumn(
@@ -48,8 +47,8 @@ def visits(touches: DataFrame, gap_minutes: float = 30.0, skew: SkewSettings = D
     slices = slices.withColumn(
         "_offset",
         F.coalesce(F.sum("_breaks").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("user_id", SLICE, "_first_new", "_offset")
-    numbered = flagged.join(slices, ["user_id", SLICE]).withColumn(
+    ).select("user_id", PART, "_first_new", "_offset")
+    numbered = flagged.join(slices, ["user_id", PART]).withColumn(
         "_new", F.when(F.col("_first"), F.col("_first_new")).otherwise(F.col("_inner_break"))
     )
     running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -98,7 +98,7 @@ def completed_conversions(df: DataFrame) -> DataFrame:
     A NULL flag counts as not converted. Zero and negative values are kept.
     """
     return df.where(
-        F.coalesce(F.col("converted"), F.lit(False))
+        F.col("converted")
         & F.col("conversion_timestamp").isNotNull()
         & F.col("order_value").isNotNull()
     )

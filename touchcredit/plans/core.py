@@ -19,7 +19,6 @@ from touchcredit.operators import attribution as A
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reports as R
 from touchcredit.operators import staging as S
-from touchcredit.operators.skew import DEFAULT_SKEW, SkewSettings
 from touchcredit.sources.readers import read_source
 from touchcredit.sources.schemas import REPORT_GRAIN
 from touchcredit.sources.sinks import publish_table, publish_view, table_root
@@ -60,16 +59,15 @@ def stage_ad_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_view(staged_spend(spark, source_dir), "stg_ad_spend")
 
 
-def journeys(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journey rows as a lazy plan (not stored)."""
-    return J.build_journeys(staged_events(spark, source_dir), staged_conversions(spark, source_dir), skew)
+    return J.build_journeys(staged_events(spark, source_dir), staged_conversions(spark, source_dir))
 
 
 def credited(
     spark: SparkSession,
     source_dir: str,
     models: list[A.Model] | None = None,
-    skew: SkewSettings = DEFAULT_SKEW,
     lookback_days: float | None = None,
 ) -> DataFrame:
     """Journey rows with whole-cent credit per model, as a lazy plan."""
@@ -77,20 +75,19 @@ def credited(
         staged_events(spark, source_dir),
         staged_conversions(spark, source_dir),
         models or A.standard_models(),
-        skew,
         lookback_days,
     )
 
 
-def revenue(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue mart as a lazy plan (not stored, not sorted)."""
     models = A.standard_models()
-    return A.revenue_by_key(credited(spark, source_dir, models, skew), models)
+    return A.revenue_by_key(credited(spark, source_dir, models), models)
 
 
-def report(spark: SparkSession, source_dir: str, null_safe: bool = False, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def report(spark: SparkSession, source_dir: str, null_safe: bool = False) -> DataFrame:
     """The spend-efficiency report as a lazy, sorted plan (not stored)."""
-    return R.roas_report(revenue(spark, source_dir, skew), staged_spend(spark, source_dir), null_safe)
+    return R.roas_report(revenue(spark, source_dir), staged_spend(spark, source_dir), null_safe)
 
 
 def build_journeys(spark: SparkSession, source_dir: str) -> DataFrame:

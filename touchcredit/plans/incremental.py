@@ -17,6 +17,7 @@ rewritten as new versions with the affected keys replaced.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ def _mark_to_tag(mark: dt.datetime) -> str:
 def _tag_to_mark(tag: str | None) -> dt.datetime | None:
     if not tag or not tag.startswith("hwm"):
         return None
-    return _EPOCH + dt.timedelta(microseconds=int(tag[3:]))
+    return _EPOCH + dt.timedelta(microseconds=int(tag[3:].split("r")[0]))
 
 
 def stored_state(spark: SparkSession, table_path: str, schema) -> tuple[DataFrame | None, dt.datetime | None]:
@@ -242,8 +243,9 @@ def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bo
     base = _base(spark, source_dir)
     old_tag = committed_tag(spark, f"{base}/report")
     mark = _tag_to_mark(old_tag)
-    if mark is not None and cutoff <= mark:
+    if mark is not None and cutoff < mark:
         return False
+    # Without newer touches the run still applies changed orders and spend.
     raw = core.raw_events(spark, source_dir)
     refresh_affected(
         spark,
@@ -253,7 +255,7 @@ def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bo
         conversions=core.staged_conversions(spark, source_dir),
         spend=core.staged_spend(spark, source_dir),
         old_tag=old_tag,
-        new_tag=_mark_to_tag(cutoff),
+        new_tag=f"{_mark_to_tag(cutoff)}r{time.time_ns()}",
     )
     return True
 

@@ -75,7 +75,7 @@ def shapley_channel_attribution(spark: SparkSession, source_dir: str) -> DataFra
 def learned_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Channel credit learned by a logistic model of buying on per-channel touch counts."""
     events, conversions = core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir)
-    sliced = J.sliced_journeys(events, conversions)
+    sliced = J.journeys_with_totals(events, conversions)
     return L.learned_channel_credit(spark, events, conversions, sliced)
 
 

@@ -17,7 +17,7 @@ from touchcredit.operators import attribution as A
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reports as R
 from touchcredit.operators import staging as S
-from touchcredit.operators.skew import SLICE, key_totals
+from touchcredit.operators.parts import key_totals
 from touchcredit.plans import core
 from touchcredit.sources.readers import load_csv, read_source
 from touchcredit.sources.sinks import publish_table as store_table
@@ -134,7 +134,7 @@ _WEIGHT_KEYS = ("user_id", "touchpoint_position", "total_touchpoints")
 
 
 def _sliced(spark: SparkSession, source_dir: str) -> DataFrame:
-    return J.sliced_journeys(core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir))
+    return J.journeys_with_totals(core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir))
 
 
 def _weight(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
@@ -181,7 +181,7 @@ def weights_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
     sliced = key_totals(_sliced(spark, source_dir), "user_id", {"_total": F.sum(W.time_decay_raw())})
     cols = {m: W.weight(m) for m in W.MODELS}
     cols["time_decay"] = A.normalized_weight(W.time_decay_raw(), F.col("_total"))
-    return sliced.select(*_WEIGHT_KEYS, *[c.alias(f"weight_{m}") for m, c in cols.items()]).drop(SLICE)
+    return sliced.select(*_WEIGHT_KEYS, *[c.alias(f"weight_{m}") for m, c in cols.items()])
 
 
 # ---- aggregates, joins and ratios ---------------------------------------------------

@@ -161,8 +161,7 @@ def time_to_conversion_by_channel(spark: SparkSession, source_dir: str) -> DataF
 
 def top_conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty most common channel sequences among buyers."""
-    sliced = J.sliced_journeys(core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir))
-    return AN.conversion_paths(sliced, 20)
+    return AN.conversion_paths(core.journeys(spark, source_dir), 20)
 
 
 def conversion_rate_by_first_channel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ Parquet scan and nothing is ever inferred.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchcredit.sources.schemas import SOURCE_SCHEMAS
 
@@ -34,10 +37,14 @@ def load_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
 
     One header line per file is skipped, fields may be wrapped in double quotes
     with inner quotes doubled, and an empty field is NULL. Malformed rows fail
-    the load instead of turning into silent NULLs.
+    the load instead of turning into silent NULLs. The header says which columns
+    the files hold; a missing column is NULL, a missing ``loaded_at`` the time of
+    this call.
     """
-    schema = SOURCE_SCHEMAS[name]
-    return (
+    full = SOURCE_SCHEMAS[name]
+    held = spark.read.options(header=True, quote='"', escape='"').csv(path).columns
+    schema = T.StructType([full[column] for column in held])
+    loaded = (
         spark.read.schema(schema)
         .options(
             header=True,
@@ -49,3 +56,6 @@ def load_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
         )
         .csv(path)
     )
+    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" "))
+    missing = {f.name: (now if f.name == "loaded_at" else F.lit(None)).cast(f.dataType) for f in full if f.name not in held}
+    return loaded.withColumns(missing).select(full.names) if missing else loaded

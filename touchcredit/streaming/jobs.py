@@ -24,7 +24,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.functions.text import normalized
@@ -145,6 +145,12 @@ def stream_user_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 MAX_LATENESS_HOURS = 48
 
 
+def _hour(time: Column) -> Column:
+    """The wall-clock hour of a time, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
+
 def _counted(first_rows: DataFrame) -> DataFrame:
     """First deliveries that count: staged-valid and loaded within the lateness bound."""
     lag = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("loaded_at"))
@@ -152,7 +158,7 @@ def _counted(first_rows: DataFrame) -> DataFrame:
         S.require_columns(first_rows)
         .where(lag <= MAX_LATENESS_HOURS * 3_600 * 1_000_000)
         .select(
-            F.date_trunc("hour", F.col("event_timestamp")).cast("timestamp_ntz").alias("window_start"),
+            _hour(F.col("event_timestamp")).alias("window_start"),
             normalized(F.col("channel")).alias("channel"),
             "user_id",
         )
