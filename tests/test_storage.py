@@ -7,7 +7,7 @@ from touchcredit.operators import loading as LD
 from touchcredit.plans import publish
 from touchcredit.sources.csv_lines import format_line
 from touchcredit.sources.readers import load_csv
-from touchcredit.sources.sinks import latest_version, publish_table, read_table, write_version
+from touchcredit.sources.sinks import latest_version, publish_table, read_table, remove_superseded, write_version
 
 
 def test_csv_export_round_trip_keeps_spaces_quotes_and_empty_strings(spark):
@@ -98,3 +98,21 @@ def test_format_line_quotes_only_when_needed(spark):
     df = spark.createDataFrame([("a", " b", "", None, 'q"')], "a string, b string, c string, d string, e string")
     line = df.select(format_line([df[c] for c in df.columns])).first()[0]
     assert line == 'a," b","",,"q"""'
+
+
+def test_csv_of_touches_without_load_time(spark, tmp_path):
+    """The exported touch files have no loaded_at column."""
+    header = "session_id,user_id,event_timestamp,channel,campaign,device,page_visited,session_duration_seconds"
+    (tmp_path / "touches.csv").write_text(f'{header}\ns1,u1,2024-01-02 03:04:05,email,"a ""b"", c",mobile,/x,12\ns2,u2,2024-01-02 03:04:06,direct,,,,\n')
+    first, second = load_csv(spark, "raw_events", str(tmp_path / "touches.csv")).orderBy("session_id").collect()
+    assert first["campaign"] == 'a "b", c' and first["session_duration_seconds"] == 12
+    assert second["campaign"] is None and second["loaded_at"] is not None
+
+
+def test_a_result_can_be_read_after_a_rerun(spark, tmp_path):
+    first = publish_table(spark.range(3).toDF("id"), str(tmp_path), "t")
+    second = publish_table(spark.range(5).toDF("id"), str(tmp_path), "t")
+    assert (first.count(), second.count()) == (3, 5)
+    assert remove_superseded(spark, 3600) == []
+    assert any("/t/v" in path for path in remove_superseded(spark, 0))
+    assert second.count() == 5
