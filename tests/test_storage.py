@@ -16,10 +16,12 @@ def test_csv_export_round_trip_keeps_spaces_quotes_and_empty_strings(spark):
         (dt.date(2024, 1, 1), " padded ", 'say "hi", ok', 1, 2.5),
         (dt.date(2024, 2, 3), "", None, None, None),
         (None, "plain", "a,b", 3, 1e-7),
+        (dt.date(2024, 2, 4), "two\nlines", "and\r\nmore", 4, 0.5),
+        (dt.date(2024, 2, 5), None, None, None, None),
     ]
     df = spark.createDataFrame(rows, "report_date date, channel string, campaign string, converted_users bigint, total_spend double")
     path = tempfile.mkdtemp(prefix="export-")
-    version = publish.write_report_csv(df, f"{path}/report")
+    version = publish.write_report_csv(df, f"{path}/report", rows_per_file=1)
     back = publish.read_report_csv(spark, version, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     months = {r[0] for r in spark.read.text(version).select("report_month").distinct().collect()}
@@ -41,16 +43,17 @@ def test_export_lines_parse_quotes_and_reject_bad_lines(spark):
         ("f1", 7, 's5,,,"",x,mobile,/home,-12'),
         ("f1", 7, 's5,,,"",x,mobile,/home,-12'),
         ("f1", 8, 's6,u"1,2024-01-02 03:04:05,email,x,mobile,/home,1'),
+        ("f1", 9, '"s7,u1,2024-01-02 03:04:05,email,x,mobile,/home,1'),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     parsed = LD.parse_export_lines(df)
     valid = {r["line_no"]: r for r in LD.valid_rows(parsed).collect()}
-    assert sorted(valid) == [2, 7]
+    assert sorted(valid) == [2, 7, 8] and valid[8]["user_id"] == 'u"1'
     assert valid[2]["channel"] == " Email " and valid[2]["campaign"] == 'spring, "big" sale'
     assert valid[2]["event_timestamp"] == dt.datetime(2024, 1, 2, 3, 4, 5)
     assert valid[7]["user_id"] is None and valid[7]["channel"] is None and valid[7]["session_duration_seconds"] == -12
     reasons = {r["line_no"]: r["reason"] for r in LD.invalid_lines(parsed).collect()}
-    assert reasons == {3: "bad_timestamp", 4: "bad_duration", 5: "wrong_field_count", 8: "malformed_quotes"}
+    assert reasons == {3: "bad_timestamp", 4: "bad_duration", 5: "wrong_field_count", 9: "malformed_quotes"}
 
 
 def test_loader_loads_each_file_once(spark, sf_small):

@@ -416,11 +416,11 @@ def coverage_gaps(staged_events: DataFrame, staged_spend: DataFrame) -> DataFram
     )
 
 
-# Funnel stage of a landing path, by path prefix, from the deepest stage down.
+# Funnel stages by the first segment of a landing path.
 FUNNEL_STAGES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("purchase", ("/order", "/checkout", "/thank")),
-    ("intent", ("/basket", "/cart", "/register", "/signup")),
-    ("consideration", ("/shop", "/plans", "/pricing", "/product", "/help")),
+    ("purchase", ("order", "orders", "checkout", "thank-you")),
+    ("intent", ("basket", "cart", "register", "signup")),
+    ("consideration", ("shop", "plans", "pricing", "product", "products", "help")),
 )
 FUNNEL_ORDER: tuple[str, ...] = ("awareness", "consideration", "intent", "purchase")
 
@@ -428,13 +428,10 @@ FUNNEL_ORDER: tuple[str, ...] = ("awareness", "consideration", "intent", "purcha
 def funnel_stage(page: Column) -> Column:
     """Funnel stage of a landing path (query string ignored); 'awareness' for other paths."""
     path = normalized(strip_query(page))
+    segment = F.split_part(path, F.lit("/"), F.lit(2))
     stage = F.when(path.isNull(), F.lit(None).cast("string"))
-    for name, prefixes in FUNNEL_STAGES:
-        cond = None
-        for prefix in prefixes:
-            part = path.startswith(prefix)
-            cond = part if cond is None else cond | part
-        stage = stage.when(cond, F.lit(name))
+    for name, segments in FUNNEL_STAGES:
+        stage = stage.when(path.startswith("/") & segment.isin(*segments), F.lit(name))
     return stage.otherwise(F.lit("awareness"))
 
 

@@ -108,14 +108,14 @@ def learned_channel_credit(
 ) -> DataFrame:
     """Channel credit learned from converting and non-converting users.
 
-    A logistic model of buying on per-channel touch counts gives each channel
-    a coefficient; a touch of channel ``c`` then weighs ``exp(max(beta_c, 0))``
+    A logistic model of buying on the logarithm of per-channel touch counts, so
+    that no single very active user decides it, gives each channel a coefficient; a touch of channel ``c`` then weighs ``exp(max(beta_c, 0))``
     (channels that lower the odds weigh 1, like an uninformative touch). Each
     buyer's order is split over their journey touches in proportion to those
     weights, and the splits are summed per channel.
     """
     features = user_features(staged_events, staged_conversions).select(
-        "user_id", "label", *[_channel_feature(c) for c in ACCEPTED_CHANNELS]
+        "user_id", "label", *[F.log1p(_channel_feature(c)).alias(_channel_feature(c)) for c in ACCEPTED_CHANNELS]
     )
     data = features.withColumn("_label", F.col("label").cast("double"))
     assembler = VectorAssembler(inputCols=[_channel_feature(c) for c in ACCEPTED_CHANNELS], outputCol="_features")

@@ -121,7 +121,7 @@ _KEYS = ("event_date", "channel", "campaign")
 _REPORT_KEYS = ("report_date", "channel", "campaign")
 
 
-def _changed(current: DataFrame, previous: DataFrame | None) -> DataFrame:
+def changed_rows(current: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Rows in one snapshot and not the other (multiset difference both ways)."""
     if previous is None:
         return current
@@ -136,11 +136,10 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right, cond, how)
 
 
-def _at_tag(spark: SparkSession, path: str, tag: str | None, schema) -> DataFrame | None:
-    if tag is None:
-        return None
-    version = version_with_tag(spark, path, tag)
-    return spark.read.schema(schema).parquet(version) if version else None
+def at_tag(spark: SparkSession, path: str, tag: str | None) -> DataFrame | None:
+    """The version of a stored table that a run or batch wrote, under the schema it was written with."""
+    version = version_with_tag(spark, path, tag) if tag else None
+    return spark.read.parquet(version) if version else None
 
 
 def committed_tag(spark: SparkSession, commit_table: str) -> str | None:
@@ -168,14 +167,13 @@ def refresh_affected(
     written (the report, or the revenue without a report) is the commit.
     """
     models = A.standard_models()
-    journey_schema = J.build_journeys(events_so_far, conversions).schema
-    old_journeys = _at_tag(spark, f"{base}/journeys", old_tag, journey_schema)
-    old_conversions = _at_tag(spark, f"{base}/conversions_seen", old_tag, conversions.schema)
-    old_spend = _at_tag(spark, f"{base}/spend_seen", old_tag, spend.schema)
+    old_journeys = at_tag(spark, f"{base}/journeys", old_tag)
+    old_conversions = at_tag(spark, f"{base}/conversions_seen", old_tag)
+    old_spend = at_tag(spark, f"{base}/spend_seen", old_tag)
 
     affected = (
         new_touches.select("user_id")
-        .unionByName(_changed(conversions, old_conversions).select("user_id"))
+        .unionByName(changed_rows(conversions, old_conversions).select("user_id"))
         .where(F.col("user_id").isNotNull())
         .distinct()
     )
@@ -186,20 +184,20 @@ def refresh_affected(
         old_journeys.join(affected, "user_id", "left_anti").unionByName(rebuilt) if old_journeys is not None else rebuilt
     )
     version = write_version(journeys, f"{base}/journeys", tag=new_tag)
-    journeys = spark.read.schema(journey_schema).parquet(version)
+    journeys = spark.read.parquet(version)
 
     keys = journeys.join(affected, "user_id", "left_semi").select(*_KEYS)
     if old_journeys is not None:
         keys = keys.unionByName(old_journeys.join(affected, "user_id", "left_semi").select(*_KEYS))
     if with_report:
-        spend_keys = _changed(spend, old_spend).select(F.col("spend_date").alias("event_date"), "channel", "campaign")
+        spend_keys = changed_rows(spend, old_spend).select(F.col("spend_date").alias("event_date"), "channel", "campaign")
         keys = keys.unionByName(spend_keys)
     keys = keys.distinct()
 
     users_at_keys = _key_match(journeys, keys, _KEYS, "left_semi").select("user_id").distinct()
     credited = A.credited_from_journeys(journeys.join(users_at_keys, "user_id", "left_semi"), models)
     fresh_revenue = _key_match(A.revenue_by_key(credited, models), keys, _KEYS, "left_semi")
-    old_revenue = _at_tag(spark, f"{base}/revenue", old_tag, fresh_revenue.schema)
+    old_revenue = at_tag(spark, f"{base}/revenue", old_tag)
     revenue = (
         _key_match(old_revenue, keys, _KEYS, "left_anti").unionByName(fresh_revenue)
         if old_revenue is not None
@@ -210,7 +208,7 @@ def refresh_affected(
         write_version(revenue, f"{base}/revenue", tag=new_tag)
         return
     version = write_version(revenue, f"{base}/revenue", tag=new_tag)
-    revenue = spark.read.schema(fresh_revenue.schema).parquet(version)
+    revenue = spark.read.parquet(version)
 
     report_keys = keys.select(F.col("event_date").alias("report_date"), "channel", "campaign")
     dated_spend = spend.withColumnRenamed("spend_date", "report_date")
@@ -219,7 +217,7 @@ def refresh_affected(
     )
     revenue_at_keys = _key_match(revenue, keys, _KEYS, "left_semi")
     fresh_report = R.with_kpis(R.join_spend(revenue_at_keys, R.rollup_spend(spend_at_keys)))
-    old_report = _at_tag(spark, f"{base}/report", old_tag, fresh_report.schema)
+    old_report = at_tag(spark, f"{base}/report", old_tag)
     report = (
         _key_match(old_report, report_keys, _REPORT_KEYS, "left_anti").unionByName(fresh_report)
         if old_report is not None
@@ -260,9 +258,9 @@ def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bo
     return True
 
 
-def _committed_table(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame | None:
+def _committed_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     base = _base(spark, source_dir)
-    return _at_tag(spark, f"{base}/{name}", committed_tag(spark, f"{base}/report"), schema)
+    return at_tag(spark, f"{base}/{name}", committed_tag(spark, f"{base}/report"))
 
 
 def incremental_journey_refresh(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
@@ -270,7 +268,8 @@ def incremental_journey_refresh(spark: SparkSession, source_dir: str, runs: int
     raw = core.raw_events(spark, source_dir)
     for cutoff in load_cutoffs(raw, runs):
         refresh_run(spark, source_dir, cutoff)
-    return _committed_table(spark, source_dir, "journeys", core.journeys(spark, source_dir).schema)
+    stored = _committed_table(spark, source_dir, "journeys")
+    return core.journeys(spark, source_dir) if stored is None else stored
 
 
 def incremental_mart_refresh(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
@@ -278,5 +277,5 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str, runs: int = 4
     raw = core.raw_events(spark, source_dir)
     for cutoff in load_cutoffs(raw, runs):
         refresh_run(spark, source_dir, cutoff)
-    schema = core.report(spark, source_dir).schema
-    return R.sort_report(_committed_table(spark, source_dir, "report", schema).select(*R.REPORT_COLUMNS))
+    stored = _committed_table(spark, source_dir, "report")
+    return core.report(spark, source_dir) if stored is None else R.sort_report(stored.select(*R.REPORT_COLUMNS))

@@ -20,7 +20,7 @@ from touchcredit.operators import loading as LD
 from touchcredit.operators import reports as R
 from touchcredit.operators.journeys import build_journeys
 from touchcredit.plans import core
-from touchcredit.sources.csv_lines import format_line, raw_fields, unquote
+from touchcredit.sources.csv_lines import format_line
 from touchcredit.sources.readers import read_source
 from touchcredit.sources.schemas import EXPORT_COLUMNS, RAW_EVENTS
 from touchcredit.sources.sinks import (
@@ -73,41 +73,43 @@ def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- CSV export of the spend-efficiency report -----------------------------
 
-_MONTH = "report_month"
+_MONTH, _FILE = "report_month", "file"
+#: A month of more rows is written as several files, each by its own task.
+ROWS_PER_FILE = 1_000_000
 
 
-def write_report_csv(report: DataFrame, export_path: str) -> str:
+def write_report_csv(report: DataFrame, export_path: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write the report as CSV text, one folder per month of ``report_date``.
 
     Every file starts with the header line. Rows with a NULL date go to their
     own folder. Returns the version folder written.
     """
-    header = ",".join(report.columns)
     month = F.coalesce(F.date_format(F.trunc("report_date", "month"), "yyyy-MM"), F.lit("none"))
-    body = report.select(
-        month.alias(_MONTH), F.lit(1).alias("_order"), format_line([F.col(c) for c in report.columns]).alias("value")
+    body = report.select(month.alias(_MONTH), format_line([F.col(c) for c in report.columns]).alias("value"))
+    months = body.groupBy(_MONTH).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    headers = months.select(
+        _MONTH,
+        F.explode(F.sequence(F.lit(0), F.col("_files") - 1)).alias(_FILE),
+        F.lit(0).alias("_order"),
+        F.lit(",".join(report.columns)).alias("value"),
+    )
+    dealt = body.join(months, _MONTH).select(
+        _MONTH, F.pmod(F.xxhash64("value"), F.col("_files")).alias(_FILE), F.lit(1).alias("_order"), "value"
     )
-    months = body.select(_MONTH).distinct()
-    headers = months.select(_MONTH, F.lit(0).alias("_order"), F.lit(header).alias("value"))
     lines = (
-        body.unionByName(headers)
-        .repartition(_MONTH)
-        .sortWithinPartitions(_MONTH, "_order")
-        .select(_MONTH, "value")
+        dealt.unionByName(headers)
+        .repartition(_MONTH, _FILE)
+        .sortWithinPartitions(_MONTH, _FILE, "_order")
+        .select(_MONTH, _FILE, "value")
     )
-    return write_version(lines, export_path, partition_by=[_MONTH], fmt="text")
+    return write_version(lines, export_path, partition_by=[_MONTH, _FILE], fmt="text")
 
 
 def read_report_csv(spark: SparkSession, version: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its schema; quoted empty fields are empty strings."""
-    text = spark.read.text(version).where(F.col("value") != ",".join(schema.fieldNames()))
-    fields = raw_fields(F.col("value"))
-    cols = []
-    for i, f in enumerate(schema.fields):
-        raw = F.get(fields, i)
-        value = F.when(raw == "", F.lit(None).cast("string")).otherwise(unquote(raw))
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return text.select(*cols)
+    """Read an export back with its schema; quoted empty fields are empty strings, line breaks in fields stay."""
+    never = "\0"  # with a NULL text that cannot occur, only unquoted empty fields are NULL
+    reader = spark.read.schema(schema).options(header=True, multiLine=True, lineSep="\n", quote='"', escape='"', nullValue=never)
+    return reader.csv(version).select(schema.names)
 
 
 def export_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,13 +10,25 @@ from __future__ import annotations
 
 from importlib import resources
 
+#: Jobs known under a second name, which share their SQL.
+SAME_AS = {
+    "attributed_revenue": "build_attributed_revenue",
+    "check_accepted_values": "check_accepted_channels",
+    "check_freshness": "check_source_freshness",
+    "check_relationships": "check_conversion_relationships",
+    "check_suite": "run_check_suite",
+    "check_unique": "check_unique_conversions",
+    "journeys": "build_journeys",
+    "roas_report": "build_roas_report",
+}
+
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     folder = resources.files("touchcredit.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted([*SAME_AS, *(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))])
 
 
 def load(name: str) -> str:
     """The reference SQL text of job ``name``."""
-    return resources.files("touchcredit.plans").joinpath("sql", f"{name}.sql").read_text()
+    return resources.files("touchcredit.plans").joinpath("sql", f"{SAME_AS.get(name, name)}.sql").read_text()

@@ -275,4 +275,7 @@ def daily_spend_running_total(spark: SparkSession, source_dir: str) -> DataFrame
 
 def daily_kpi_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company-wide daily spend, revenue per model, buyers and blended ROAS."""
-    return P.daily_kpis(core.report(spark, source_dir), core.credited(spark, source_dir))
+    models = A.standard_models()
+    credited = core.credited(spark, source_dir, models)
+    report = R.roas_report(A.revenue_by_key(credited, models), core.staged_spend(spark, source_dir))
+    return P.daily_kpis(report, credited)

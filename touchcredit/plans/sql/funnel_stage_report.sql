@@ -17,11 +17,13 @@ stg_conversions AS (
     FROM conversions
     WHERE coalesce(converted, false) AND conversion_timestamp IS NOT NULL AND order_value IS NOT NULL
 ),
-r AS (SELECT DISTINCT CASE WHEN lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')) IS NULL THEN NULL
-                WHEN starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/order') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/checkout') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/thank') THEN 'purchase'
-                WHEN starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/basket') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/cart') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/register') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/signup') THEN 'intent'
-                WHEN starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/shop') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/plans') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/pricing') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/product') OR starts_with(lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')), '/help') THEN 'consideration'
-                ELSE 'awareness' END AS stage, channel, user_id FROM stg_events),
+p AS (SELECT lower(replace(trim(split_part(page_visited, '?', 1), ' '), 'İ', 'i̇')) AS path, channel, user_id FROM stg_events),
+r AS (SELECT DISTINCT CASE WHEN path IS NULL THEN NULL
+                WHEN NOT starts_with(path, '/') THEN 'awareness'
+                WHEN split_part(path, '/', 2) IN ('order', 'orders', 'checkout', 'thank-you') THEN 'purchase'
+                WHEN split_part(path, '/', 2) IN ('basket', 'cart', 'register', 'signup') THEN 'intent'
+                WHEN split_part(path, '/', 2) IN ('shop', 'plans', 'pricing', 'product', 'products', 'help') THEN 'consideration'
+                ELSE 'awareness' END AS stage, channel, user_id FROM p),
 b AS (SELECT DISTINCT user_id FROM stg_conversions)
 SELECT r.stage, CAST(list_position(['awareness', 'consideration', 'intent', 'purchase'], r.stage) AS INTEGER) AS stage_order,
        r.channel, CAST(count(*) AS BIGINT) AS users, CAST(count(b.user_id) AS BIGINT) AS buyers,

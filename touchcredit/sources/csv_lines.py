@@ -15,13 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted field with doubled inner quotes, or unquoted text
-# without commas or quotes. Possessive quantifiers keep matching linear.
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
+# One CSV field: a quoted field with doubled inner quotes, or text without commas
+# that doesn't start with a quote. Possessive quantifiers keep matching linear.
+_FIELD = r'(?:"(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+)'
 # A whole line made only of well-formed fields separated by commas.
 LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Each field with the comma before it; lines are prefixed with one comma.
-_FIELD_WITH_SEPARATOR = r'(?:,)("(?:[^"]|"")*+"|[^,"]*+)'
+_FIELD_WITH_SEPARATOR = r',("(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+)'
 
 
 def is_well_formed(line: Column) -> Column:

@@ -21,6 +21,7 @@ size.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Callable
 
@@ -32,7 +33,7 @@ from touchcredit.operators import profiling as PR
 from touchcredit.operators import staging as S
 from touchcredit.operators.sessions import visits
 from touchcredit.plans import core
-from touchcredit.plans.incremental import committed_tag, refresh_affected, upsert_sessions
+from touchcredit.plans.incremental import at_tag, changed_rows, committed_tag, refresh_affected, upsert_sessions
 from touchcredit.sources.readers import source_path
 from touchcredit.sources.schemas import RAW_EVENTS, SOURCE_SCHEMAS
 from touchcredit.sources.sinks import child_folders, path_exists, table_root, version_with_tag, write_version
@@ -150,7 +151,6 @@ def _hour(time: Column) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 
-
 def _counted(first_rows: DataFrame) -> DataFrame:
     """First deliveries that count: staged-valid and loaded within the lateness bound."""
     lag = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("loaded_at"))
@@ -233,13 +233,25 @@ def revenue_batch(spark: SparkSession, source_dir: str, base: str, batch: DataFr
     staged = S.stage_events(batch)
     if tag not in _batch_folders(spark, base):
         staged.write.mode("errorifexists").parquet(f"{base}/touches/{tag}-{uuid.uuid4().hex[:8]}")
+    _restate(spark, source_dir, base, staged, committed, tag)
+
+
+def apply_changed_orders(spark: SparkSession, source_dir: str, base: str) -> None:
+    """Restate revenue for orders that changed since the last batch; no new touch is needed for that."""
+    committed = committed_tag(spark, f"{base}/revenue")
+    seen = at_tag(spark, f"{base}/conversions_seen", committed)
+    if seen is not None and not changed_rows(core.staged_conversions(spark, source_dir), seen).isEmpty():
+        none = S.stage_events(core.raw_events(spark, source_dir)).limit(0)
+        _restate(spark, source_dir, base, none, committed, f"{committed.split('r')[0]}r{time.time_ns()}")
+
+
+def _restate(spark: SparkSession, source_dir: str, base: str, new_touches: DataFrame, committed: str | None, tag: str) -> None:
     folders = [f for t, f in sorted(_batch_folders(spark, base).items()) if t <= tag]
-    so_far = spark.read.schema(staged.schema).parquet(*folders)
     refresh_affected(
         spark,
         base,
-        events_so_far=so_far,
-        new_touches=staged,
+        events_so_far=spark.read.schema(new_touches.schema).parquet(*folders),
+        new_touches=new_touches,
         conversions=core.staged_conversions(spark, source_dir),
         spend=core.staged_spend(spark, source_dir),
         old_tag=committed,
@@ -256,5 +268,6 @@ def stream_attributed_revenue(spark: SparkSession, source_dir: str) -> DataFrame
         lambda df, bid: revenue_batch(df.sparkSession, source_dir, base, df, bid),
         f"{base}/_checkpoint",
     )
-    schema = core.revenue(spark, source_dir).schema
-    return _committed(spark, base, "revenue", "revenue", schema)
+    apply_changed_orders(spark, source_dir, base)
+    stored = at_tag(spark, f"{base}/revenue", committed_tag(spark, f"{base}/revenue"))
+    return core.revenue(spark, source_dir) if stored is None else stored
