@@ -14,6 +14,7 @@ ODD_TEXTS = [
     " ",
     "  two  spaces \n\n and\tlines \n",
     "a" * 5000,
+    "a" * 151 + " aaaaa " + "ha" * 60,
     "ab" * 700 + " " + "xyz" * 300,
     "it's we'll 12345 ... !!!   　x",
     "漢字かな交じり文 हिन्दी עברית 😀😀",

@@ -8,8 +8,9 @@ merges; an ordered aggregation then reads each word's ids and decodes them.
 Texts are put together from their words' results.
 
 In a trained vocabulary a merge never creates a pair of lower rank, so all
-non-overlapping occurrences of a word's lowest pair contract in one step, which
-keeps very long words affordable.
+non-overlapping occurrences of a word's lowest pair may contract in one step.
+Long words do so, which keeps them affordable; for the others one pair a step is
+the cheaper query. Both give the same tokens.
 """
 
 from __future__ import annotations
@@ -27,12 +28,43 @@ from touchcredit.llm.pieces import map_text, pieces, words
 #: A worker remembers the tokens of the pieces it met last, between one and two times this number.
 REMEMBERED_PIECES = 300_000
 
-#: Rows of ``symbols``: key = word number * 2^32 + position, id = token.
-ENCODE_SQL = """
+#: Words of more bytes than this contract every occurrence of their lowest pair in one step.
+LONG_WORD = 200
+
+#: Rows of ``symbols`` and ``tokens``: key = word number * 2^32 + position, id = token.
+_ENCODE_SQL = """
 WITH RECURSIVE tokens(done, key, id) AS (
     SELECT false, key, id FROM symbols
     UNION ALL
-    (WITH neighbours AS (
+    ({step})
+)
+SELECT key >> 32 AS word, list(t.id ORDER BY key) AS ids, string_agg(v.hex, '' ORDER BY key) AS hex
+FROM tokens t JOIN vocabulary v ON v.id = t.id WHERE done GROUP BY 1 ORDER BY 1
+"""
+
+#: One step for each word: its leftmost pair of lowest rank becomes one token. ``best`` holds rank and position of that pair.
+LEFTMOST_PAIR_SQL = _ENCODE_SQL.format(
+    step="""
+    WITH neighbours AS (
+        SELECT key, id, lead(id) OVER by_key AS next_id, lead(key) OVER by_key AS next_key
+        FROM tokens WHERE NOT done WINDOW by_key AS (ORDER BY key)
+    ), ranked AS (
+        SELECT key >> 32 AS word, next_key, (m.merged::BIGINT << 32) | (key & 4294967295) AS pair
+        FROM neighbours a JOIN merges m ON a.id = m.first AND a.next_id = m.second
+        WHERE next_key >> 32 = key >> 32
+    ), lowest AS (
+        SELECT word, min(pair) AS best, arg_min(next_key, pair) AS joined_key FROM ranked GROUP BY word
+    )
+    SELECT l.word IS NULL, a.key, CASE WHEN a.key & 4294967295 = l.best & 4294967295 THEN (l.best >> 32)::INTEGER ELSE a.id END
+    FROM neighbours a LEFT JOIN lowest l ON a.key >> 32 = l.word
+    WHERE l.word IS NULL OR a.key != l.joined_key
+    """
+)
+
+#: One step for each word: all occurrences of its lowest pair become one token each, from the left where they overlap.
+EVERY_PAIR_SQL = _ENCODE_SQL.format(
+    step="""
+    WITH neighbours AS (
         SELECT key, id, lead(id) OVER by_key AS next_id, lead(key) OVER by_key AS next_key, row_number() OVER by_key AS n
         FROM tokens WHERE NOT done WINDOW by_key AS (ORDER BY key)
     ), ranked AS (
@@ -49,11 +81,9 @@ WITH RECURSIVE tokens(done, key, id) AS (
     )
     SELECT l.word IS NULL, a.key, coalesce(c.best, a.id)
     FROM neighbours a LEFT JOIN lowest l ON a.key >> 32 = l.word LEFT JOIN changes c ON a.n = c.n
-    WHERE c.n IS NULL OR c.best IS NOT NULL)
+    WHERE c.n IS NULL OR c.best IS NOT NULL
+    """
 )
-SELECT key >> 32 AS word, list(t.id ORDER BY key) AS ids, string_agg(v.hex, '' ORDER BY key) AS hex
-FROM tokens t JOIN vocabulary v ON v.id = t.id WHERE done GROUP BY 1 ORDER BY 1
-"""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -63,7 +93,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RecursiveEncoder:
-    """Token ids and decoded bytes of text pieces, computed by ``ENCODE_SQL``."""
+    """Token ids and decoded bytes of text pieces, computed by recursive queries."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._known: dict[str, tuple[bytes, bytes]] = {}
@@ -82,15 +112,16 @@ class RecursiveEncoder:
         self._sql.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
         self._sql.unregister("rows_in")
 
-    def _encode_words(self, distinct: list[str]) -> Iterable[tuple[bytes, bytes]]:
-        encoded = [word.encode() for word in distinct]
+    def _encode_words(self, encoded: list[bytes], sql: str) -> Iterable[tuple[bytes, bytes]]:
+        if not encoded:
+            return ()
         lengths = np.array([len(word) for word in encoded])
         ends = np.cumsum(lengths)
         position = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
         key = (np.repeat(np.arange(len(encoded), dtype=np.int64), lengths) << 32) | position
         ids = self._byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
         self._sql.register("symbols", pa.table({"key": key, "id": ids}))
-        found = self._sql.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
+        found = self._sql.sql(sql).to_arrow_table().combine_chunks()
         self._sql.unregister("symbols")
         lists = found.column("ids").chunk(0)
         flat = lists.values.to_numpy().astype("<i4").tobytes()
@@ -98,6 +129,14 @@ class RecursiveEncoder:
         decoded = found.column("hex").to_pylist()
         return ((flat[4 * a : 4 * b], bytes.fromhex(text)) for a, b, text in zip(edges[:-1], edges[1:], decoded))
 
+    def _results(self, distinct: set[str]) -> dict[str, tuple[bytes, bytes]]:
+        encoded = {word: word.encode() for word in distinct}
+        results = {}
+        for sql, is_long in ((LEFTMOST_PAIR_SQL, False), (EVERY_PAIR_SQL, True)):
+            chosen = [word for word, data in encoded.items() if (len(data) > LONG_WORD) == is_long]
+            results.update(zip(chosen, self._encode_words([encoded[word] for word in chosen], sql)))
+        return results
+
     def learn(self, wanted: set[str]) -> dict[str, tuple[bytes, bytes]]:
         """For each piece its ids as little-endian 32-bit integers and the bytes they decode to."""
         if len(self._known) > REMEMBERED_PIECES:
@@ -106,8 +145,7 @@ class RecursiveEncoder:
         self._known.update({piece: self._older[piece] for piece in missing if piece in self._older})
         new = {piece: words(piece) for piece in missing if piece not in self._known}
         if new:
-            distinct = list({word for parts in new.values() for word in parts})
-            results = dict(zip(distinct, self._encode_words(distinct)))
+            results = self._results({word for parts in new.values() for word in parts})
             for piece, parts in new.items():
                 found = [results[word] for word in parts]
                 self._known[piece] = found[0] if len(found) == 1 else tuple(map(b"".join, zip(*found)))
@@ -119,9 +157,9 @@ class RecursiveEncoder:
         known = self.learn({piece for parts in cut for piece in parts})
         ids, decoded = [], []
         for parts in cut:
-            found = [known[piece] for piece in parts]
-            ids.append(b"".join([pair[0] for pair in found]))
-            decoded.append(b"".join([pair[1] for pair in found]))
+            of_ids, of_text = zip(*map(known.__getitem__, parts)) if parts else ((), ())
+            ids.append(b"".join(of_ids))
+            decoded.append(b"".join(of_text))
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
         return {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), values), "decoded": pa.array(decoded, pa.binary())}
