@@ -91,10 +91,30 @@ def test_markov_removal_effects_match_direct_solution():
     }
     # Direct solution: x_e = 2/4 + 1/4 x_s ; x_s = 1/3 x_e ; P = 3/5 x_e + 2/5 x_s
     x_e = 0.5 / (1 - 1 / 12)
-    x_s = x_e / 3
-    assert math.isclose(DD.conversion_probability(counts), 0.6 * x_e + 0.4 * x_s)
-    assert math.isclose(DD.conversion_probability(counts, "email"), 0.0)
-    assert math.isclose(DD.conversion_probability(counts, "social"), 0.6 * 0.5)
+    base = 0.6 * x_e + 0.4 * x_e / 3
+    effects = DD.removal_effects(counts)
+    assert effects.keys() == {"email", "social"}
+    assert math.isclose(effects["email"], 1.0)  # nobody converts without email
+    assert math.isclose(effects["social"], 1 - 0.6 * 0.5 / base)
+    assert DD.removal_effects({}) == {}
+    assert DD.removal_effects({(DD.START, "email"): 1, ("email", DD.NULL_STATE): 1}) == {"email": 0.0}
+
+
+def test_transitions_follow_each_path_in_order(spark):
+    # Made-up touches; one channel is spelled like the word null.
+    journeys = spark.createDataFrame(
+        [("a", 1, 3, "email"), ("a", 2, 3, "email"), ("a", 3, 3, "null"), ("b", 1, 1, None)],
+        "user_id string, touchpoint_position bigint, total_touchpoints bigint, channel string",
+    )
+    touches = spark.createDataFrame(
+        [("c", 2, "s2", "null", None), ("c", 1, "s1", "email", None), ("a", 9, "s3", "direct", None)],
+        "user_id string, event_timestamp bigint, session_id string, channel string, campaign string",
+    )
+    got = {(r["src"], r["dst"]): r["n"] for r in DD.transition_counts(journeys, touches).collect()}
+    assert got == {
+        (DD.START, "email"): 2, ("email", "email"): 1, ("email", "null"): 2, ("null", DD.CONVERSION): 1,
+        (DD.START, DD.NO_CHANNEL): 1, (DD.NO_CHANNEL, DD.CONVERSION): 1, ("null", DD.NULL_STATE): 1,
+    }
 
 
 def test_markov_job_credits_all_buyers(spark, sf_mid):

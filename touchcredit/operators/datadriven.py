@@ -24,82 +24,69 @@ def _state() -> F.Column:
     return F.coalesce(F.col("channel"), F.lit(NO_CHANNEL))
 
 
-def _edges(paths: DataFrame, end_state: str) -> DataFrame:
-    """Transitions of ordered paths: start -> first, consecutive pairs, last -> end.
+def _user_paths(journeys: DataFrame, staged_events: DataFrame) -> DataFrame:
+    """Every user's ordered states: ``user_id``, ``p`` (1-based position), ``n`` (path length), ``state`` and ``end``.
 
-    ``paths`` has ``user_id``, ``p`` (1-based position), ``n`` (path length)
-    and ``state``. Consecutive pairs are an equi-join on (user, position), so a
-    very long path spreads over many tasks.
+    Buyers' paths are their journeys and end in a conversion; everyone else's
+    hold all their touches and end without one.
     """
-    a, b = paths.alias("a"), paths.alias("b")
-    inner = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("b.p") == F.col("a.p") + 1)).select(
-        F.col("a.state").alias("src"), F.col("b.state").alias("dst")
-    )
-    first = paths.where(F.col("p") == 1).select(F.lit(START).alias("src"), F.col("state").alias("dst"))
-    last = paths.where(F.col("p") == F.col("n")).select(F.col("state").alias("src"), F.lit(end_state).alias("dst"))
-    return first.unionByName(inner).unionByName(last)
-
-
-def markov_paths(
-    journeys: DataFrame, staged_events: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Converting paths from the journeys and non-converting paths of everyone else.
-
-    Returns (buyer paths, other paths), each with ``user_id``, ``p``, ``n``, ``state``.
-    """
-    converting = journeys.select(
-        "user_id",
-        F.col("touchpoint_position").alias("p"),
-        F.col("total_touchpoints").alias("n"),
-        _state().alias("state"),
-    )
-    journey_users = journeys.select("user_id").distinct()
-    others = staged_events.join(journey_users, "user_id", "left_anti")
-    ranked = rank_within_key(
-        others,
+    others = rank_within_key(
+        staged_events.join(journeys.select("user_id").distinct(), "user_id", "left_anti"),
         "user_id",
         ("event_timestamp", "session_id", "channel", "campaign"),
         "p",
         "n",
     )
-    return converting, ranked.select("user_id", "p", "n", _state().alias("state"))
+    converting = journeys.withColumnsRenamed({"touchpoint_position": "p", "total_touchpoints": "n"})
+    return converting.select("user_id", "p", "n", _state().alias("state"), F.lit(CONVERSION).alias("end")).unionByName(
+        others.select("user_id", "p", "n", _state().alias("state"), F.lit(NULL_STATE).alias("end"))
+    )
 
 
 def transition_counts(journeys: DataFrame, staged_events: DataFrame) -> DataFrame:
-    """Counts of every (src, dst) state transition over all user paths."""
-    converting, others = markov_paths(journeys, staged_events)
-    edges = _edges(converting, CONVERSION).unionByName(_edges(others, NULL_STATE))
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    """Counts of every (src, dst) state transition over all user paths.
+
+    Step i of a path leads from its touch i to touch i + 1, so each touch is the
+    target of one step and the source of the next. Grouping by (user, step)
+    brings the two together without a join, and a very long path spreads over
+    many tasks.
+    """
+    nothing = F.lit(None).cast("string")
+    arrives = F.struct((F.col("p") - 1).alias("step"), F.when(F.col("p") == 1, START).alias("src"), F.col("state").alias("dst"))
+    leaves = F.struct(F.col("p").alias("step"), F.col("state").alias("src"), F.when(F.col("p") == F.col("n"), F.col("end")).otherwise(nothing).alias("dst"))
+    halves = _user_paths(journeys, staged_events).select("user_id", F.inline(F.array(arrives, leaves)))
+    steps = halves.groupBy("user_id", "step").agg(F.max("src").alias("src"), F.max("dst").alias("dst"))
+    return steps.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def conversion_probability(counts: dict[tuple[str, str], int], removed: str | None = None) -> float:
-    """Probability of reaching 'conversion' from 'start' in the absorbing chain.
+def removal_effects(counts: dict[tuple[str, str], int]) -> dict[str, float]:
+    """For each channel state the share of conversions lost when every step into it ends the path.
 
-    With ``removed`` set, every transition into that state goes to 'null'.
+    With N the expected visits between states (one matrix inverse) and x the
+    chance of converting from a state, the chance of ever reaching c from the
+    start is N[start, c] / N[c, c], and exactly those paths lose x[c].
     """
-    transient = sorted({s for s, _ in counts} | {d for _, d in counts if d not in (CONVERSION, NULL_STATE)})
-    index = {s: i for i, s in enumerate(transient)}
-    out = {s: 0 for s in transient}
-    for (s, _), n in counts.items():
-        out[s] += n
-    q = np.zeros((len(transient), len(transient)))
-    r = np.zeros(len(transient))
-    for (s, d), n in counts.items():
-        if out[s] == 0:
-            continue
-        prob = n / out[s]
-        if d == removed:
-            continue
-        if d == CONVERSION:
-            r[index[s]] += prob
-        elif d != NULL_STATE:
-            q[index[s], index[d]] += prob
-    system = np.eye(len(transient)) - q
-    try:
-        x = np.linalg.solve(system, r)
-    except np.linalg.LinAlgError:
-        x = np.linalg.lstsq(system, r, rcond=None)[0]
-    return float(x[index[START]]) if START in index else 0.0
+    states = sorted({state for step in counts for state in step} - {CONVERSION, NULL_STATE})
+    channels = [state for state in states if state != START]
+    if START not in states:
+        return dict.fromkeys(channels, 0.0)
+    index = {state: i for i, state in enumerate(states)}
+    steps, converts = np.zeros((len(states), len(states))), np.zeros(len(states))
+    for (src, dst), n in counts.items():
+        if dst in index:
+            steps[index[src], index[dst]] = n
+        elif dst == CONVERSION:
+            converts[index[src]] = n
+    leaving = np.zeros(len(states))
+    for (src, _), n in counts.items():
+        leaving[index[src]] += n
+    visits = np.linalg.inv(np.eye(len(states)) - steps / leaving[:, None])
+    chance = visits @ (converts / leaving)
+    start = index[START]
+    if chance[start] <= 0:
+        return dict.fromkeys(channels, 0.0)
+    lost = visits[start] / np.diag(visits) * chance / chance[start]
+    return {channel: float(lost[index[channel]]) for channel in channels}
 
 
 MARKOV_SCHEMA = T.StructType(
@@ -125,9 +112,7 @@ def markov_attribution(
         F.count(F.lit(1)).alias("buyers"), exact_sum(F.col("order_value")).alias("revenue")
     ).first()
     buyers, revenue = float(totals["buyers"] or 0), float(totals["revenue"] or 0.0)
-    channels = sorted({s for s, _ in counts if s != START} | {d for _, d in counts if d not in (CONVERSION, NULL_STATE)})
-    base = conversion_probability(counts)
-    effects = {c: (1.0 - conversion_probability(counts, c) / base) if base > 0 else 0.0 for c in channels}
+    effects = removal_effects(counts)
     total_effect = sum(effects.values())
     rows = [
         (
@@ -136,7 +121,7 @@ def markov_attribution(
             buyers * effects[c] / total_effect if total_effect > 0 else 0.0,
             revenue * effects[c] / total_effect if total_effect > 0 else 0.0,
         )
-        for c in channels
+        for c in effects
     ]
     return spark.createDataFrame(rows, MARKOV_SCHEMA)
 
