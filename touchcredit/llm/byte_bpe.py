@@ -38,8 +38,9 @@ WITH RECURSIVE tokens(done, key, id) AS (
     UNION ALL
     ({step})
 )
-SELECT key >> 32 AS word, list(t.id ORDER BY key) AS ids, string_agg(v.hex, '' ORDER BY key) AS hex
-FROM tokens t JOIN vocabulary v ON v.id = t.id WHERE done GROUP BY 1 ORDER BY 1
+SELECT key >> 32 AS word, list(id) AS ids, string_agg(hex, '') AS hex
+FROM (SELECT key, t.id, hex FROM tokens t JOIN vocabulary v ON v.id = t.id WHERE done ORDER BY key)
+GROUP BY 1 ORDER BY 1
 """
 
 #: One step for each word: its leftmost pair of lowest rank becomes one token. ``best`` holds rank and position of that pair.
@@ -126,8 +127,10 @@ class RecursiveEncoder:
         lists = found.column("ids").chunk(0)
         flat = lists.values.to_numpy().astype("<i4").tobytes()
         edges = lists.offsets.to_numpy()
-        decoded = found.column("hex").to_pylist()
-        return ((flat[4 * a : 4 * b], bytes.fromhex(text)) for a, b, text in zip(edges[:-1], edges[1:], decoded))
+        decoded = [bytes.fromhex(text) for text in found.column("hex").to_pylist()]
+        if decoded != encoded:  # the aggregates read their rows in the order of the subquery
+            raise RuntimeError("token ids do not decode to their words")
+        return ((flat[4 * a : 4 * b], text) for a, b, text in zip(edges[:-1].tolist(), edges[1:].tolist(), decoded))
 
     def _results(self, distinct: set[str]) -> dict[str, tuple[bytes, bytes]]:
         encoded = {word: word.encode() for word in distinct}
