@@ -10,8 +10,8 @@ run with the same cut-off reads nothing new and changes nothing.
 Only what changed is recomputed: sessions seen in the new rows; users with a
 new touch or a changed conversion (all of their journey, since one late
 touch shifts every position and weight in the path); report keys those
-users touch or touched, plus keys of new spend lines. Stored tables are
-rewritten as new versions with the affected keys replaced.
+users touch or touched, plus keys of new spend lines. Stored tables are cut
+into hash buckets, and only buckets with affected keys are written anew.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from touchcredit.operators import profiling as PR
 from touchcredit.operators import reports as R
 from touchcredit.operators import staging as S
 from touchcredit.plans import core
-from touchcredit.sources.schemas import RAW_EVENTS
-from touchcredit.sources.sinks import latest_version, table_root, version_tag, version_with_tag, write_version
+from touchcredit.sources.buckets import buckets_of, read_buckets, write_buckets
+from touchcredit.sources.sinks import latest_version, materialize, table_root, version_tag, version_with_tag, write_version
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -45,14 +45,6 @@ def _tag_to_mark(tag: str | None) -> dt.datetime | None:
     return _EPOCH + dt.timedelta(microseconds=int(tag[3:].split("r")[0]))
 
 
-def stored_state(spark: SparkSession, table_path: str, schema) -> tuple[DataFrame | None, dt.datetime | None]:
-    """The newest complete version of a stored table and its high-water mark."""
-    version = latest_version(spark, table_path)
-    if version is None:
-        return None, None
-    return spark.read.schema(schema).parquet(version), _tag_to_mark(version_tag(version))
-
-
 def _ntz(mark: dt.datetime) -> Column:
     return F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -96,12 +88,14 @@ def upsert_sessions(current: DataFrame | None, incoming: DataFrame) -> DataFrame
 
 def merge_events_run(spark: SparkSession, raw_events: DataFrame, target: str, cutoff: dt.datetime) -> bool:
     """One run of the session merge up to ``cutoff``; True when a new version was written."""
-    current, mark = stored_state(spark, target, RAW_EVENTS)
+    old_tag = committed_tag(spark, target)
+    mark = _tag_to_mark(old_tag)
     if mark is not None and cutoff <= mark:
         return False
-    batch = new_rows(raw_events, mark, cutoff)
-    merged = upsert_sessions(current, batch)
-    write_version(merged, target, tag=_mark_to_tag(cutoff))
+    batch = new_rows(raw_events, mark, cutoff).where(F.col("session_id").isNotNull())
+    changed = buckets_of(batch, ["session_id"])
+    merged = upsert_sessions(read_buckets(spark, target, old_tag, changed), batch)
+    write_buckets(merged, target, ["session_id"], changed, old_tag, _mark_to_tag(cutoff))
     return True
 
 
@@ -111,7 +105,7 @@ def incremental_event_merge(spark: SparkSession, source_dir: str, runs: int = 4)
     target = f"{table_root(spark, source_dir)}/raw_events_merged"
     for cutoff in load_cutoffs(raw, runs):
         merge_events_run(spark, raw, target, cutoff)
-    table, _ = stored_state(spark, target, RAW_EVENTS)
+    table = read_buckets(spark, target, committed_tag(spark, target))
     return table if table is not None else PR.dedupe_events(raw.limit(0))
 
 
@@ -167,48 +161,50 @@ def refresh_affected(
     written (the report, or the revenue without a report) is the commit.
     """
     models = A.standard_models()
-    old_journeys = at_tag(spark, f"{base}/journeys", old_tag)
     old_conversions = at_tag(spark, f"{base}/conversions_seen", old_tag)
     old_spend = at_tag(spark, f"{base}/spend_seen", old_tag)
 
-    affected = (
+    affected = materialize(
         new_touches.select("user_id")
         .unionByName(changed_rows(conversions, old_conversions).select("user_id"))
         .where(F.col("user_id").isNotNull())
         .distinct()
     )
+    changed = buckets_of(affected, ["user_id"])
+    old_journeys = read_buckets(spark, f"{base}/journeys", old_tag, changed)
     rebuilt = J.build_journeys(
         events_so_far.join(affected, "user_id", "left_semi"), conversions.join(affected, "user_id", "left_semi")
     )
     journeys = (
         old_journeys.join(affected, "user_id", "left_anti").unionByName(rebuilt) if old_journeys is not None else rebuilt
     )
-    version = write_version(journeys, f"{base}/journeys", tag=new_tag)
-    journeys = spark.read.parquet(version)
+    write_buckets(journeys.select(rebuilt.columns), f"{base}/journeys", ["user_id"], changed, old_tag, new_tag)
 
-    keys = journeys.join(affected, "user_id", "left_semi").select(*_KEYS)
+    fresh_journeys = read_buckets(spark, f"{base}/journeys", new_tag, changed)
+    keys = fresh_journeys.join(affected, "user_id", "left_semi").select(*_KEYS)
     if old_journeys is not None:
         keys = keys.unionByName(old_journeys.join(affected, "user_id", "left_semi").select(*_KEYS))
     if with_report:
         spend_keys = changed_rows(spend, old_spend).select(F.col("spend_date").alias("event_date"), "channel", "campaign")
         keys = keys.unionByName(spend_keys)
-    keys = keys.distinct()
+    keys = materialize(keys.distinct())
+    changed = buckets_of(keys, _KEYS)
 
+    journeys = read_buckets(spark, f"{base}/journeys", new_tag)
     users_at_keys = _key_match(journeys, keys, _KEYS, "left_semi").select("user_id").distinct()
     credited = A.credited_from_journeys(journeys.join(users_at_keys, "user_id", "left_semi"), models)
     fresh_revenue = _key_match(A.revenue_by_key(credited, models), keys, _KEYS, "left_semi")
-    old_revenue = at_tag(spark, f"{base}/revenue", old_tag)
+    old_revenue = read_buckets(spark, f"{base}/revenue", old_tag, changed)
     revenue = (
         _key_match(old_revenue, keys, _KEYS, "left_anti").unionByName(fresh_revenue)
         if old_revenue is not None
         else fresh_revenue
     )
     write_version(conversions, f"{base}/conversions_seen", tag=new_tag)
+    write_buckets(revenue, f"{base}/revenue", _KEYS, changed, old_tag, new_tag)
     if not with_report:
-        write_version(revenue, f"{base}/revenue", tag=new_tag)
         return
-    version = write_version(revenue, f"{base}/revenue", tag=new_tag)
-    revenue = spark.read.parquet(version)
+    revenue = read_buckets(spark, f"{base}/revenue", new_tag, changed)
 
     report_keys = keys.select(F.col("event_date").alias("report_date"), "channel", "campaign")
     dated_spend = spend.withColumnRenamed("spend_date", "report_date")
@@ -217,14 +213,14 @@ def refresh_affected(
     )
     revenue_at_keys = _key_match(revenue, keys, _KEYS, "left_semi")
     fresh_report = R.with_kpis(R.join_spend(revenue_at_keys, R.rollup_spend(spend_at_keys)))
-    old_report = at_tag(spark, f"{base}/report", old_tag)
+    old_report = read_buckets(spark, f"{base}/report", old_tag, changed)
     report = (
         _key_match(old_report, report_keys, _REPORT_KEYS, "left_anti").unionByName(fresh_report)
         if old_report is not None
         else fresh_report
     )
     write_version(spend, f"{base}/spend_seen", tag=new_tag)
-    write_version(report, f"{base}/report", tag=new_tag)
+    write_buckets(report, f"{base}/report", _REPORT_KEYS, changed, old_tag, new_tag)
 
 
 def _base(spark: SparkSession, source_dir: str) -> str:
@@ -260,7 +256,7 @@ def refresh_run(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> bo
 
 def _committed_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     base = _base(spark, source_dir)
-    return at_tag(spark, f"{base}/{name}", committed_tag(spark, f"{base}/report"))
+    return read_buckets(spark, f"{base}/{name}", committed_tag(spark, f"{base}/report"))
 
 
 def incremental_journey_refresh(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:

@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that this process wrote."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
     """Newest complete version folder of a published table, or None."""
     for name in reversed(child_folders(spark, table_path)):
@@ -88,8 +94,7 @@ def remove_superseded(spark: SparkSession, min_age_seconds: float) -> list[str]:
         if time.time() - made < min_age_seconds:
             continue
         if latest_version(spark, path.rsplit("/", 1)[0]) != path:
-            fs, hpath = _fs(spark, path)
-            fs.delete(hpath, True)
+            delete_folder(spark, path)
             del _MADE_HERE[path]
             removed.append(path)
     return removed

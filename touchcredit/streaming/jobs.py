@@ -34,9 +34,10 @@ from touchcredit.operators import staging as S
 from touchcredit.operators.sessions import visits
 from touchcredit.plans import core
 from touchcredit.plans.incremental import at_tag, changed_rows, committed_tag, refresh_affected, upsert_sessions
+from touchcredit.sources.buckets import all_but, buckets_of, read_buckets, write_buckets
 from touchcredit.sources.readers import source_path
 from touchcredit.sources.schemas import RAW_EVENTS, SOURCE_SCHEMAS
-from touchcredit.sources.sinks import child_folders, path_exists, table_root, version_with_tag, write_version
+from touchcredit.sources.sinks import child_folders, path_exists, table_root
 
 VISIT_SCHEMA = "user_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, touches bigint, first_channel string"
 HOURLY_SCHEMA = "window_start timestamp_ntz, channel string, touches bigint, users bigint"
@@ -70,11 +71,10 @@ def _tag(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def _at(spark: SparkSession, path: str, tag: str | None, schema) -> DataFrame | None:
-    if tag is None:
-        return None
-    version = version_with_tag(spark, path, tag)
-    return spark.read.schema(schema).parquet(version) if version else None
+def _with_other_buckets(spark: SparkSession, path: str, tag: str | None, changed: list[int], rows: DataFrame) -> DataFrame:
+    """``rows``, the new contents of the changed buckets, with the rest of the table."""
+    others = read_buckets(spark, path, tag, all_but(changed))
+    return rows if others is None else rows.unionByName(others)
 
 
 def _stream_base(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -95,19 +95,22 @@ def ingest_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int
     committed = committed_tag(spark, f"{base}/current")
     if committed is not None and committed >= tag:
         return
-    current = _at(spark, f"{base}/current", committed, RAW_EVENTS)
     batch = batch.where(F.col("session_id").isNotNull())
+    sessions = buckets_of(batch, ["session_id"])
+    current = read_buckets(spark, f"{base}/current", committed, sessions)
     merged = upsert_sessions(current, batch)
     users = batch.select("user_id")
     if current is not None:
         replaced = current.join(batch.select("session_id").distinct(), "session_id", "left_semi")
         users = users.unionByName(replaced.select("user_id"))
     affected = users.where(F.col("user_id").isNotNull()).distinct()
-    old_visits = _at(spark, f"{base}/visits", committed, VISIT_SCHEMA)
-    fresh = visits(staged_current(merged).join(affected, "user_id", "left_semi"))
+    changed = buckets_of(affected, ["user_id"])
+    old_visits = read_buckets(spark, f"{base}/visits", committed, changed)
+    everything = _with_other_buckets(spark, f"{base}/current", committed, sessions, merged)
+    fresh = visits(staged_current(everything).join(affected, "user_id", "left_semi"))
     all_visits = old_visits.join(affected, "user_id", "left_anti").unionByName(fresh) if old_visits is not None else fresh
-    write_version(all_visits, f"{base}/visits", tag=tag)
-    write_version(merged, f"{base}/current", tag=tag)
+    write_buckets(all_visits, f"{base}/visits", ["user_id"], changed, committed, tag)
+    write_buckets(merged, f"{base}/current", ["session_id"], sessions, committed, tag)
 
 
 def run_ingest(spark: SparkSession, source_dir: str) -> str:
@@ -123,7 +126,7 @@ def run_ingest(spark: SparkSession, source_dir: str) -> str:
 
 def _committed(spark: SparkSession, base: str, table: str, commit: str, schema) -> DataFrame:
     tag = committed_tag(spark, f"{base}/{commit}")
-    found = _at(spark, f"{base}/{table}", tag, schema)
+    found = read_buckets(spark, f"{base}/{table}", tag)
     if found is None:
         return spark.createDataFrame([], schema)
     return found
@@ -175,8 +178,9 @@ def hourly_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int
     committed = committed_tag(spark, f"{base}/counts")
     if committed is not None and committed >= tag:
         return
-    first = _at(spark, f"{base}/first", committed, RAW_EVENTS)
     candidates = PR.pick_per_session(batch, latest=False)
+    sessions = buckets_of(candidates, ["session_id"])
+    first = read_buckets(spark, f"{base}/first", committed, sessions)
     if first is None:
         merged, changed_rows = candidates, candidates
     else:
@@ -187,18 +191,20 @@ def hourly_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int
         changed_rows = winners.unionByName(first.join(touched, "session_id", "left_semi"))
     windows = _counted(changed_rows).select("window_start", "channel").distinct()
     cond = F.col("c.window_start").eqNullSafe(F.col("w.window_start")) & F.col("c.channel").eqNullSafe(F.col("w.channel"))
-    in_windows = _counted(merged).alias("c").join(windows.alias("w"), cond, "left_semi")
+    everything = _with_other_buckets(spark, f"{base}/first", committed, sessions, merged)
+    in_windows = _counted(everything).alias("c").join(windows.alias("w"), cond, "left_semi")
     fresh = in_windows.groupBy("window_start", "channel").agg(
         F.count(F.lit(1)).alias("touches"), F.count_distinct("user_id").alias("users")
     )
-    old_counts = _at(spark, f"{base}/counts", committed, HOURLY_SCHEMA)
+    changed = buckets_of(windows, ["window_start", "channel"])
+    old_counts = read_buckets(spark, f"{base}/counts", committed, changed)
     if old_counts is not None:
         kept = old_counts.alias("c").join(windows.alias("w"), cond, "left_anti")
         counts = kept.unionByName(fresh)
     else:
         counts = fresh
-    write_version(merged, f"{base}/first", tag=tag)
-    write_version(counts, f"{base}/counts", tag=tag)
+    write_buckets(merged, f"{base}/first", ["session_id"], sessions, committed, tag)
+    write_buckets(counts, f"{base}/counts", ["window_start", "channel"], changed, committed, tag)
 
 
 def stream_hourly_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,5 +275,5 @@ def stream_attributed_revenue(spark: SparkSession, source_dir: str) -> DataFrame
         f"{base}/_checkpoint",
     )
     apply_changed_orders(spark, source_dir, base)
-    stored = at_tag(spark, f"{base}/revenue", committed_tag(spark, f"{base}/revenue"))
+    stored = read_buckets(spark, f"{base}/revenue", committed_tag(spark, f"{base}/revenue"))
     return core.revenue(spark, source_dir) if stored is None else stored
