@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.llm.pieces import pieces
+from touchcredit.llm.pieces import map_text
+from touchcredit.llm.token_counts import count_tokens
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: Control strings of this and other common chat templates, after their first character.
@@ -55,17 +56,13 @@ def _role(role: str) -> str:
     return escape(role).replace("\\n", "\\\\n").replace("\n", "\\n")
 
 
-def rough_tokens(text: str) -> int:
-    """Pieces of the text plus one for every four characters a piece has beyond eight."""
-    return sum(1 + max(0, len(piece) - 8) // 4 for piece in pieces(text))
-
-
-def windows(conversation: Iterator[tuple[str, str]], budget: int, history: int) -> Iterator[dict]:
-    """Training windows of one conversation's (role, text) turns, in order.
+def windows(conversation: Iterator[tuple[str, str, int]], budget: int, history: int) -> Iterator[dict]:
+    """Training windows of one conversation's (role, text, tokens) turns, in order.
 
     A window ends before the turn that would take it over ``budget`` tokens; a
-    longer turn is kept whole. Up to ``history`` tokens of the turns before a
-    window are repeated in it.
+    turn that is longer, alone or with the system turn, is kept whole. Up to
+    ``history`` tokens of the turns before a window are repeated in it, as far
+    as the budget has room for them beside the window's first new turn.
     """
     system: list[tuple[str, str, int]] = []
     past: list[tuple[str, str, int]] = []
@@ -84,39 +81,43 @@ def windows(conversation: Iterator[tuple[str, str]], budget: int, history: int)
             at += len(turn)
         return {"window": number, "n_repeated": len(repeated), "text": "".join(parts), "loss": loss}
 
-    for i, (role, said) in enumerate(conversation):
-        turn = (role, said, rough_tokens(said) + 4)
+    for i, turn in enumerate(conversation):
         if span and total + turn[2] > budget:
             yield window()
             number += 1
-            past, kept = [], 0
+            past, kept, always = [], 0, sum(n for *_, n in system)
+            room = min(history, budget - always - turn[2])
             for old in reversed(span):
-                if old in system or kept + old[2] > history:
+                if old in system or kept + old[2] > room:
                     break
                 past.insert(0, old)
                 kept += old[2]
-            span, total = [], kept + sum(n for *_, n in system)
-        if i == 0 and role == "system":
+            span, total = [], kept + always
+        if i == 0 and turn[0] == "system":
             system = [turn]
         span.append(turn)
         total += turn[2]
     yield window()
 
 
-def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
+def format_conversations(turns: DataFrame, tokenizer_path: str, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
     """Windows of all conversations: conv_id, window (from 0), n_repeated turns at its start, text and loss spans.
 
     ``turns`` has conv_id, turn, role and text. Turns are taken in order of
     ``turn`` (nulls first), then role and text; a null role or text is empty, and
     repeated rows are repeated turns. Turns with a null conv_id are one
     conversation. A conversation is read as a stream, so it may be of any length.
+
+    Tokens are those of the ``tokenizers`` JSON file at ``tokenizer_path``, counted
+    over each whole turn as the template writes it. A turn begins and ends where
+    the tokenizer cuts anyway, so a window has as many tokens as its turns together.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(3))))
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(4))))
         ready, size = [], 0
         for conv_id, own in groupby(rows, key=lambda row: row[0]):
-            for window in windows(((role, text) for _, role, text in own), budget, history):
+            for window in windows((turn for _, *turn in own), budget, history):
                 ready.append({"conv_id": conv_id, **window})
                 size += len(window["text"])
                 if size > 4_000_000:
@@ -125,8 +126,15 @@ def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history:
         yield _batch(ready, _WINDOW_KINDS)
 
     filled = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInArrow(run, WINDOWS)
+    written = map_text(filled, "text", "written string", _written)
+    counted = count_tokens(written, tokenizer_path, "written").drop("written")
+    ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.select("conv_id", "role", "text", "n_tokens").mapInArrow(run, WINDOWS)
+
+
+def _written(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    turns = map(format_turn, batch.column("role").to_pylist(), batch.column("text").to_pylist())
+    return {"written": pa.array(turns, pa.string())}
 
 
 _WINDOW_KINDS = pa.schema(
