@@ -66,6 +66,26 @@ def test_spans_of_mixed_text(spark):
     assert language.identify(docs, language.learn([])).where("lang_pred = 'und'").count() == len(texts)
 
 
+def test_scripts_without_spaces_are_learned(spark):
+    # Made-up texts for the test: random characters of two ranges, in long sentences without spaces.
+    rng = np.random.default_rng(5)
+    some = lambda first, n: "，".join("".join(map(chr, rng.integers(first, first + 80, 60))) for _ in range(n))
+    rows = [(i, *((some(0x4E00, 30), "zh") if i % 2 else (some(0x5E00, 30), "yue"))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit(docs)
+    assert model.languages == ["yue", "zh"]
+    assert all(r["lang_pred"] == r["lang"] for r in language.identify(docs, model).collect())
+
+
+def test_every_word_of_the_sample_counts(spark):
+    # Made-up words for the test: more different ones than a short list would hold, the last ones by order with their own letters.
+    words = [f"{a}{b}{c}{d}" for a in "abcdefghijklmno" for b in "abcdefghijklmno" for c in "abcdefghijklmno" for d in "abcdefghijklmnop"]
+    docs = spark.createDataFrame([(1, " ".join([*words, "zzyzx"]), "x")], "doc_id bigint, text string, lang string")
+    found = {word: 1 for word in [*words, "zzyzx"]}
+    assert len(found) > 50_000
+    assert np.array_equal(language.fit(docs).table, language.learn([("x", found)]).table)
+
+
 def test_viterbi_equals_trying_every_labelling():
     rng = np.random.default_rng(3)
     lengths = np.array([5, 0, 3, 6, 1])

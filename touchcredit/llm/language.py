@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ TRAINING_ROWS_PER_LANGUAGE = 1_500
 SWITCH_PENALTY = 12.0
 UNDETERMINED = "und"
 _BUCKETS = 1 << 16
+#: Letters without white space between them are learned from in pieces of at most so many.
+_PIECE_LETTERS = 40
 #: Words whose scores a task remembers; beyond it the memory is emptied, results stay the same.
 _REMEMBERED_WORDS = 500_000
 
@@ -111,22 +113,35 @@ class LanguageModel:
         return out
 
 
+def _tally(found: dict[str, int]) -> tuple[np.ndarray, dict[str, int]]:
+    """How often each bucket's sequences and each script's letters occur in words, given with their counts."""
+    words = [word for word in found if word]
+    table, written = np.zeros(_BUCKETS + 1), defaultdict(int)
+    if words:
+        keys, starts = _sequences(words)
+        times = np.repeat([found[word] for word in words], np.diff([*starts, len(keys)]))
+        for column in keys.T:
+            table += np.bincount(column, times, _BUCKETS + 1)
+        table[-1] = 0
+    for word in words:
+        written[script(word)] += len(word) * found[word]
+    return table, written
+
+
 def learn(samples: Iterable[tuple[str, dict[str, int]]]) -> LanguageModel:
     """A model from (language, counts of its words' letters) pairs."""
     counts, scripts = {}, {}
     for language, found in samples:
-        words = [word for word in found if word]
-        if not words:
-            continue
-        keys, starts = _sequences(words)
-        times = np.repeat([found[word] for word in words], np.diff([*starts, len(keys)]))
-        table = np.zeros(_BUCKETS + 1)
-        np.add.at(table, keys, times[:, None])
-        table[-1] = 0
-        counts[language] = counts.get(language, 0) + table
-        written = scripts.setdefault(language, defaultdict(int))
-        for word in words:
-            written[script(word)] += len(word) * found[word]
+        table, written = _tally(found)
+        if written:
+            counts[language] = counts.get(language, 0) + table
+            known = scripts.setdefault(language, defaultdict(int))
+            for name, n in written.items():
+                known[name] += n
+    return _model(counts, scripts)
+
+
+def _model(counts: dict[str, np.ndarray], scripts: dict[str, dict[str, int]]) -> LanguageModel:
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((_BUCKETS + 1, 0)), [])
@@ -137,23 +152,53 @@ def learn(samples: Iterable[tuple[str, dict[str, int]]]) -> LanguageModel:
 
 
 def fit(documents: DataFrame, max_rows: int = TRAINING_ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from documents with a known ``lang``; at most ``max_rows`` of each language, those of smallest id hash."""
+    """Learn from documents with a known ``lang``; at most ``max_rows`` of each language, those of smallest id hash.
+
+    All letters of these documents count, also in scripts without spaces.
+    """
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_rows).select("doc_id", "lang")
+    spelled = F.lower(F.regexp_replace("text", r"[^\p{L}\p{Z}\s]+", ""))  # letters as identify() reads them
     words = (
         documents.select("doc_id", "lang", "text")
         .join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
-        .select("lang", F.explode(F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\s]+", "")), r"\s+")).alias("word"))
-        .where("length(word) BETWEEN 1 AND 40")
+        .select("lang", F.explode(F.regexp_extract_all(spelled, F.lit(rf"\p{{L}}{{1,{_PIECE_LETTERS}}}"), F.lit(0))).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    found: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in words.withColumn("_n", F.row_number().over(best)).where("_n <= 50000").collect():
-        found[row["lang"]][row["word"]] = row["count"]
-    return learn(found.items())
+    tallied = words.mapInArrow(_tallies, "lang string, bucket int, script string, n double")
+    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS + 1))
+    scripts: dict[str, dict[str, int]] = defaultdict(dict)
+    for row in tallied.groupBy("lang", "bucket", "script").agg(F.sum("n").alias("n")).toLocalIterator():
+        if row["script"] is None:
+            counts[row["lang"]][row["bucket"]] = row["n"]
+        else:
+            scripts[row["lang"]][row["script"]] = row["n"]
+    return _model(counts, scripts)
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over rows (lang, word, count): a row for each language and bucket, and one for each language and script."""
+    tables: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS + 1))
+    scripts: dict[tuple[str, str], int] = defaultdict(int)
+    for batch in batches:
+        found: dict[str, dict[str, int]] = defaultdict(dict)
+        for language, word, n in zip(*(column.to_pylist() for column in batch.columns)):
+            found[language][word] = n
+        for language, words in found.items():
+            table, written = _tally(words)
+            tables[language] += table
+            for name, n in written.items():
+                scripts[language, name] += n
+    names = ["lang", "bucket", "script", "n"]
+    kinds = [pa.string(), pa.int32(), pa.string(), pa.float64()]
+    for language, table in tables.items():
+        used = np.flatnonzero(table)
+        columns = [[language] * len(used), used, [None] * len(used), table[used]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
+    rows = [(language, None, name, n) for (language, name), n in scripts.items()]
+    yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
 
 
 def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
