@@ -26,6 +26,8 @@ from touchcredit.llm.pieces import map_text
 TRAINING_ROWS_PER_LANGUAGE = 1_500
 #: What a change of language costs, in units of log chance.
 SWITCH_PENALTY = 12.0
+#: Parts that the documents of a language are ranked in before the best of all parts are.
+_SAMPLE_PARTS = 64
 UNDETERMINED = "und"
 _BUCKETS = 1 << 16
 #: Letters without white space between them are learned from in pieces of at most so many.
@@ -156,9 +158,10 @@ def fit(documents: DataFrame, max_rows: int = TRAINING_ROWS_PER_LANGUAGE) -> Lan
 
     All letters of these documents count, also in scripts without spaces.
     """
-    known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_rows).select("doc_id", "lang")
+    chosen = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    for parts in (["lang", F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_PARTS))], ["lang"]):  # the first leaves few rows of each language for the second
+        order = Window.partitionBy(*parts).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_rows).select("doc_id", "lang")
     spelled = F.lower(F.regexp_replace("text", r"[^\p{L}\p{Z}\s]+", ""))  # letters as identify() reads them
     words = (
         documents.select("doc_id", "lang", "text")
