@@ -33,6 +33,15 @@ def test_other_layouts():
     assert html_text.main_text("<a '" * 20_000 + "x", weight)
 
 
+def test_head_without_end_tag():
+    weight = html_text.weights({})
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>Not this</title><style>p {}</style><script>var a = 1</script><link rel=x href=y>"
+    for body in ("<body><p>One two three</p></body></html>", "<p>One two three</p>", "<div><h1>One</h1>two three</div>", "\nOne two three"):
+        assert html_text.main_text(head + body, weight) == html_text.main_text(f"{head}</head>{body}", weight) == "One two three"
+    page = f"{head}<body><article><p>One two three</p></article>"
+    assert html_text.count_words(page) == html_text.count_words(page.replace("<body>", "</head><body>"))
+
+
 def expected(pages: dict) -> set:
     keeper = {}
     for i, page in pages.items():

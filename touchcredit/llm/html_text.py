@@ -39,8 +39,9 @@ OTHER_CLUES = (
 CLUE_WORDS = 1_000
 TAG_SCORE = -0.2
 
-#: Elements whose text is never shown as part of the page.
-_HIDDEN = "script|style|noscript|template|svg|iframe|head|title|object|canvas"
+#: Elements whose text is never shown as part of the page. The head is none of them, as its end tag may be
+#: left out: all that can stand in it is hidden or empty by itself, and whatever else follows is the page's body.
+_HIDDEN = "script|style|noscript|noframes|template|svg|iframe|title|object|canvas"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
@@ -70,7 +71,7 @@ def tokens(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
             depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
             if depth:
                 del open_elements[depth:]
-        elif name not in _VOID and name not in ("p", "li", "b", "i"):
+        elif name not in _VOID and name not in ("p", "li", "b", "i", "head"):
             words = " ".join("".join(found) for found in _NAMES.findall(tag["rest"])).lower().split()
             around = open_elements[-1][1]
             header = name == "header" and "article" not in around and "main" not in around
