@@ -59,6 +59,19 @@ def test_archives_hold_every_page(spark, sf_mid):
     assert {tuple(r) for r in queries.archived_pages(spark, sf_mid).collect()} == expected(pages)
 
 
+def test_pages_with_the_same_id_or_none_stay_apart(spark, tmp_path):
+    rows = [(7, "a" * 50), (7, "a" * 50), (7, "b" * 70), (None, "c" * 40), (None, "d" * 60), (3, "a" * 50)]
+    pages = spark.createDataFrame([(i, "u", p) for i, p in rows], "page_id bigint, url string, html string").coalesce(1)
+    warc.write(pages, str(tmp_path / "w"), chunk_chars=16)
+    sha1 = lambda p: base64.b32encode(hashlib.sha1(p.encode()).digest()).decode()
+    right = [(i, len(p), sha1(p), *(("revisit", 7) if i == 3 else ("response", None))) for i, p in rows]
+    assert sorted(map(tuple, warc.read_records(spark, str(tmp_path / "w")).collect()), key=str) == sorted(right, key=str)
+    text = "\n".join(r["value"] for r in spark.read.text(str(tmp_path / "w")).collect())
+    ids = re.findall(r"WARC-Record-ID: (\S+)", text)
+    assert len(ids) == len(set(ids)) == 4 + 4 + 5 + 3 + 4 + 1
+    assert re.search(r"WARC-Refers-To: (\S+)", text)[1] in ids
+
+
 def test_odd_payloads(spark, tmp_path):
     record = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     payloads = [None, "", "a", "a", record, record * 3 + "WARC/1.1\r\n", "WARC/1.1\r\n", "\r\n\r\nWARC/1.1", "é漢😀" * 40, "\n", "x" * 100, " lead and trail \r\n"]

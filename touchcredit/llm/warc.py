@@ -3,7 +3,8 @@
 A record's payload is handled as rows (record, chunk number, chunk) of at most
 ``CHUNK_CHARS`` characters. A payload of one chunk becomes an ordinary record;
 longer ones become the format's own segments: a first record and continuation
-records, each a line of the archive file. Digests run over the chunks in order,
+records, each a line of the archive file. Every record has an id of its own, which
+its segments name; the page's id is a separate field and may repeat. Digests run over the chunks in order,
 so no step needs a whole payload in one buffer.
 
 Spark's text files hold the archive: the record separator is the line separator,
@@ -16,6 +17,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -63,22 +65,26 @@ def _with_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size += len(data)
             sizes.append(size)
             digests.append(_base32(digest))
-        new = [pa.array(sizes, pa.int64()), pa.array(digests, pa.string())]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "payload_bytes", "digest"])
+        ids = [f"<urn:uuid:{uuid.uuid4()}>" for _ in sizes]
+        new = [pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(ids, pa.string())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "payload_bytes", "digest", "record_id"])
 
 
 def plan_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """The pages with payload_bytes, digest and refers_to.
+    """The pages with payload_bytes, digest, record_id, refers_to and original.
 
     Of pages with equal payloads of at least ``min_bytes`` the one with the
-    largest page_id keeps the payload; ``refers_to`` names it on the others.
+    largest page_id keeps the payload; on the others ``refers_to`` names it and
+    ``original`` its record. The pages are stored once, so that the random record
+    ids are the same wherever they are read.
     """
     read = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
-    kinds = "page_id bigint, url string, html string, payload_bytes bigint, digest string"
-    measured = read.mapInArrow(_with_digest, kinds)
+    kinds = "page_id bigint, url string, html string, payload_bytes bigint, digest string, record_id string"
+    measured = materialize(read.mapInArrow(_with_digest, kinds))
     large = measured.where(F.col("payload_bytes") >= min_bytes)
-    repeated = large.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeated = materialize(repeated)
+    last = F.max(F.struct("page_id", "record_id"))
+    repeated = large.groupBy("digest").agg(last.alias("last"), F.count("*").alias("n")).where("n > 1")
+    repeated = materialize(repeated.select("digest", F.col("last.page_id").alias("keeper"), F.col("last.record_id").alias("original")))
     if repeated.count() <= BROADCAST_ROWS:
         repeated = F.broadcast(repeated)
     refers = F.when(~F.col("keeper").eqNullSafe(F.col("page_id")), F.col("keeper"))
@@ -91,8 +97,9 @@ def _header(fields: dict[str, object]) -> str:
 
 def _records(page: dict, written: str, chunk_chars: int) -> Iterator[str]:
     """Archive records of one page without the leading version line and the trailing empty lines."""
-    record = f"<urn:page:{page['page_id']}>"
+    record = page["record_id"]
     shared = {
+        "X-Page-ID": page["page_id"],
         "WARC-Target-URI": re.sub(r"\s", "", page["url"] or "") or "urn:unknown",
         "WARC-Date": written,
         "Content-Type": "text/html; charset=utf-8",
@@ -100,7 +107,7 @@ def _records(page: dict, written: str, chunk_chars: int) -> Iterator[str]:
         "X-Payload-Length": page["payload_bytes"],
     }
     if page["refers_to"] is not None:
-        original = {"WARC-Refers-To": f"<urn:page:{page['refers_to']}>"}
+        original = {"WARC-Refers-To": page["original"], "X-Refers-To-Page-ID": page["refers_to"]}
         profile = {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
         yield _header({"WARC-Type": "revisit", "WARC-Record-ID": record, **shared, **original, **profile, "Content-Length": 0}) + "\r\n"
         return
@@ -111,7 +118,7 @@ def _records(page: dict, written: str, chunk_chars: int) -> Iterator[str]:
         total += (size := len(chunk.encode()))
         last = following is None
         fields = {"WARC-Type": "response" if number == 1 else "continuation", **shared}
-        fields["WARC-Record-ID"] = record if number == 1 else f"<urn:page:{page['page_id']}:{number}>"
+        fields["WARC-Record-ID"] = record if number == 1 else f"<urn:uuid:{uuid.uuid4()}>"
         if number > 1 or not last:
             fields["WARC-Segment-Number"] = number
         if number > 1:
@@ -124,8 +131,8 @@ def _records(page: dict, written: str, chunk_chars: int) -> Iterator[str]:
 def write(pages: DataFrame, path: str, min_bytes: int = 0, chunk_chars: int = CHUNK_CHARS) -> None:
     """Write one record per page (page_id, url, html) as gzipped archive files into the new folder ``path``.
 
-    Payloads are the html in UTF-8; null is empty. ``page_id`` names the record
-    and should be unique; a page with a null id gets a record without a number.
+    Payloads are the html in UTF-8; null is empty. ``page_id`` may
+    be null or repeat: every row gets its own record.
     Payloads of more than ``chunk_chars`` characters are written in segments.
     """
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -147,20 +154,23 @@ def write(pages: DataFrame, path: str, min_bytes: int = 0, chunk_chars: int = CH
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """Archive records as rows: record, chunk (from 1), kind, refers_to, digest, payload_bytes and content."""
+    """Archive records as rows: record_id, record (its page_id), chunk (from 1), kind, refers_to, digest, payload_bytes and content.
+
+    The segments of a payload have the ``record_id`` of the first.
+    """
     lines = spark.read.option("lineSep", _BETWEEN).text(path)
     header = F.substring_index("value", "\r\n\r\n", 1)
 
     def field(name: str):
         return F.regexp_extract(header, rf"(?:^|\n){name}: ([^\r\n]*)", 1)
 
-    page = r"<urn:page:(-?\d+)"
     content = F.expr("substring(value, length(substring_index(value, '\r\n\r\n', 1)) + 5)")
     return lines.select(
-        F.regexp_extract(F.concat(field("WARC-Segment-Origin-ID"), field("WARC-Record-ID")), page, 1).try_cast("bigint").alias("record"),
+        F.coalesce(F.nullif(field("WARC-Segment-Origin-ID"), F.lit("")), field("WARC-Record-ID")).alias("record_id"),
+        field("X-Page-ID").try_cast("bigint").alias("record"),
         F.coalesce(field("WARC-Segment-Number").try_cast("int"), F.lit(1)).alias("chunk"),
         field("WARC-Type").alias("kind"),
-        F.regexp_extract(field("WARC-Refers-To"), page, 1).try_cast("bigint").alias("refers_to"),
+        field("X-Refers-To-Page-ID").try_cast("bigint").alias("refers_to"),
         F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("digest"),
         field("X-Payload-Length").cast("bigint").alias("payload_bytes"),
         field("Content-Length").cast("bigint").alias("content_bytes"),
@@ -170,14 +180,14 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest and size of each record's payload, over its chunks in order."""
-    record, digest, size = None, hashlib.sha1(), 0
+    record, digest, size, record_id = None, hashlib.sha1(), 0, None
     for batch in batches:
         done = []
         for row in batch.to_pylist():
-            if row["chunk"] == 1:
+            if row["record_id"] != record_id:
                 if record:
                     done.append({**record, "payload_bytes": size, "payload_digest": _base32(digest)})
-                record, digest, size = {"page_id": row["record"]}, hashlib.sha1(), 0
+                record, digest, size, record_id = {"page_id": row["record"]}, hashlib.sha1(), 0, row["record_id"]
             data = row["content"].encode()[: row["content_bytes"]]  # the last record of a file keeps its empty lines
             digest.update(data)
             size += len(data)
@@ -198,8 +208,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     and take both figures from their header.
     """
     rows = read_chunks(spark, path)
-    kept = rows.where("kind != 'revisit'").select("record", "chunk", "content", "content_bytes")
-    whole = kept.repartition("record").sortWithinPartitions("record", "chunk").mapInArrow(
+    kept = rows.where("kind != 'revisit'").select("record_id", "record", "chunk", "content", "content_bytes")
+    whole = kept.repartition("record_id").sortWithinPartitions("record_id", "chunk").mapInArrow(
         _checked, "page_id bigint, payload_bytes bigint, payload_digest string"
     )
     revisits = rows.where("kind = 'revisit'").select(
