@@ -44,6 +44,18 @@ def test_planted_passages(spark):
     assert decontaminate.find_passages(rows.limit(0), bench).count() == decontaminate.find_passages(rows, bench.limit(0)).count() == 0
 
 
+def test_edited_copies_of_repetitive_items(spark):
+    # Made-up texts for the test; in the second pair another word is repeated instead.
+    once = [f"w{i}" for i in range(260)]
+    items = {1: " ".join(["la"] * 96 + ["one", "two", "three", "four", "five"]), 2: " ".join([*once, *["la"] * 24])}
+    docs = {1: " ".join(["la"] * 96 + ["six", "seven", "eight", "nine", "ten"]), 2: " ".join([*once, *["ho"] * 24]), 3: " ".join(once[:60])}
+    rows = spark.createDataFrame([*docs.items()], "doc_id bigint, text string")
+    bench = spark.createDataFrame([*items.items()], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in decontaminate.find_passages(rows, bench).collect()}
+    assert found == {key: round(value, 9) for key, value in exact(docs, items).items()}
+    assert {*found} == {(1, 1), (2, 2)}
+
+
 def test_passages_of_the_benchmark(spark, sf_small):
     texts = lambda table, key: {r[key]: r["text"] for r in queries.read(spark, sf_small, table).collect()}
     found = {(r["doc_id"], r["item_id"]) for r in queries.benchmark_passages(spark, sf_small).collect()}

@@ -80,16 +80,16 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
 def _find(documents: DataFrame, items: DataFrame, run: int) -> DataFrame:
     placed = items.select("item_id", F.size("words").alias("n_words"), F.posexplode(shingles(F.col("words"), run)).alias("place", "gram"))
     item_grams = placed.groupBy("item_id", "gram").agg(F.count("*").alias("weight"))
-    item_size = placed.groupBy("item_id", "n_words").agg(F.count_distinct("gram").alias("n_grams"))
+    item_size = placed.groupBy("item_id", "n_words").agg(F.count("*").alias("n_grams"))
 
     named = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     grams = named.select("doc_id", F.posexplode(shingles(word_list(F.col("text")), run)).alias("at", "gram"))
     shared = (
         grams.join(_small(placed.select("item_id", "place", "gram")), "gram")
         .groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("gram").alias("met"), F.collect_set(F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("starts"))
+        .agg(F.count_distinct("place").alias("met"), F.collect_set(F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("starts"))
         .join(item_size, "item_id")
-        .where(F.col("met") >= SIMILARITY * F.col("n_grams"))  # fewer cannot reach the similarity
+        .where(F.col("met") >= SIMILARITY * F.col("n_grams"))  # repeated shingles count as often as in the similarity
         .select("doc_id", "item_id", "n_words", F.explode("starts").alias("first_word"))
     )
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "first_word")).alias("windows"))
