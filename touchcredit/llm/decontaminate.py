@@ -2,25 +2,16 @@
 
 A document can only hold an item's passage where it shares word shingles with the
 item. Each shared shingle tells where a window of the item's size would start.
-Windows and items get 64-bit SimHash fingerprints; the fingerprint is cut into
-``RADIUS + 1`` blocks, and a window meets its item when any block is equal, which
-holds for every pair within the radius. The exact weighted similarity of their
-shingles then decides.
+The exact weighted similarity of the window's and the item's shingles then decides.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Fingerprint distance that pairs at the similarity stay within but for about one in 100,000:
-#: a bit differs with the chance angle / pi, where cos(angle) = 2s / (1 + s).
-_CHANCE = math.acos(2 * SIMILARITY / (1 + SIMILARITY)) / math.pi
-RADIUS = math.ceil(64 * _CHANCE + 4.3 * math.sqrt(64 * _CHANCE * (1 - _CHANCE)))
 #: Up to so many item shingles (16 bytes each) or matched documents are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -44,20 +35,6 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _fingerprints(weighted: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash per key of rows (keys, gram, weight): bit i is set when its weighted votes are positive."""
-    bit = lambda i: F.shiftright("gram", i).bitwiseAND(F.lit(1))
-    votes = weighted.groupBy(*keys).agg(*(F.sum((bit(i) * 2 - 1) * F.col("weight")).alias(f"v{i}") for i in range(64)))
-    return votes.select(*keys, F.array(*(F.col(f"v{i}") > 0 for i in range(64))).alias("bits"))
-
-
-def _blocks(fingerprints: DataFrame) -> DataFrame:
-    """One row per block of each fingerprint."""
-    edges = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
-    cut = F.array(*(F.slice("bits", a + 1, b - a) for a, b in zip(edges, edges[1:])))
-    return fingerprints.select("*", F.posexplode(cut).alias("block", "value")).drop("bits")
-
-
 def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Where documents (doc_id, text) hold the text of items (item_id, text): one row per document and item.
 
@@ -100,16 +77,10 @@ def _find(documents: DataFrame, items: DataFrame, run: int) -> DataFrame:
     key = ["doc_id", "item_id", "first_word", "n_words"]
     window_grams = windows.dropDuplicates(key).select(*key, F.explode("grams").alias("gram")).groupBy(*key, "gram").agg(F.count("*").alias("weight"))
 
-    near = (
-        _blocks(_fingerprints(window_grams, key))
-        .join(_blocks(_fingerprints(item_grams, ["item_id"])), ["item_id", "block", "value"])
-        .select(*key)
-        .distinct()
-    )
-    both = window_grams.join(near, key, "left_semi").select(*key, "gram", F.col("weight").alias("own"), F.lit(0).alias("wanted"))
-    wanted_grams = near.join(item_grams, "item_id").select(*key, "gram", F.lit(0).alias("own"), F.col("weight").alias("wanted"))
+    own_grams = window_grams.select(*key, "gram", F.col("weight").alias("own"), F.lit(0).alias("wanted"))
+    wanted_grams = shared.select(*key).distinct().join(item_grams, "item_id").select(*key, "gram", F.lit(0).alias("own"), F.col("weight").alias("wanted"))
     matched = (
-        both.union(wanted_grams)
+        own_grams.union(wanted_grams)
         .groupBy(*key, "gram")
         .agg(F.sum("own").alias("own"), F.sum("wanted").alias("wanted"))
         .groupBy(*key)
