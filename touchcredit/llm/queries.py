@@ -8,8 +8,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm import byte_bpe, decontaminate, html_text, language, near_duplicates, neighbours, quality, token_counts, warc
-from touchcredit.sources.sinks import shared_dir
+from touchcredit.llm import (
+    byte_bpe,
+    credentials,
+    decontaminate,
+    html_text,
+    language,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeats,
+    token_counts,
+    vector_codes,
+    warc,
+)
+from touchcredit.sources.sinks import materialize, shared_dir
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -91,3 +104,46 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold the text of a benchmark item."""
     return decontaminate.find_passages(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+_CODED = "vec_id bigint, code string, error bigint, label_error bigint, codebooks_sha256 string"
+
+
+def coded_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte code of every vector, its error, and the summed error of the vectors with its label."""
+    vectors = read(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.learn(vectors)
+    if books is None:
+        return spark.createDataFrame([], _CODED)
+    coded = materialize(vector_codes.encode(vectors, books).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label"))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's repeated word sequences: their number, the most repeated one, and digests of all and of the text without them."""
+    found = repeats.find_runs(documents.select("doc_id", "text"))
+    # Two exact quotients of word counts differ by more than a double's precision.
+    best = F.array_min(
+        F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("rank"), r["start"], r["period"], r["length"]))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_best", best).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(F.col(f"_best.{name}").alias(name) for name in ("start", "length", "period")),
+        F.expr("(1000 * _best.length) div _best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each known format, a digest of those, and where all of them are."""
+    found = credentials.scan(read(spark, source_dir, "documents").select("doc_id", "text"))
+    formats = [name for name, *_ in credentials.FORMATS]
+    known = F.filter("credentials", lambda c: c["kind"].isin(formats))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda c: F.concat_ws(":", c["kind"], c["start"], c["end"])), ",")
+    counts = [F.size(F.filter("credentials", lambda c, n=name: c["kind"] == n)).cast("bigint").alias(f"n_{name}") for name in formats]
+    return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("credentials")).alias("spans"))
