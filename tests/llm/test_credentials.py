@@ -57,15 +57,16 @@ def test_dense_strings_and_allow_list():
     assert found("a1B-" * 20_000 + "!") == []
 
 
-def test_every_document(spark, sf_small):
-    texts = {r["doc_id"]: r["text"] or "" for r in queries.read(spark, sf_small, "documents").collect()}
-    rows = {r["doc_id"]: r for r in queries.document_credentials(spark, sf_small).collect()}
+def test_every_document(spark, sf_mid):
+    texts = {r["doc_id"]: r["text"] or "" for r in queries.read(spark, sf_mid, "documents").collect()}
+    rows = {r["doc_id"]: r for r in queries.document_credentials(spark, sf_mid).collect()}
     assert rows.keys() == texts.keys()
     for i, text in texts.items():
         keys = [m for m in re.findall(r"[0-9a-f]+", text) if len(m) >= 24]
-        assert rows[i]["n_hex"] == len(keys)
+        assert rows[i]["n_hex"] == len(keys) and rows[i]["n_assign"] == len(re.findall(r'(?i)token = "[0-9a-f]{6,}', text))
         spans = [span.split(":") for span in rows[i]["spans"].split(",") if span]
         assert [text[int(a) : int(b)] for kind, a, b in spans if kind == "hex"] == keys
+    assert sum(r["n_hex"] for r in rows.values()) > 10
 
 
 def test_odd_rows(spark):

@@ -143,7 +143,14 @@ def document_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in every document: how many of each known format, a digest of those, and where all of them are."""
     found = credentials.scan(read(spark, source_dir, "documents").select("doc_id", "text"))
     formats = [name for name, *_ in credentials.FORMATS]
-    known = F.filter("credentials", lambda c: c["kind"].isin(formats))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda c: F.concat_ws(":", c["kind"], c["start"], c["end"])), ",")
-    counts = [F.size(F.filter("credentials", lambda c, n=name: c["kind"] == n)).cast("bigint").alias(f"n_{name}") for name in formats]
-    return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("credentials")).alias("spans"))
+    counts = [F.size(_of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in formats]
+    digest = F.sha2(_listed(_of_kinds(*formats)).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), _listed(F.col("credentials")).alias("spans"))
+
+
+def _of_kinds(*names: str) -> Column:
+    return F.filter("credentials", lambda c: c["kind"].isin(*names))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda c: F.concat_ws(":", c["kind"], c["start"], c["end"])), ",")
