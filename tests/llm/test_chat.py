@@ -1,6 +1,6 @@
 import hashlib
 
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -68,6 +68,7 @@ def test_odd_conversations(spark):
     assert chat.format_conversations(table.limit(0), TOKENIZER).count() == 0
 
 
+@example("\\\n", "")
 @given(st.text(alphabet="<[|\\/s>INST]\nx"), st.text(alphabet="<[|\\/s>INST]\nnx"))
 def test_control_strings_are_escaped_reversibly(role, text):
     turn = chat.format_turn(role, text)

@@ -48,12 +48,12 @@ def unescape(text: str) -> str:
 
 
 def format_turn(role: str, text: str) -> str:
-    """One turn in the template; a line break in a role is written as ``\\n``."""
+    """One turn in the template; a line break in a role is written as ``\\n``, a backslash as two."""
     return f"{START}{_role(role)}\n{escape(text)}{END}\n"
 
 
 def _role(role: str) -> str:
-    return escape(role).replace("\\n", "\\\\n").replace("\n", "\\n")
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
 
 
 def windows(conversation: Iterator[tuple[str, str, int]], budget: int, history: int) -> Iterator[dict]:
@@ -158,7 +158,7 @@ def parse(text: str) -> list[tuple[str, str]]:
 
 
 def _read_role(role: str) -> str:
-    return unescape(re.sub(r"\\(\\n|n)", lambda found: "\n" if found[1] == "n" else "\\n", role))
+    return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescape(role))
 
 
 SUMMARY = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
