@@ -82,3 +82,57 @@ def test_odd_payloads(spark, tmp_path):
     assert chunks.agg(F.max("chunk")).first()[0] == 7
     warc.write(pages.limit(0), str(tmp_path / "none"))
     assert warc.read_records(spark, str(tmp_path / "none")).count() == 0
+
+
+def words(seed: int, n: int) -> str:
+    return " ".join(f"w{seed}x{i * 7 % 31}" for i in range(n))
+
+
+def mixed_pages() -> list[tuple[str, str]]:
+    """Made-up pages of several layouts, each with the text that belongs to it."""
+    pages = []
+    for i in range(12):
+        title, one, two, side = words(i, 4), words(i + 100, 40), words(i + 200, 25), words(i + 300, 30)
+        right = f"{title} {one} {two}"
+        menu = f"<nav><ul><li>Home<li>{words(i + 400, 5)}</ul></nav>"
+        pages += [
+            (f"<html><body>{menu}<article><h1>{title}</h1><p>{one}</p><p>{two}</p></article><footer>{side}</footer></body></html>", right),
+            (f"<html><body><div>{side}</div><article><h1>{title}</h1><p>{one}<p>{two}</article></body></html>", right),
+            (f"<html><body>{side}<article><header><h1>{title}</h1></header><p>{one}<p class=advert>{side}<p>{two}</article></body></html>", right),
+            (
+                f"""<html><body class="single has-sidebar"><div class="content-sidebar-wrap">{menu}<main><h1>{title}</h1>{one}
+                <div class="ad-slot">{words(i + 500, 9)}</div><p>{two}</main><div class=sidebar>{side}</div></div></body></html>""",
+                right,
+            ),
+            (
+                f"""<html><body><div class="entry-content"><h2>{title}</h2><ul><li>{one}<li class="comment">{side}<li>{two}</ul></div>
+                <ol class="comment-list"><li><article class="comment-body">{side}</article></ol></body></html>""",
+                right,
+            ),
+            (
+                f"""<html><body><div class="teaser-box">{side}</div><article>{one}<div class="comments-area">{side} {side} {side}</div></article>
+                <div class="related-posts"><article>{words(i + 600, 8)}</article></div></body></html>""",
+                one,
+            ),
+            (f"<html><body><div class=sidebar-layout><p>{one}</p><p>{two}</p></div></body></html>", f"{one} {two}"),
+        ]
+    return pages
+
+
+def test_layouts_learned_together(spark):
+    pages = mixed_pages()
+    rows = [(i, page, "x") for i, (page, _) in enumerate(pages)] + [(0, pages[0][0], "x"), (-1, None, "x"), (None, "", "x")]
+    table = spark.createDataFrame(rows, "page_id bigint, html string, text string")
+    found = html_text.extract(table, html_text.learn(table)).collect()
+    right = {i: text for i, (_, text) in enumerate(pages)} | {-1: "", None: ""}
+    assert len(found) == len(rows)
+    assert [(r["page_id"], r["text"]) for r in found if r["text"] != right[r["page_id"]]] == []
+    assert html_text.extract(table.limit(0), html_text.learn(table.limit(0))).count() == 0
+
+
+def test_one_page_with_words_before_its_article(spark, sf_small):
+    pages = queries.read(spark, sf_small, "pages").select("page_id", "html")
+    odd = spark.createDataFrame([(-1, f"<html><body>{words(1, 30)}<article>{words(2, 50)}</article></body></html>")], pages.schema)
+    every = pages.union(odd)
+    texts = {r["page_id"]: r["text"] for r in html_text.extract(every, html_text.learn(every)).collect()}
+    assert texts == {r["page_id"]: article(r["html"]) for r in every.collect()}
