@@ -179,6 +179,17 @@ def spend_running_total(staged_spend: DataFrame) -> DataFrame:
     )
 
 
+def spend_pacing(staged_spend: DataFrame) -> DataFrame:
+    """Spend of the month to date per series and day, and the month's total if it goes on like that."""
+    day = F.col("spend_date")
+    daily = staged_spend.where(day.isNotNull()).groupBy("channel", "campaign", "spend_date").agg(_decimal_sum("spend_usd").alias("_d"))
+    month = Window.partitionBy("channel", "campaign", F.trunc("spend_date", "month")).orderBy("spend_date")
+    so_far = F.sum("_d").over(month.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("double")
+    return daily.select("channel", "campaign", "spend_date", so_far.alias("month_to_date_spend")).withColumn(
+        "projected_month_spend", F.col("month_to_date_spend") / F.day(day) * F.day(F.last_day(day))
+    )
+
+
 def daily_kpis(report: DataFrame, credited: DataFrame) -> DataFrame:
     """Company-wide daily spend, impressions, revenue per model, buyers and blended ROAS."""
     per_day = report.groupBy("report_date").agg(

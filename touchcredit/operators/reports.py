@@ -104,11 +104,11 @@ def cpa(spend: Column, users: Column) -> Column:
     return ratio_money(spend, users)
 
 
-def with_kpis(joined: DataFrame) -> DataFrame:
-    """Add ROAS per model, CPM and CPA to a joined revenue and spend table.
+def kpi_columns() -> dict[str, Column]:
+    """ROAS per model, CPM and CPA over the columns of a joined revenue and spend table.
 
     Same rules as :func:`roas`, :func:`report_cpm` and :func:`cpa`, written as
-    parsed expressions over the joined columns.
+    parsed expressions.
     """
     kpis = {f"roas_{m}": ratio_money_expr(f"revenue_{m}", "total_spend") for m in MODELS}
     kpis["cpm"] = F.expr(
@@ -116,7 +116,12 @@ def with_kpis(joined: DataFrame) -> DataFrame:
         f"CAST({cents_sql('total_spend / CAST(total_impressions AS DOUBLE) * 1000.0D')} AS DOUBLE) / 100.0D END"
     )
     kpis["cpa_linear"] = ratio_money_expr("total_spend", "converted_users")
-    return joined.withColumns(kpis).select(*REPORT_COLUMNS)
+    return kpis
+
+
+def with_kpis(joined: DataFrame) -> DataFrame:
+    """Add ROAS per model, CPM and CPA to a joined revenue and spend table."""
+    return joined.withColumns(kpi_columns()).select(*REPORT_COLUMNS)
 
 
 def sort_report(df: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:

@@ -3,11 +3,13 @@
 Each ``sql/<job>.sql`` states what one job returns in plain SQL over the raw
 sources, read as tables named ``raw_events``, ``conversions``, ``ad_spend``
 and ``raw_event_lines``. The text follows the same rounding rule as the jobs
-(half away from zero, to the cent) so results can be compared exactly.
+(half away from zero, to the cent) so results can be compared exactly. ``{job}``
+in a text stands for the SQL of that other job.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 #: Jobs known under a second name, which share their SQL.
@@ -31,4 +33,5 @@ def available() -> list[str]:
 
 def load(name: str) -> str:
     """The reference SQL text of job ``name``."""
-    return resources.files("touchcredit.plans").joinpath("sql", f"{SAME_AS.get(name, name)}.sql").read_text()
+    text = resources.files("touchcredit.plans").joinpath("sql", f"{SAME_AS.get(name, name)}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda job: load(job[1]), text)
