@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from touchcredit.sources.csv_lines import format_line, is_well_formed, raw_fields, unquote
+from touchcredit.sources.csv_lines import format_line, raw_fields, unquote
 
 # Made-up field values: any text of commas, quotes, spaces, letters and other characters, or NULL.
 value = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list(' ,"ab\tçx1')), max_size=8))
@@ -17,12 +17,12 @@ def test_format_then_parse_gives_the_values_back(spark, rows):
     lines = df.select(format_line([F.col("a"), F.col("b"), F.col("c")]).alias("line"))
     fields = raw_fields(F.col("line"))
     back = lines.select(
-        is_well_formed(F.col("line")).alias("ok"),
+        F.size(fields).alias("n"),
         *[
             F.when(F.get(fields, i) == "", F.lit(None).cast("string")).otherwise(unquote(F.get(fields, i))).alias(n)
             for i, n in enumerate("abc")
         ],
     ).collect()
-    assert all(r["ok"] for r in back)
+    assert all(r["n"] == 3 for r in back)
     got = sorted(((r["a"], r["b"], r["c"]) for r in back), key=repr)
     assert got == sorted(rows, key=repr)

@@ -43,17 +43,20 @@ def test_export_lines_parse_quotes_and_reject_bad_lines(spark):
         ("f1", 7, 's5,,,"",x,mobile,/home,-12'),
         ("f1", 7, 's5,,,"",x,mobile,/home,-12'),
         ("f1", 8, 's6,u"1,2024-01-02 03:04:05,email,x,mobile,/home,1'),
-        ("f1", 9, '"s7,u1,2024-01-02 03:04:05,email,x,mobile,/home,1'),
+        ("f1", 9, '"s7,u1,2024-01-02 03:04:05,"em"ail,"x"y",mobile,"/home,1'),
+        ("f1", 10, 's8,u1,2024-01-02 03:04:05,email,"a,b",mobile,"/x""",1,'),
+        ("f1", 11, f's9,u1,2024-01-02 03:04:05,email,"{"a," * 20_000}""",mobile,/home,9223372036854775808'),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     parsed = LD.parse_export_lines(df)
     valid = {r["line_no"]: r for r in LD.valid_rows(parsed).collect()}
-    assert sorted(valid) == [2, 7, 8] and valid[8]["user_id"] == 'u"1'
+    assert sorted(valid) == [2, 7, 8, 9] and valid[8]["user_id"] == 'u"1'
+    assert [valid[9][c] for c in ("session_id", "channel", "campaign", "page_visited")] == ['"s7', '"em"ail', '"x"y"', '"/home']
     assert valid[2]["channel"] == " Email " and valid[2]["campaign"] == 'spring, "big" sale'
     assert valid[2]["event_timestamp"] == dt.datetime(2024, 1, 2, 3, 4, 5)
     assert valid[7]["user_id"] is None and valid[7]["channel"] is None and valid[7]["session_duration_seconds"] == -12
     reasons = {r["line_no"]: r["reason"] for r in LD.invalid_lines(parsed).collect()}
-    assert reasons == {3: "bad_timestamp", 4: "bad_duration", 5: "wrong_field_count", 9: "malformed_quotes"}
+    assert reasons == {3: "bad_timestamp", 4: "bad_duration", 5: "field_count", 10: "field_count", 11: "bad_duration"}
 
 
 def test_loader_loads_each_file_once(spark, sf_small):

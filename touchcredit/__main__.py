@@ -16,11 +16,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from touchcredit.plans import core, incremental, models, operators, planning, publish, reports
+from touchcredit.plans import core, incremental, models, operators, planning, publish, reports, upkeep
 from touchcredit.sources.sinks import write_version
 from touchcredit.streaming import jobs as streams
 
-_MODULES = (core, reports, models, planning, operators, publish, incremental, streams)
+_MODULES = (core, reports, models, planning, operators, publish, upkeep, incremental, streams)
 
 
 def jobs() -> dict[str, object]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.sources.csv_lines import is_well_formed, raw_fields, unquote
+from touchcredit.sources.csv_lines import raw_fields, unquote
 from touchcredit.sources.schemas import EXPORT_COLUMNS
 
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -45,8 +45,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     ts = F.when(ts_text.rlike(TIMESTAMP_TEXT), ts_text.try_cast("timestamp_ntz"))
     duration = F.when(duration_text.rlike(INTEGER_TEXT), duration_text.try_cast("bigint"))
     reason = (
-        F.when(~is_well_formed(F.col("line")), F.lit("malformed_quotes"))
-        .when(F.size("_fields") != len(EXPORT_COLUMNS), F.lit("wrong_field_count"))
+        F.when(F.size("_fields") != len(EXPORT_COLUMNS), F.lit("field_count"))
         .when(ts_text.isNotNull() & ts.isNull(), F.lit("bad_timestamp"))
         .when(duration_text.isNotNull() & duration.isNull(), F.lit("bad_duration"))
     )

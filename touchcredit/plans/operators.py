@@ -35,8 +35,7 @@ def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend lines written as CSV and bulk-loaded back under the declared schema.
 
-    The CSV keeps leading and trailing spaces; an empty field loads as NULL,
-    so an empty-string value comes back as NULL.
+    The CSV keeps leading and trailing spaces, and NULL apart from the empty string.
     """
     spend = read_source(spark, "ad_spend", source_dir)
     version = write_version(

@@ -173,14 +173,27 @@ def load_event_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_export_lines(spark, lines, loads).select(*EXPORT_COLUMNS, "file_name", "line_no")
 
 
+def loaded_touches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Touches of all landed export files as rows of the touch log, after loading files not loaded before.
+
+    ``loaded_at`` is the time at which a file's batch was started.
+    """
+    load_event_csv(spark, source_dir)
+    committed = _committed_batches(spark, f"{table_root(spark, source_dir)}/raw_event_loads")
+    if not committed:
+        return spark.createDataFrame([], RAW_EVENTS)
+    batch = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)\d{9}-", 1).cast("bigint")
+    started = F.timestamp_seconds(batch).cast("timestamp_ntz")
+    rows = spark.read.schema(_LOADED_SCHEMA).parquet(*[f"{b}/rows" for b in committed])
+    return rows.select(*EXPORT_COLUMNS, started.alias("loaded_at"))
+
+
 def quarantined_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of landed export files that failed validation, with the reason."""
-    loads = f"{table_root(spark, source_dir)}/raw_event_loads"
-    committed = _committed_batches(spark, loads)
+    """Lines of landed export files that failed validation, with the reason, after loading files not loaded before."""
+    load_event_csv(spark, source_dir)
+    committed = _committed_batches(spark, f"{table_root(spark, source_dir)}/raw_event_loads")
     schema = "file_name string, line_no bigint, line string, reason string"
-    if not committed:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{b}/quarantine" for b in committed])
+    return spark.read.schema(schema).parquet(*[f"{b}/quarantine" for b in committed]) if committed else spark.createDataFrame([], schema)
 
 
 def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Touch exports land as text lines, and the dashboard export must control
 quoting field by field, so both directions are written with built-in string
-functions that run inside the JVM: a line is checked against the CSV field
-grammar with one regular expression, split into raw fields with another,
-and each field is unquoted (outer quotes removed, doubled quotes undone).
-A quoted empty field stays distinguishable from an unquoted one.
+functions that run inside the JVM. A field is quoted if double quotes wrap it
+whole, with doubled quotes inside; any other quote is ordinary text. A quoted
+empty field stays distinguishable from an unquoted one.
 """
 
 from __future__ import annotations
@@ -15,28 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted field with doubled inner quotes, or text without commas
-# that doesn't start with a quote. Possessive quantifiers keep matching linear.
-_FIELD = r'(?:"(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+)'
-# A whole line made only of well-formed fields separated by commas.
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
-# Each field with the comma before it; lines are prefixed with one comma.
-_FIELD_WITH_SEPARATOR = r',("(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+)'
-
-
-def is_well_formed(line: Column) -> Column:
-    """True when the line is a sequence of well-formed CSV fields."""
-    return line.rlike(LINE_PATTERN)
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# A field with the comma after it; lines are given one more comma at their end.
+_FIELD_WITH_SEPARATOR = rf"({_QUOTED}|[^,]*+),"
 
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written, quotes included (array of strings)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_WITH_SEPARATOR), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_WITH_SEPARATOR), 1)
 
 
 def is_quoted(field: Column) -> Column:
-    """True for a field written inside double quotes."""
-    return field.startswith('"')
+    """True for a field wrapped in double quotes."""
+    return field.rlike(rf"\A{_QUOTED}\z")
 
 
 def unquote(field: Column) -> Column:

@@ -32,30 +32,34 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     return spark.read.schema(schema).parquet(source_path(location, name))
 
 
-def load_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Bulk-load CSV files into a typed source.
+_CSV = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "\0"}
+
+
+def read_csv_files(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """CSV files with exactly the columns of ``schema``, in its order and types.
 
-    One header line per file is skipped, fields may be wrapped in double quotes
-    with inner quotes doubled, and an empty field is NULL. Malformed rows fail
-    the load instead of turning into silent NULLs. The header says which columns
-    the files hold; a missing column is NULL, a missing ``loaded_at`` the time of
-    this call.
+    Every file starts with a header line, which must name the columns. Fields may be
+    wrapped in double quotes, with inner quotes doubled, and then hold commas and line
+    breaks. An unquoted empty field is NULL and ``""`` the empty string. A value that does
+    not fit its type, or a line with another number of fields, fails the read. As text may
+    hold line breaks, one task reads a whole file: deliver a large table as many files.
     """
-    full = SOURCE_SCHEMAS[name]
-    held = spark.read.options(header=True, quote='"', escape='"').csv(path).columns
-    schema = T.StructType([full[column] for column in held])
-    loaded = (
+    return (
         spark.read.schema(schema)
-        .options(
-            header=True,
-            quote='"',
-            escape='"',
-            mode="FAILFAST",
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-            dateFormat="yyyy-MM-dd",
-        )
+        .options(**_CSV, enforceSchema=False, mode="FAILFAST", timestampNTZFormat="yyyy-MM-dd HH:mm:ss", dateFormat="yyyy-MM-dd")
         .csv(path)
     )
+
+
+def load_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Bulk-load CSV files into a typed source (see :func:`read_csv_files`).
+
+    The header of the first file says which columns the files hold, and all others must
+    agree with it. A missing column is NULL, a missing ``loaded_at`` the time of this call.
+    """
+    full = SOURCE_SCHEMAS[name]
+    held = spark.read.options(**_CSV).csv(path).columns
+    loaded = read_csv_files(spark, T.StructType([full[column] for column in held]), path)
     now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" "))
     missing = {f.name: (now if f.name == "loaded_at" else F.lit(None)).cast(f.dataType) for f in full if f.name not in held}
     return loaded.withColumns(missing).select(full.names) if missing else loaded

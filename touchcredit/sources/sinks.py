@@ -18,13 +18,17 @@ import hashlib
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
 #: Folders written by this process and when each was finished (epoch seconds).
 _MADE_HERE: dict[str, float] = {}
+#: Where intermediate results go instead of the shared folder's common area.
+_INTERMEDIATE: ContextVar[str | None] = ContextVar("intermediate", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -161,6 +165,28 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+@contextmanager
+def intermediate_results_in(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Keep what ``materialize`` stores inside the block under ``folder`` and delete it at the end of the block."""
+    made = f"{folder}/{uuid.uuid4().hex}"
+    outer = _INTERMEDIATE.set(made)
+    try:
+        yield
+    finally:
+        _INTERMEDIATE.reset(outer)
+        delete_folder(spark, made)
+        for path in [path for path in _MADE_HERE if path.startswith(f"{made}/")]:
+            del _MADE_HERE[path]
+
+
+def remove_earlier_versions(spark: SparkSession, table_path: str) -> None:
+    """Delete the versions of a table that this process wrote before its newest one."""
+    for path in [path for path in _MADE_HERE if path.rsplit("/", 1)[0] == table_path]:
+        if path != latest_version(spark, table_path):
+            delete_folder(spark, path)
+            del _MADE_HERE[path]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it read back.
 
@@ -169,7 +195,7 @@ def materialize(df: DataFrame) -> DataFrame:
     the plan a single time (an eager RDD checkpoint would run it twice).
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/touchcredit/materialized/{uuid.uuid4().hex}"
+    path = f"{_INTERMEDIATE.get() or f'{shared_dir(spark)}/touchcredit/materialized'}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     _MADE_HERE[path] = time.time()
     return spark.read.schema(df.schema).parquet(path)
