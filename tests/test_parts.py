@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from touchcredit.operators import journeys as J
-from touchcredit.operators.parts import PART, in_parts, rank_within_key
+from touchcredit.operators.parts import PART, in_parts, next_within_key, rank_within_key
 from touchcredit.operators.sessions import visits
 from touchcredit.plans import core
 
@@ -56,6 +56,16 @@ def test_a_user_with_many_orders(spark):
     assert own.agg(F.count("*"), F.max("touchpoint_position")).first() == (300, 1)
 
 
+def test_visits_of_repeated_rows(spark):
+    """Every touch occurs three times; each hour is a visit of its own, however equal rows are sorted."""
+    rows = [(f"u{i % 50}", f"{i // 50:03}", i // 50) for i in range(2_000)] * 3
+    time = F.timestamp_add("HOUR", F.col("h"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    touches = spark.createDataFrame(rows, "user_id string, session_id string, h int").repartition(7)
+    touches = touches.select("user_id", "session_id", time.alias("event_timestamp"), F.lit("email").alias("channel"))
+    for _ in range(3):
+        assert visits(touches).agg(F.count("*"), F.min("touches"), F.max("touches")).first() == (2_000, 3, 3)
+
+
 def test_visits_do_not_depend_on_the_parts(spark, sf_small):
     touches = core.staged_events(spark, sf_small)
     many = sorted(map(tuple, visits(touches).collect()), key=repr)
@@ -64,3 +74,19 @@ def test_visits_do_not_depend_on_the_parts(spark, sf_small):
         assert sorted(map(tuple, visits(touches).collect()), key=repr) == many
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
+
+
+def test_next_value_lies_in_any_later_part(spark):
+    """A value at every thousandth time and one at the very end are found from all rows before them."""
+    value = F.when((F.col("t") % 1_000 == 0) | (F.col("t") == 9_999), F.col("t"))
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("u"), F.floor(F.col("id") / 2).cast("int").alias("t"))
+    rows = rows.where("u = 0 OR t < 5000 OR t = 9999")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = next_within_key(rows, "u", ("t",), value, "next").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == 15_001
+    for u, t, following in found:
+        ahead = -(-t // 1_000) * 1_000
+        assert following == (9_999 if ahead > (9_000 if u == 0 else 4_000) else ahead)

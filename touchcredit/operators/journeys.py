@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.operators.parts import rank_within_key
+from touchcredit.operators.parts import next_within_key, rank_within_key
 
 # Order of a user's touches when numbering positions, ascending with NULLs last.
 JOURNEY_ORDER: tuple[str, ...] = (
@@ -163,31 +163,20 @@ def order_journeys(
     """One journey per order instead of per user.
 
     A user's distinct orders are ranked by time, then value (``order_seq``).
-    A touch belongs to the first order at or after it, that is to the order
-    whose time window ``(previous order time, order time]`` contains it, so
-    each touch joins at most one order; touches after the last order belong to
-    none. Positions are numbered per (user, order) in the journey order.
+    A touch belongs to the first order at or after it; touches after the last
+    order belong to none. Touches and orders are merged in time order, so each
+    touch finds its order without being compared with the others. Positions are
+    numbered per (user, order) in the journey order.
     """
     distinct_orders = staged_conversions.select("user_id", "conversion_timestamp", "order_value").distinct()
     numbered = rank_within_key(
         distinct_orders, "user_id", ("conversion_timestamp", "order_value"), "order_seq", "_orders"
-    ).select("user_id", "conversion_timestamp", "order_value", "order_seq")
-    previous = numbered.select(
-        F.col("user_id").alias("_pu"),
-        (F.col("order_seq") + 1).alias("_pseq"),
-        F.col("conversion_timestamp").alias("_previous_order"),
-    )
-    orders = numbered.join(
-        previous, (F.col("user_id") == F.col("_pu")) & (F.col("order_seq") == F.col("_pseq")), "left"
-    ).drop("_pu", "_pseq")
-    cond = (
-        (F.col("t.user_id") == F.col("o.user_id"))
-        & (F.col("t.event_timestamp") <= F.col("o.conversion_timestamp"))
-        & (F.col("o._previous_order").isNull() | (F.col("t.event_timestamp") > F.col("o._previous_order")))
-    )
-    matched = staged_events.alias("t").join(orders.alias("o"), cond, "inner").select(
-        "t.*", "o.order_seq", "o.conversion_timestamp", "o.order_value"
-    )
+    ).select("user_id", F.col("conversion_timestamp").alias("_at"), F.struct("order_seq", "conversion_timestamp", "order_value").alias("_order"))
+    # At the same time touches come before orders, and orders in their sequence.
+    merged = staged_events.withColumn("_at", F.col("event_timestamp")).unionByName(numbered, allowMissingColumns=True)
+    sequence = merged.withColumn("_seq", F.coalesce("_order.order_seq", F.lit(0)))
+    placed = next_within_key(sequence, "user_id", ("_at", "_seq", "session_id"), F.col("_order"), "_order")
+    matched = placed.where("_seq = 0 AND _order IS NOT NULL").select(*staged_events.columns, "_order.*")
     ranked = rank_within_key(
         matched, ["user_id", "order_seq"], JOURNEY_ORDER, "touchpoint_position", "total_touchpoints"
     )

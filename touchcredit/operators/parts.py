@@ -92,3 +92,19 @@ def key_totals(df: DataFrame, key: str, sums: Mapping[str, Column]) -> DataFrame
     """Attach key-wide totals of ``sums`` to every row: sums with a partial step per task, joined back."""
     totals = df.groupBy(key).agg(*(total.alias(name) for name, total in sums.items()))
     return df.join(totals, key)
+
+
+def next_within_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``, the first non-NULL ``value`` at or after each row of its key in ``order``.
+
+    Rows of a key that lies in several parts look into the later parts only through
+    one value per part.
+    """
+    keys = _keys(key)
+    rows = in_parts(df.withColumn(name, value), keys, order)
+    per_part = rows.groupBy(*keys, PART).agg(F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias("_first"))
+    later = Window.partitionBy(*keys).orderBy(PART).rowsBetween(1, Window.unboundedFollowing)
+    spanning = per_part.select(*keys, PART, F.first("_first", ignorenulls=True).over(later).alias("_later")).where("_later IS NOT NULL")
+    onward = Window.partitionBy(*keys, PART).orderBy(*asc_nulls_last(order)).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    local = rows.withColumn(name, F.first(name, ignorenulls=True).over(onward))
+    return local.join(F.broadcast(spanning), [*keys, PART], "left").withColumn(name, F.coalesce(name, "_later")).drop("_later", PART)

@@ -15,9 +15,14 @@ from touchcredit.functions.money import cents_sql, from_cents
 
 
 def _matches(touches: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each touch with every order of its user at or after it."""
+    """Each touch with every order of its user at or after it.
+
+    The id comes back as a new expression. Grouping by it then adds an exchange, without
+    which adaptive execution could not split the join's task for a user with very many touches.
+    """
     own = orders.select("user_id", "conversion_timestamp", "order_value")
-    return touches.join(own, "user_id").where("event_timestamp <= conversion_timestamp")
+    matched = touches.join(own, "user_id").where("event_timestamp <= conversion_timestamp")
+    return matched.withColumn("user_id", F.concat("user_id", F.lit("")))
 
 
 def _month(time: Column) -> Column:

@@ -51,7 +51,9 @@ def visits(touches: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     numbered = flagged.join(slices, ["user_id", PART]).withColumn(
         "_new", F.when(F.col("_first"), F.col("_first_new")).otherwise(F.col("_inner_break"))
     )
-    running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of repeated rows, the one that starts the visit counts first.
+    repeats_last = Window.partitionBy("user_id", PART).orderBy(*[F.col(c).asc_nulls_last() for c in VISIT_ORDER], F.desc("_new"))
+    running = repeats_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = numbered.withColumn("_visit", F.col("_offset") + F.sum(F.col("_new").cast("bigint")).over(running))
     key = nulls_last_key(VISIT_ORDER, payload=["channel"])
     return numbered.groupBy("user_id", "_visit").agg(
