@@ -89,3 +89,31 @@ def test_streams_over_several_loads_and_a_stopped_batch(spark, tmp_path, monkeyp
         counts = first.groupBy("window_start", "channel").agg({"*": "count", "user_id": "approx_count_distinct"})
         hourly = jobs.stream_hourly_channel_counts(spark, source)
         assert _rows(hourly.select("window_start", "channel", "touches")) == _rows(counts.select("window_start", "channel", "count(1)"))
+
+
+def test_closed_hours_leave_the_state(spark, tmp_path):
+    """Batches in load order, with repeats of sessions from hours that closed days ago, late rows and ties at a batch's edge."""
+    base, kind = str(tmp_path / "state"), SOURCE_SCHEMAS["raw_events"]
+
+    def row(session, user, hour, lag, channel="email"):
+        at = T0 + dt.timedelta(hours=hour, minutes=7)
+        return session, user, at, channel, None, "mobile", "/", 5, at + dt.timedelta(hours=lag)
+
+    late = row("late", "a", 1, 49)
+    tied = [row("tied", "b", 40, 1, channel) for channel in ("referral", "direct")]
+    batches = [
+        [row("s1", "a", 0, 1), row("s2", "b", 0, 2), row("s3", None, 1, 1), tied[0]],
+        [tied[1], late, row("s1", "c", 45, 8), row("s4", "a", 53, 1)],
+        [row("s2", "c", 100, 1), row("s5", "c", 101, 1), row("late", "a", 101, 1), row(None, "c", 101, 1)],
+    ]
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # a batch that is delivered again changes nothing
+            jobs.hourly_batch(spark, base, spark.createDataFrame(rows, kind), number)
+        everything = spark.createDataFrame([r for batch in batches[: number + 1] for r in batch], kind)
+        right = jobs._counted(PR.pick_per_session(everything, latest=False)).groupBy("window_start", "channel").count()
+        counts = jobs._committed(spark, base, "counts", "counts", jobs.HOURLY_SCHEMA)
+        assert _rows(counts.select("window_start", "channel", "touches")) == _rows(right)
+    tag = jobs.committed_tag(spark, f"{base}/counts")
+    assert {r["session_id"] for r in jobs.at_tag(spark, f"{base}/open", tag).collect()} == {"s5"}
+    seen = jobs.read_buckets(spark, f"{base}/seen", tag)
+    assert seen.columns == ["session_id"] and {r[0] for r in seen.collect()} == {"s1", "s2", "s3", "s4", "late", "tied"}

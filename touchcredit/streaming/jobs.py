@@ -37,7 +37,7 @@ from touchcredit.plans.incremental import at_tag, changed_rows, committed_tag, r
 from touchcredit.sources.buckets import all_but, buckets_of, read_buckets, write_buckets
 from touchcredit.sources.readers import source_path
 from touchcredit.sources.schemas import RAW_EVENTS, SOURCE_SCHEMAS
-from touchcredit.sources.sinks import child_folders, path_exists, table_root
+from touchcredit.sources.sinks import child_folders, materialize, path_exists, table_root, write_version
 
 VISIT_SCHEMA = "user_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, touches bigint, first_channel string"
 HOURLY_SCHEMA = "window_start timestamp_ntz, channel string, touches bigint, users bigint"
@@ -168,43 +168,51 @@ def _counted(first_rows: DataFrame) -> DataFrame:
     )
 
 
+def _closed(latest: Column) -> Column:
+    """Whether a first delivery can neither change nor be joined by others of its hour that count.
+
+    Rows arrive in the order of ``loaded_at``, so all that follow were loaded at ``latest`` or after.
+    """
+    hour_ends = F.timestamp_add("HOUR", F.lit(1 + MAX_LATENESS_HOURS), _hour(F.col("event_timestamp")))
+    return (F.col("loaded_at") < latest) & F.coalesce(hour_ends <= latest, F.lit(True))
+
+
 def hourly_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch to the first-delivery table and restate the hours it touches.
+    """Count one micro-batch's first deliveries and restate the open hours.
 
-    An hour closes ``MAX_LATENESS_HOURS`` after it ends: rows arriving later
-    are ignored by rule, so only open hours can change.
+    ``open`` holds the first deliveries of hours that can still change. An hour closes
+    ``MAX_LATENESS_HOURS`` after it ends: its counts stay as they are, and of its
+    deliveries only the session ids are kept, in ``seen``, to know repeats by.
     """
     tag = _tag(batch_id)
     committed = committed_tag(spark, f"{base}/counts")
     if committed is not None and committed >= tag:
         return
-    candidates = PR.pick_per_session(batch, latest=False)
-    sessions = buckets_of(candidates, ["session_id"])
-    first = read_buckets(spark, f"{base}/first", committed, sessions)
-    if first is None:
-        merged, changed_rows = candidates, candidates
-    else:
-        touched = candidates.select("session_id")
-        competing = first.join(touched, "session_id", "left_semi").unionByName(candidates)
-        winners = PR.pick_per_session(competing, latest=False)
-        merged = first.join(touched, "session_id", "left_anti").unionByName(winners)
-        changed_rows = winners.unionByName(first.join(touched, "session_id", "left_semi"))
-    windows = _counted(changed_rows).select("window_start", "channel").distinct()
-    cond = F.col("c.window_start").eqNullSafe(F.col("w.window_start")) & F.col("c.channel").eqNullSafe(F.col("w.channel"))
-    everything = _with_other_buckets(spark, f"{base}/first", committed, sessions, merged)
-    in_windows = _counted(everything).alias("c").join(windows.alias("w"), cond, "left_semi")
-    fresh = in_windows.groupBy("window_start", "channel").agg(
+    batch = batch.where(F.col("session_id").isNotNull())
+    seen = read_buckets(spark, f"{base}/seen", committed, buckets_of(batch, ["session_id"]))
+    new = batch if seen is None else batch.join(seen, "session_id", "left_anti").select(batch.columns)
+    before = at_tag(spark, f"{base}/open", committed)
+    first = materialize(PR.pick_per_session(new if before is None else before.unionByName(new), latest=False))
+    closed = _closed(F.lit(first.agg(F.max("loaded_at")).first()[0]).cast("timestamp_ntz"))
+
+    fresh = _counted(first).groupBy("window_start", "channel").agg(
         F.count(F.lit(1)).alias("touches"), F.count_distinct("user_id").alias("users")
     )
+    windows = fresh.select("window_start", "channel")
+    if before is not None:
+        windows = windows.union(_counted(before).select("window_start", "channel")).distinct()
     changed = buckets_of(windows, ["window_start", "channel"])
-    old_counts = read_buckets(spark, f"{base}/counts", committed, changed)
-    if old_counts is not None:
-        kept = old_counts.alias("c").join(windows.alias("w"), cond, "left_anti")
-        counts = kept.unionByName(fresh)
-    else:
-        counts = fresh
-    write_buckets(merged, f"{base}/first", ["session_id"], sessions, committed, tag)
-    write_buckets(counts, f"{base}/counts", ["window_start", "channel"], changed, committed, tag)
+    counts = read_buckets(spark, f"{base}/counts", committed, changed)
+    if counts is not None:
+        same = F.col("c.window_start").eqNullSafe(F.col("w.window_start")) & F.col("c.channel").eqNullSafe(F.col("w.channel"))
+        fresh = counts.alias("c").join(windows.alias("w"), same, "left_anti").unionByName(fresh)
+
+    done = first.where(closed).select("session_id")
+    added = buckets_of(done, ["session_id"])
+    known = read_buckets(spark, f"{base}/seen", committed, added)
+    write_buckets(done if known is None else known.unionByName(done), f"{base}/seen", ["session_id"], added, committed, tag)
+    write_version(first.where(~closed), f"{base}/open", tag=tag)
+    write_buckets(fresh, f"{base}/counts", ["window_start", "channel"], changed, committed, tag)
 
 
 def stream_hourly_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
