@@ -40,7 +40,9 @@ def test_planted_passages(spark):
     right = exact(docs, items)
     assert found == {key: round(value, 9) for key, value in right.items()}
     kept = {r["doc_id"] for r in decontaminate.without_passages(rows, bench).collect()}
-    assert kept == {*docs, None} - {doc_id for doc_id, _ in right}
+    assert kept == {*docs, None} - {doc_id for doc_id, item_id in right if len((items[item_id] or "").split()) >= 5}
+    everything = {r["doc_id"] for r in decontaminate.without_passages(rows, bench, min_words=1).collect()}
+    assert everything == {*docs, None} - {doc_id for doc_id, _ in right}
     assert decontaminate.find_passages(rows.limit(0), bench).count() == decontaminate.find_passages(rows, bench.limit(0)).count() == 0
 
 
@@ -61,3 +63,12 @@ def test_passages_of_the_benchmark(spark, sf_small):
     found = {(r["doc_id"], r["item_id"]) for r in queries.benchmark_passages(spark, sf_small).collect()}
     holds = {(d, i) for d, doc in texts("documents", "doc_id").items() for i, item in texts("benchmark", "item_id").items() if item in (doc or "")}
     assert holds and holds <= found
+
+
+def test_passages_in_scripts_without_spaces(spark):
+    item = "北京是中华人民共和国的首都"
+    docs = [(1, f"大家都知道{item}也是一座古老的城市。"), (2, "上海是一座很大的城市也是港口"), (3, "the"), (4, "กรุงเทพมหานครเป็นเมืองหลวง")]
+    rows = spark.createDataFrame(docs, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, item), (2, "the"), (3, "เทพมหานครเป็นเมือง")], "item_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_passages(rows, bench).collect()} == {(1, 1), (3, 2), (4, 3)}
+    assert {r["doc_id"] for r in decontaminate.without_passages(rows, bench).collect()} == {2, 3}

@@ -96,3 +96,16 @@ def test_viterbi_equals_trying_every_labelling():
         value = lambda labels: sum(own[i, x] for i, x in enumerate(labels)) - sum(a != b for a, b in zip(labels, labels[1:]))
         best = max(value(labels) for labels in np.ndindex(*[3] * n)) if n else 0
         assert abs(value(found[end - n : end].tolist()) - best) < 1e-4
+
+
+def test_many_languages_and_numbers_alone(spark):
+    """Two hundred made-up languages, each with its own letters; numbers are no letters."""
+    text = lambda i: " ".join(chr(0x4E00 + 40 * i + k) + chr(0x4E00 + 40 * i + k + 1) for k in range(30))
+    rows = [(i, text(i), f"x{i:03}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit(docs)
+    assert len(model.languages) == 200
+    assert all(r["lang_pred"] == r["lang"] for r in language.identify(docs, model).collect())
+    numbers = spark.createDataFrame([(1, "½ ²"), (2, "①②"), (3, "12 Ⅷ")], "doc_id bigint, text string")
+    assert {r["lang_pred"] for r in language.identify(numbers, model).collect()} == {"und"}
+    assert language.identify(docs.limit(0), language.fit(docs.limit(0))).count() == 0

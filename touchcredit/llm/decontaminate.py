@@ -10,15 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.sources.sinks import materialize
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Up to so many item shingles (16 bytes each) or matched documents are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
+#: Letters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def word_list(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of letters and digits; in scripts without spaces, single letters."""
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def shingles(words: Column, size: int) -> Column:
@@ -61,7 +68,7 @@ def _find(documents: DataFrame, items: DataFrame, run: int) -> DataFrame:
 
     named = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     grams = named.select("doc_id", F.posexplode(shingles(word_list(F.col("text")), run)).alias("at", "gram"))
-    shared = (
+    shared = materialize(
         grams.join(_small(placed.select("item_id", "place", "gram")), "gram")
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("place").alias("met"), F.collect_set(F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("starts"))
@@ -93,6 +100,10 @@ def _find(documents: DataFrame, items: DataFrame, run: int) -> DataFrame:
     )
 
 
-def without_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no item's passage, with all their columns; rows with a null id stay."""
-    return documents.join(find_passages(documents, items).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+def without_passages(documents: DataFrame, items: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The documents that hold no item's passage, with all their columns; rows with a null id stay.
+
+    Items of fewer than ``min_words`` words occur in ordinary text and remove nothing.
+    """
+    long_items = items.where(F.size(word_list(F.col("text"))) >= min_words)
+    return documents.join(find_passages(documents, long_items).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)

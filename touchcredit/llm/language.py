@@ -69,7 +69,8 @@ def script(word: str) -> str:
 
 def letters(word: str) -> str:
     """The word's letters in lower case."""
-    return _NOT_LETTERS.sub("", word).lower()
+    found = _NOT_LETTERS.sub("", word).lower()
+    return found if not found or found.isalpha() else "".join(filter(str.isalpha, found))  # numbers such as ½ and ②
 
 
 def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -214,8 +215,8 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
     sizes = lengths[order]
     longest = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(longest), side="left")  # texts with more than t words
-    came_from = np.zeros(scores.shape, np.int8)
-    languages = np.arange(scores.shape[1], dtype=np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
+    languages = np.arange(scores.shape[1], dtype=np.int16)
     value = np.zeros((len(sizes), scores.shape[1]), np.float32)
     for t in range(longest):
         n = active[t]
@@ -226,8 +227,8 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
         came_from[at] = np.where(stays, languages, best[:, None])
         now = np.where(stays, now, top - penalty) - top + scores[at]
         value[:n] = now
-    label = np.zeros(len(scores), np.int8)
-    current = value.argmax(axis=1).astype(np.int8)
+    label = np.zeros(len(scores), np.int16)
+    current = value.argmax(axis=1).astype(np.int16)
     for t in range(longest - 1, -1, -1):
         n = active[t]
         at = starts[:n] + t
@@ -259,7 +260,7 @@ class _Labeller:
         lengths = np.array([len(parts) for parts in cut], np.int64)
         places = np.fromiter((self._place[word] for parts in cut for word in parts), np.int64, lengths.sum())
         names = self._model.languages
-        labels = label_words(self._scores[places], lengths, self._penalty) if names else np.zeros(len(places), np.int8)
+        labels = label_words(self._scores[places], lengths, self._penalty) if names else np.zeros(len(places), np.int16)
         weight = self._size[places]
         languages, shares, spans = [], [], []
         for end, n in zip(np.cumsum(lengths), lengths):
