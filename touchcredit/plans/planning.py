@@ -1,10 +1,11 @@
-"""Jobs for planning and steering: sequences, restated months, uncertainty, dashboard totals and budgets."""
+"""Jobs for planning and steering: sequences, restated months, uncertainty, dashboard totals, budgets and customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.functions.text import normalized
+from touchcredit.operators import customers as C
 from touchcredit.operators import performance as P
 from touchcredit.operators import restatement as RS
 from touchcredit.operators import rollups as RU
@@ -40,3 +41,18 @@ def dashboard_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_pacing_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-to-date and projected month-end spend per channel and campaign, as of every day with spend."""
     return P.spend_pacing(core.staged_spend(spark, source_dir))
+
+
+def user_acquisition_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each user cost in ad spend, buyers or not, beside what they ordered."""
+    return C.acquisition_cost(core.staged_events(spark, source_dir), core.staged_spend(spark, source_dir), core.staged_conversions(spark, source_dir))
+
+
+def conversion_time_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of users who have bought by each day after their first touch, per first channel."""
+    return C.conversion_time_curve(core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir))
+
+
+def attribution_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each model's channel values predict the orders of each later month's new users."""
+    return C.model_backtest(core.staged_events(spark, source_dir), core.credited(spark, source_dir))
