@@ -43,3 +43,14 @@ def test_odd_vectors_shards_and_ties(spark, monkeypatch):
     right = exact(vectors, 5, [i for i in vectors if i % 10 == 0])
     assert found == {q: [(i, round(float(gap), 9)) for i, gap in near] for q, near in right.items()}
     assert neighbours.nearest(table.limit(0), "vec_id % 10 = 0").count() == 0
+
+
+def test_very_large_components(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: (rng.normal(size=4) * 1e25).tolist() for i in range(300)}
+    table = spark.createDataFrame([*vectors.items()], "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, "vec_id % 20 = 0", k=5).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    right = exact(vectors, 5, [i for i in vectors if i % 20 == 0])
+    assert sum(len(found[q] & {i for i, _ in near}) for q, near in right.items()) >= 0.9 * 5 * len(right)

@@ -163,13 +163,15 @@ _FOUND = "query_id bigint, score double, ids array<bigint>"
 
 
 def _build_shard(key: tuple, table: pa.Table) -> pa.Table:
-    vectors = _matrix(table.column("vector"), np.float64)
-    graph = Graph.build(vectors.astype(np.float32))
+    ids = table.column("ids").to_pylist()
+    order = sorted(range(len(ids)), key=ids.__getitem__)  # a repeated task builds the same graph
+    vectors = _matrix(table.column("vector"), np.float64)[order]
+    graph = Graph.build(vectors)
     row = {
         "length": [key[0].as_py()],
         "shard": [key[1].as_py()],
         "vectors": [vectors.ravel()],
-        "ids": [table.column("ids").to_pylist()],
+        "ids": [[ids[i] for i in order]],
         "links": [[level.tobytes() for level in graph.links]],
     }
     kinds = (pa.int32(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.list_(pa.int64())), pa.list_(pa.binary()))
@@ -183,9 +185,9 @@ def _search_shard(queries: pa.Table, index: pa.Table, k: int) -> pa.Table:
         known = shard.column("ids")[0].as_py()
         vectors = _matrix(shard.column("vectors"), np.float64).reshape(len(known), -1)
         links = [np.frombuffer(level, np.int32).reshape(len(known), -1) for level in shard.column("links")[0].as_py()]
-        graph = Graph(vectors.astype(np.float32), links)
+        graph = Graph(vectors, links)
         for query_id, query in zip(queries.column("query_id").to_pylist(), _matrix(queries.column("query"), np.float64)):
-            for row in graph.search(query.astype(np.float32), k):
+            for row in graph.search(query, k):
                 ids.append(query_id)
                 scores.append(float(np.sqrt(((vectors[row] - query) ** 2).sum())))
                 members.append(known[row])
