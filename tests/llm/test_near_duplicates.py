@@ -2,7 +2,7 @@ import random
 import re
 
 from touchcredit.llm import near_duplicates, queries
-from touchcredit.llm.components import components, in_block_pairs
+from touchcredit.llm.components import components, links_in_groups
 from pyspark.sql import functions as F
 
 
@@ -84,11 +84,20 @@ def test_components_of_a_long_chain(spark):
     assert {r["id"]: r["component"] for r in found.collect()} == {**{i: 5 for i in range(5, 206)}, 800: 800, 900: 800}
 
 
-def test_every_two_rows_of_a_group_meet(spark):
-    rows = spark.range(20).select((F.col("id") % 2).alias("g"), "id")
-    met = {}
-    for r in in_block_pairs(rows, "g", "id", F.lit(1), 3).collect():
-        met.setdefault((r["g"], r["first"], r["second"]), set()).add(r["id"])
-    pairs = {(a, b) for ids in met.values() for a in ids for b in ids}
-    assert all((a, b) in pairs for a in range(20) for b in range(20) if a % 2 == b % 2)
-    assert max(map(len, met.values())) <= 8
+def test_large_groups_compare_everyone_who_is_not_connected(spark):
+    """Made-up groups whose members are linked by a rule: all in one, in three clusters, in a chain, and nobody."""
+    linked = {0: lambda a, b: True, 1: lambda a, b: a % 3 == b % 3, 2: lambda a, b: abs(a - b) == 4, 3: lambda a, b: False}
+    rows = spark.range(240).selectExpr("id % 4 AS group", "id", "1 AS weight", "10L AS blocks")
+    compared = []
+
+    def compare(met):
+        together = {}
+        for r in met.collect():
+            together.setdefault((r["group"], r["first"], r["second"]), set()).add(r["id"])
+        compared.append({g: sum(len(ids) for (group, *_), ids in together.items() if group == g) for g in linked})
+        pairs = [(a, b) for (g, *_), ids in together.items() for a in ids for b in ids if a < b and linked[g](a, b)]
+        return spark.createDataFrame(pairs, "a bigint, b bigint")
+
+    found = {r["id"]: r["component"] for r in components(links_in_groups(rows, 6, compare)).collect()}
+    assert found == {i: {0: 0, 1: 1 + 4 * (i // 4 % 3), 2: 2}[i % 4] for i in range(240) if i % 4 != 3}
+    assert compared[0][0] < 80 and compared[1][0] == 0  # connected at once: never compared again

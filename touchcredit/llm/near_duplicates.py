@@ -10,7 +10,8 @@ turn gives keys of which such a pair shares one.
 
 Classes whose signatures connect form a family. Inside families the full shingle
 sets decide about every link. Both steps keep only links that connect new
-members, and large groups are worked through in pairs of bounded blocks.
+members. Large groups are worked through in bounded blocks that share a few
+representatives; only what these leave unconnected is compared with everyone.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.components import components, in_block_pairs, spanning_links
+from touchcredit.llm.components import components, links_in_groups, spanning_links
 from touchcredit.llm.pieces import map_text
 from touchcredit.sources.sinks import materialize
 
@@ -32,7 +33,7 @@ SYMBOLS = 64
 #: Signatures compared at once, and shingles compared at once.
 BLOCK_SIGNATURES = 4_096
 BLOCK_SHINGLES = 1_000_000
-#: Family tables of up to so many rows are broadcast to the documents; larger ones are joined by a shuffle.
+#: Up to so many rows of family members are broadcast to the documents; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 #: Fixed random odd numbers: one row for the hash functions, one for a symbol's place, one for the symbol left out.
@@ -111,7 +112,7 @@ def _fingerprints(documents: DataFrame, size: int) -> DataFrame:
             "signature": pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
         }
 
-    read = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    read = documents.select(F.col("doc_id").cast("bigint").alias("id"), (F.length("text") / 6 + 1).alias("weight"), "text")
     return map_text(read, "text", "n_shingles bigint, set_digest binary, signature binary", transform).drop("text")
 
 
@@ -126,8 +127,8 @@ def _with_keys(classes: DataFrame, chunks: int) -> DataFrame:
     return classes.select("id", "signature").mapInArrow(run, "key bigint, id bigint")
 
 
-def _links_in_groups(rows: DataFrame, keys: list[str], value: str, near: Callable) -> DataFrame:
-    """Connecting links (a, b) within each group of ``keys``; ``near`` makes the comparison from the group's values."""
+def _connecting(rows: DataFrame, value: str, near: Callable) -> DataFrame:
+    """Connecting links (a, b) in each pair of a group's blocks; ``near`` makes the comparison from the rows' values."""
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -135,7 +136,7 @@ def _links_in_groups(rows: DataFrame, keys: list[str], value: str, near: Callabl
         a, b = ([int(ids[pair[side]]) for pair in links] for side in (0, 1))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.groupBy(*keys).applyInArrow(run, "a bigint, b bigint")
+    return rows.groupBy("group", "first", "second").applyInArrow(run, "a bigint, b bigint")
 
 
 def _signatures_within(limit: int) -> Callable:
@@ -178,7 +179,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     limit = radius(percent / 100)
     prints = materialize(_fingerprints(documents, shingle_words))
     worded = prints.where("id IS NOT NULL AND set_digest IS NOT NULL")
-    classes = materialize(worded.groupBy("set_digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature")))
+    classes = materialize(worded.groupBy("set_digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature"), F.min_by("weight", "id").alias("weight")))
 
     same_key = Window.partitionBy("key")
     shared = (
@@ -188,18 +189,23 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         .withColumn("who", F.bit_xor(F.xxhash64("id")).over(same_key))
         .withColumn("first_key", F.min("key").over(Window.partitionBy("members", "who")))
         .where("key = first_key")  # many keys bring the same members together; one of them is enough
-        .select("key", "id")
+        .select(F.col("key").alias("group"), "id", F.lit(1).alias("weight"), F.ceil(F.col("members") / BLOCK_SIGNATURES).alias("blocks"))
     )
-    met = in_block_pairs(shared, "key", "id", F.lit(1), BLOCK_SIGNATURES).join(classes.select("id", "signature"), "id")
-    candidates = _links_in_groups(met, ["key", "first", "second"], "signature", _signatures_within(limit))
-    families = materialize(components(candidates))
 
-    few = families.count() <= BROADCAST_ROWS
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(
-        F.broadcast(families) if few else families, "id"
-    )
-    weighed = in_block_pairs(texts, "component", "id", F.length("text") / 6, BLOCK_SHINGLES)
-    links = components(_links_in_groups(weighed, ["component", "first", "second"], "text", _sets_alike(shingle_words, percent)))
+    def compare_signatures(rows: DataFrame) -> DataFrame:
+        return _connecting(rows.join(classes.select("id", "signature"), "id"), "signature", _signatures_within(limit))
+
+    families = components(links_in_groups(shared, BLOCK_SIGNATURES, compare_signatures))
+    members = materialize(families.join(classes.select("id", "weight"), "id").withColumnRenamed("component", "group"))
+    blocks = members.groupBy("group").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+
+    def compare_texts(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows)
+        texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+        met = texts.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "id")
+        return _connecting(met, "text", _sets_alike(shingle_words, percent))
+
+    links = components(links_in_groups(members.join(blocks, "group"), BLOCK_SHINGLES, compare_texts))
 
     of_class = classes.join(links, "id", "left").select("set_digest", F.coalesce("component", "id").alias("component"))
     return prints.join(of_class, "set_digest", "left").select(
