@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 import pytest
 import tiktoken
@@ -48,6 +49,29 @@ def test_encoding_matches_the_tokenizer_library_and_decodes(odd, reference):
         assert bytes(row["decoded"]) == (text or "").encode()
 
 
+def merged_one_by_one(word: str, ranks: dict[bytes, int]) -> list[int]:
+    """The rule itself: contract the leftmost pair of lowest rank until none is left."""
+    parts = [bytes([b]) for b in word.encode()]
+    while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        i = min(found)[1]
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[part] for part in parts]
+
+
+@pytest.mark.parametrize("long_word", [0, 1_000])
+def test_any_order_of_ranks(monkeypatch, long_word):
+    """Made-up vocabularies in which a merge may create a pair of lower rank, for both queries."""
+    monkeypatch.setattr(byte_bpe, "LONG_WORD", long_word)
+    rng = random.Random(7)
+    for _ in range(12):
+        tokens = list({"".join(rng.choices("abc", k=rng.randint(2, 5))).encode() for _ in range(60)})
+        rng.shuffle(tokens)
+        ranks = {token: i for i, token in enumerate([*(bytes([b]) for b in range(256)), *tokens])}
+        texts = ["".join(rng.choices("abc", k=rng.randint(1, 40))) for _ in range(150)] + ["abc" * 30, "a" * 90, "aab" * 25]
+        ids = byte_bpe.RecursiveEncoder(ranks).columns(texts)["token_ids"].to_pylist()
+        assert ids == [merged_one_by_one(text, ranks) for text in texts]
+
+
 def test_encoding_of_no_rows(odd):
     assert byte_bpe.encode(odd.limit(0), queries.tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
 

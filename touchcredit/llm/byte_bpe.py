@@ -7,10 +7,11 @@ and contracts each word's pair of lowest rank, leftmost first, until no pair
 merges; an ordered aggregation then reads each word's ids and decodes them.
 Texts are put together from their words' results.
 
-In a trained vocabulary a merge never creates a pair of lower rank, so all
-non-overlapping occurrences of a word's lowest pair may contract in one step.
-Long words do so, which keeps them affordable; for the others one pair a step is
-the cheaper query. Both give the same tokens.
+Contracting a pair changes only the pairs beside it. As long as none of those has
+a lower rank, the next pair to contract is the next occurrence of the same one, so
+all occurrences up to the first that might create a lower pair may contract in one
+step. Long words do so, which keeps them affordable; for the others one pair a step
+is the cheaper query. Both follow the same rule for every vocabulary.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from touchcredit.llm.pieces import map_text, pieces, words
 #: A worker remembers the tokens of the pieces it met last, between one and two times this number.
 REMEMBERED_PIECES = 300_000
 
-#: Words of more bytes than this contract every occurrence of their lowest pair in one step.
+#: Words of more bytes than this contract many occurrences of their lowest pair in one step.
 LONG_WORD = 200
 
 #: Rows of ``symbols`` and ``tokens``: key = word number * 2^32 + position, id = token.
@@ -62,23 +63,33 @@ LEFTMOST_PAIR_SQL = _ENCODE_SQL.format(
     """
 )
 
-#: One step for each word: all occurrences of its lowest pair become one token each, from the left where they overlap.
-EVERY_PAIR_SQL = _ENCODE_SQL.format(
+#: One step for each word: occurrences of its lowest pair become one token each from the left, the last of them being the
+#: first beside which a lower pair might arise. ``lowering`` has the pairs that rank before one of their own parts.
+MANY_PAIRS_SQL = _ENCODE_SQL.format(
     step="""
     WITH neighbours AS (
-        SELECT key, id, lead(id) OVER by_key AS next_id, lead(key) OVER by_key AS next_key, row_number() OVER by_key AS n
+        SELECT key, id, lead(id) OVER by_key AS next_id, lead(key) OVER by_key AS next_key, row_number() OVER by_key AS n,
+            lag(id) OVER by_key AS before_id, lead(id, 2) OVER by_key AS after_id
         FROM tokens WHERE NOT done WINDOW by_key AS (ORDER BY key)
     ), ranked AS (
-        SELECT n, key >> 32 AS word, m.merged FROM neighbours a JOIN merges m ON a.id = m.first AND a.next_id = m.second
+        SELECT n, key >> 32 AS word, before_id, after_id, m.merged FROM neighbours a JOIN merges m ON a.id = m.first AND a.next_id = m.second
         WHERE next_key >> 32 = key >> 32
     ), lowest AS (
         SELECT word, min(merged) AS best FROM ranked GROUP BY word
     ), hits AS (
-        SELECT n, best, n - row_number() OVER (ORDER BY n) AS run FROM ranked r JOIN lowest l ON r.word = l.word AND r.merged = l.best
+        SELECT n, r.word, before_id, after_id, best, n - row_number() OVER (ORDER BY n) AS run FROM ranked r JOIN lowest l ON r.word = l.word AND r.merged = l.best
     ), joined AS (
-        SELECT n, best, row_number() OVER (PARTITION BY run ORDER BY n) % 2 = 1 AS joins FROM hits
+        SELECT *, row_number() OVER (PARTITION BY word, run ORDER BY n) % 2 = 1 AS joins FROM hits
+    ), beside AS (
+        SELECT word, n, before_id AS first, best AS second FROM joined WHERE joins
+        UNION ALL SELECT word, n, best, after_id FROM joined WHERE joins
+        UNION ALL SELECT word, n, best, best FROM joined WHERE joins
+    ), stops AS (
+        SELECT word, min(n) AS stop FROM beside b JOIN lowering w ON b.first = w.first AND b.second = w.second GROUP BY word
+    ), chosen AS (
+        SELECT n, best FROM joined j LEFT JOIN stops s ON j.word = s.word WHERE joins AND n <= coalesce(stop, n)
     ), changes AS (
-        SELECT n, best FROM joined WHERE joins UNION ALL SELECT n + 1, NULL FROM joined WHERE joins
+        SELECT n, best FROM chosen UNION ALL SELECT n + 1, NULL FROM chosen
     )
     SELECT l.word IS NULL, a.key, coalesce(c.best, a.id)
     FROM neighbours a LEFT JOIN lowest l ON a.key >> 32 = l.word LEFT JOIN changes c ON a.n = c.n
@@ -106,6 +117,8 @@ class RecursiveEncoder:
         ).reshape(-1, 3)
         self._sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._create("merges", {"first": pairs[:, 0], "second": pairs[:, 1], "merged": pairs[:, 2]})
+        lowering = pairs[pairs[:, 2] < pairs[:, :2].max(axis=1)]
+        self._create("lowering", {"first": lowering[:, 0], "second": lowering[:, 1]})
         self._create("vocabulary", {"id": np.array(list(ranks.values()), np.int32), "hex": [t.hex() for t in ranks]})
 
     def _create(self, name: str, columns: dict) -> None:
@@ -135,7 +148,7 @@ class RecursiveEncoder:
     def _results(self, distinct: set[str]) -> dict[str, tuple[bytes, bytes]]:
         encoded = {word: word.encode() for word in distinct}
         results = {}
-        for sql, is_long in ((LEFTMOST_PAIR_SQL, False), (EVERY_PAIR_SQL, True)):
+        for sql, is_long in ((LEFTMOST_PAIR_SQL, False), (MANY_PAIRS_SQL, True)):
             chosen = [word for word, data in encoded.items() if (len(data) > LONG_WORD) == is_long]
             results.update(zip(chosen, self._encode_words([encoded[word] for word in chosen], sql)))
         return results
