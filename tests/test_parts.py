@@ -1,5 +1,7 @@
 """Positions and totals over parts of equal size, with users and times that are far from even."""
 
+import time
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -90,3 +92,12 @@ def test_next_value_lies_in_any_later_part(spark):
     for u, t, following in found:
         ahead = -(-t // 1_000) * 1_000
         assert following == (9_999 if ahead > (9_000 if u == 0 else 4_000) else ahead)
+
+
+def test_next_value_within_a_user_of_many_rows(spark):
+    """Only the last of 250,000 rows has a value; a search from each row to the end would take minutes."""
+    rows = spark.range(250_000).select(F.lit("u").alias("u"), F.col("id").alias("t"))
+    began = time.monotonic()
+    found = next_within_key(rows, "u", ("t",), F.when(F.col("t") == 249_999, F.col("t")), "next")
+    assert found.agg(F.count("next"), F.min("next")).first() == (250_000, 249_999)
+    assert time.monotonic() - began < 60

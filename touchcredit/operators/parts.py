@@ -103,8 +103,10 @@ def next_within_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     keys = _keys(key)
     rows = in_parts(df.withColumn(name, value), keys, order)
     per_part = rows.groupBy(*keys, PART).agg(F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias("_first"))
-    later = Window.partitionBy(*keys).orderBy(PART).rowsBetween(1, Window.unboundedFollowing)
-    spanning = per_part.select(*keys, PART, F.first("_first", ignorenulls=True).over(later).alias("_later")).where("_later IS NOT NULL")
-    onward = Window.partitionBy(*keys, PART).orderBy(*asc_nulls_last(order)).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    local = rows.withColumn(name, F.first(name, ignorenulls=True).over(onward))
+    # Windows go backwards in time: a frame that grows row by row costs one step a row, one that shrinks is read anew for each.
+    later = Window.partitionBy(*keys).orderBy(F.desc(PART)).rowsBetween(Window.unboundedPreceding, -1)
+    spanning = per_part.select(*keys, PART, F.last("_first", ignorenulls=True).over(later).alias("_later")).where("_later IS NOT NULL")
+    backwards = [F.col(c).desc_nulls_first() for c in order]
+    onward = Window.partitionBy(*keys, PART).orderBy(*backwards).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumn(name, F.last(name, ignorenulls=True).over(onward))
     return local.join(F.broadcast(spanning), [*keys, PART], "left").withColumn(name, F.coalesce(name, "_later")).drop("_later", PART)
