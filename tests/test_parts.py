@@ -101,3 +101,20 @@ def test_next_value_within_a_user_of_many_rows(spark):
     found = next_within_key(rows, "u", ("t",), F.when(F.col("t") == 249_999, F.col("t")), "next")
     assert found.agg(F.count("next"), F.min("next")).first() == (250_000, 249_999)
     assert time.monotonic() - began < 60
+
+
+def test_touches_of_one_user_meet_orders_in_several_tasks(spark):
+    """Made-up touches of a single user and one order."""
+    at = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    touches = spark.range(8_000).select(F.lit("u").alias("user_id"), F.col("id").cast("string").alias("session_id"), at.alias("event_timestamp"))
+    touches = touches.withColumns({c: F.lit(None).cast("string") for c in ("channel", "campaign")})
+    orders = spark.range(1).select(F.lit("u").alias("user_id"), at.alias("conversion_timestamp"), F.to_date(at).alias("conversion_date"), F.lit(1.0).alias("order_value"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        sizes = [r["count"] for r in J.match_conversions(touches, orders).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(sizes) == 8_000 and max(sizes) <= 5_000

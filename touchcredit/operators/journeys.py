@@ -3,7 +3,7 @@
 The pre-conversion match is a left or inner equi-join on the user with the
 range condition ``event_timestamp <= conversion_timestamp`` as a residual.
 There is no lookback limit, so it is a one-sided range join, not an as-of
-join; Spark's adaptive execution splits a hot user's side of it. Positions and
+join; a user's touches meet the orders in several tasks. Positions and
 totals are computed over parts of equal size (:mod:`touchcredit.operators.parts`),
 counted after the match, so users with many touches, bursts or orders all spread.
 """
@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.operators.parts import next_within_key, rank_within_key
+from touchcredit.operators.parts import join_in_slices, next_within_key, rank_within_key
 
 # Order of a user's touches when numbering positions, ascending with NULLs last.
 JOURNEY_ORDER: tuple[str, ...] = (
@@ -65,19 +65,16 @@ FLAGGED_COLUMNS: tuple[str, ...] = (
 def _match(
     staged_events: DataFrame, staged_conversions: DataFrame, how: str, lookback_days: float | None = None
 ) -> DataFrame:
-    t = staged_events.alias("t")
-    o = staged_conversions.select("user_id", "conversion_timestamp", "conversion_date", "order_value").alias("o")
-    cond = (F.col("t.user_id") == F.col("o.user_id")) & (
-        F.col("t.event_timestamp") <= F.col("o.conversion_timestamp")
-    )
+    orders = staged_conversions.select("user_id", "conversion_timestamp", "conversion_date", "order_value")
+    cond = F.col("t.event_timestamp") <= F.col("o.conversion_timestamp")
     if lookback_days is not None:
         window_start = F.col("o.conversion_timestamp") - F.make_dt_interval(
             secs=F.lit(float(lookback_days) * 86_400.0)
         )
         cond = cond & (F.col("t.event_timestamp") >= window_start)
-    joined = t.join(o, cond, how)
+    joined = join_in_slices(staged_events, orders, "user_id", ["session_id", "event_timestamp"], cond, how)
     return joined.select(
-        "t.*",
+        *[F.col(f"t.{c}") for c in staged_events.columns],
         F.col("o.conversion_timestamp"),
         F.col("o.conversion_date"),
         F.col("o.order_value"),

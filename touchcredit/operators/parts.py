@@ -21,6 +21,9 @@ from touchcredit.functions.ordering import asc_nulls_last
 from touchcredit.sources.sinks import materialize
 
 PART = "_part"
+#: A key's rows meet the rows of a much smaller table in so many tasks.
+SLICES = 8
+_SLICE = "_slice"
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -88,6 +91,19 @@ def rank_within_key(
     )
 
 
+def join_in_slices(many: DataFrame, few: DataFrame, key: str, spread_by: Sequence[str], condition: Column | None = None, how: str = "inner") -> DataFrame:
+    """Join ``many`` (alias ``t``) with the much smaller ``few`` (alias ``o``) on ``key``, a key's rows dealt over several tasks.
+
+    The rows of ``many`` go to slices by a hash of ``spread_by``, and those of ``few`` are
+    repeated for every slice, so each pair still meets exactly once. Select columns of
+    both sides by name, as the result also has the slices' numbers.
+    """
+    t = many.withColumn(_SLICE, F.pmod(F.xxhash64(*spread_by), F.lit(SLICES)).cast("int")).alias("t")
+    o = few.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))).alias("o")
+    same = (F.col(f"t.{key}") == F.col(f"o.{key}")) & (F.col(f"t.{_SLICE}") == F.col(f"o.{_SLICE}"))
+    return t.join(o, same if condition is None else same & condition, how)
+
+
 def key_totals(df: DataFrame, key: str, sums: Mapping[str, Column]) -> DataFrame:
     """Attach key-wide totals of ``sums`` to every row: sums with a partial step per task, joined back."""
     totals = df.groupBy(key).agg(*(total.alias(name) for name, total in sums.items()))
