@@ -12,17 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.money import cents_sql, from_cents
+from touchcredit.operators.parts import join_in_slices
 
 
 def _matches(touches: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each touch with every order of its user at or after it.
-
-    The id comes back as a new expression. Grouping by it then adds an exchange, without
-    which adaptive execution could not split the join's task for a user with very many touches.
-    """
+    """Each touch with every order of its user at or after it."""
     own = orders.select("user_id", "conversion_timestamp", "order_value")
-    matched = touches.join(own, "user_id").where("event_timestamp <= conversion_timestamp")
-    return matched.withColumn("user_id", F.concat("user_id", F.lit("")))
+    matched = join_in_slices(touches, own, "user_id", ["event_timestamp"], F.expr("t.event_timestamp <= o.conversion_timestamp"))
+    return matched.select(*[F.col(f"t.{c}") for c in touches.columns], "conversion_timestamp", "order_value")
 
 
 def _month(time: Column) -> Column:
