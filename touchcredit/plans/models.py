@@ -13,7 +13,7 @@ from touchcredit.operators import datadriven as DD
 from touchcredit.operators import journeys as J
 from touchcredit.operators import learning as L
 from touchcredit.plans import core
-from touchcredit.sources.sinks import publish_table, table_root
+from touchcredit.sources.sinks import materialize, publish_table, table_root
 
 # Size of the distinct-count sketches (log2 of HLL buckets): about 0.4% standard
 # error on large groups; small groups stay in the sketch's exact list mode.
@@ -85,7 +85,8 @@ def conversion_propensity_model(spark: SparkSession, source_dir: str) -> DataFra
     The fitted model is stored under ``propensity_model`` and the held-out ROC
     AUC as the table ``propensity_model_metrics`` in the shared folder.
     """
-    features = L.user_features(core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir))
+    # Fitting, scoring and the metric all read the features, one row per user.
+    features = materialize(L.user_features(core.staged_events(spark, source_dir), core.staged_conversions(spark, source_dir)))
     model, scored, auc = L.fit_propensity(features)
     root = table_root(spark, source_dir)
     model_path = write_model(model, f"{root}/propensity_model")
