@@ -12,6 +12,7 @@ import json
 import time
 import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 from touchcredit.sources.sinks import child_folders, delete_folder, latest_version, version_with_tag, write_version
 
 BUCKETS = 64
+#: Column of rows dealt by ``deal_rows``: parts of buckets, so that a large bucket is written by several tasks.
+PIECE = "_piece"
+_PIECES = 8
 _BUCKET = "_bucket"
 _VERSION = "schema string, folders map<int, string>"
 #: Bucket folders written by this process: their table and when they were finished (epoch seconds).
@@ -30,6 +34,26 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
+@dataclass(frozen=True)
+class StoredRows:
+    """Rows that are stored in their buckets' folders but belong to no version of the table yet."""
+
+    spark: SparkSession
+    schema: T.StructType
+    folders: dict[int, str]
+
+    def read(self) -> DataFrame:
+        return _read_folders(self.spark, self.schema, list(self.folders.values()))
+
+
+def deal_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` moved to where they will be written from; adds ``PIECE``.
+
+    Grouping by ``PIECE`` and ``keys`` then moves no row again, and neither does writing.
+    """
+    return rows.withColumn(PIECE, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS * _PIECES)).cast("int")).repartition(PIECE)
+
+
 def buckets_of(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The buckets that hold the keys of ``rows``, at most ``BUCKETS`` numbers."""
     return sorted(row[0] for row in rows.select(_bucket(keys)).distinct().collect())
@@ -51,26 +75,39 @@ def read_buckets(spark: SparkSession, table_path: str, tag: str | None, only: Co
         return None
     schema = T.StructType.fromJson(json.loads(found["schema"]))
     folders = [folder for bucket, folder in sorted(found["folders"].items()) if only is None or bucket in only]
+    return _read_folders(spark, schema, folders)
+
+
+def _read_folders(spark: SparkSession, schema: T.StructType, folders: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def store_rows(rows: DataFrame, table_path: str, keys: Sequence[str]) -> StoredRows:
+    """Store ``rows`` for a later ``write_buckets``, which makes them part of the table."""
+    data = f"{table_path}/b{uuid.uuid4().hex}"
+    if PIECE in rows.columns:
+        placed = rows.withColumn(_BUCKET, F.col(PIECE) % BUCKETS).drop(PIECE)
+    else:
+        placed = rows.withColumn(_BUCKET, _bucket(keys)).hint("rebalance", _BUCKET)
+    placed.write.mode("errorifexists").option("compression", "zstd").partitionBy(_BUCKET).parquet(data)
+    folders = {int(name.split("=")[1]): f"{data}/{name}" for name in child_folders(rows.sparkSession, data)}
+    _WRITTEN.update({folder: (table_path, time.time()) for folder in folders.values()})
+    return StoredRows(rows.sparkSession, rows.drop(PIECE).schema, folders)
+
+
 def write_buckets(
-    rows: DataFrame, table_path: str, keys: Sequence[str], changed: Collection[int], old_tag: str | None, tag: str
+    rows: DataFrame | StoredRows, table_path: str, keys: Sequence[str], changed: Collection[int], old_tag: str | None, tag: str
 ) -> None:
     """Make ``rows`` the contents of the ``changed`` buckets; the others stay as the run ``old_tag`` left them.
 
     All keys of ``rows`` must belong to the changed buckets.
     """
-    spark = rows.sparkSession
+    stored = rows if isinstance(rows, StoredRows) else store_rows(rows, table_path, keys)
+    spark = stored.spark
     old = _contents(spark, version_with_tag(spark, table_path, old_tag) if old_tag else None)
-    data = f"{table_path}/b{uuid.uuid4().hex}"
-    placed = rows.withColumn(_BUCKET, _bucket(keys)).hint("rebalance", _BUCKET)
-    placed.write.mode("errorifexists").partitionBy(_BUCKET).parquet(data)
     folders = {bucket: folder for bucket, folder in (old["folders"] if old else {}).items() if bucket not in changed}
-    for name in child_folders(spark, data):
-        folders[int(name.split("=")[1])] = f"{data}/{name}"
-        _WRITTEN[f"{data}/{name}"] = (table_path, time.time())
-    write_version(spark.createDataFrame([(rows.schema.json(), folders)], _VERSION).coalesce(1), table_path, tag=tag)
+    folders.update(stored.folders)
+    write_version(spark.createDataFrame([(stored.schema.json(), folders)], _VERSION).coalesce(1), table_path, tag=tag)
 
 
 def remove_replaced_buckets(spark: SparkSession, min_age_seconds: float) -> list[str]:

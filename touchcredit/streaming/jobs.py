@@ -34,7 +34,7 @@ from touchcredit.operators import staging as S
 from touchcredit.operators.sessions import visits
 from touchcredit.plans import core
 from touchcredit.plans.incremental import at_tag, changed_rows, committed_tag, refresh_affected, upsert_sessions
-from touchcredit.sources.buckets import all_but, buckets_of, read_buckets, write_buckets
+from touchcredit.sources.buckets import all_but, buckets_of, read_buckets, store_rows, write_buckets
 from touchcredit.sources.readers import source_path
 from touchcredit.sources.schemas import RAW_EVENTS, SOURCE_SCHEMAS
 from touchcredit.sources.sinks import child_folders, materialize, path_exists, table_root, write_version
@@ -98,7 +98,7 @@ def ingest_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int
     batch = batch.where(F.col("session_id").isNotNull())
     sessions = buckets_of(batch, ["session_id"])
     current = read_buckets(spark, f"{base}/current", committed, sessions)
-    merged = upsert_sessions(current, batch)
+    merged = store_rows(upsert_sessions(current, batch), f"{base}/current", ["session_id"])
     users = batch.select("user_id")
     if current is not None:
         replaced = current.join(batch.select("session_id").distinct(), "session_id", "left_semi")
@@ -106,8 +106,8 @@ def ingest_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int
     affected = users.where(F.col("user_id").isNotNull()).distinct()
     changed = buckets_of(affected, ["user_id"])
     old_visits = read_buckets(spark, f"{base}/visits", committed, changed)
-    everything = _with_other_buckets(spark, f"{base}/current", committed, sessions, merged)
-    fresh = visits(staged_current(everything).join(affected, "user_id", "left_semi"))
+    staged = staged_current(_with_other_buckets(spark, f"{base}/current", committed, sessions, merged.read()))
+    fresh = visits(staged if current is None else staged.join(affected, "user_id", "left_semi"))
     all_visits = old_visits.join(affected, "user_id", "left_anti").unionByName(fresh) if old_visits is not None else fresh
     write_buckets(all_visits, f"{base}/visits", ["user_id"], changed, committed, tag)
     write_buckets(merged, f"{base}/current", ["session_id"], sessions, committed, tag)
