@@ -7,6 +7,7 @@ import pytest
 from touchcredit.operators import profiling as PR
 from touchcredit.operators import staging as S
 from touchcredit.operators.sessions import visits
+from touchcredit.plans.incremental import upsert_sessions
 from touchcredit.sources import buckets as B
 from touchcredit.sources.schemas import SOURCE_SCHEMAS
 from touchcredit.streaming import jobs
@@ -117,3 +118,17 @@ def test_closed_hours_leave_the_state(spark, tmp_path):
     assert {r["session_id"] for r in jobs.at_tag(spark, f"{base}/open", tag).collect()} == {"s5"}
     seen = jobs.read_buckets(spark, f"{base}/seen", tag)
     assert seen.columns == ["session_id"] and {r[0] for r in seen.collect()} == {"s1", "s2", "s3", "s4", "late", "tied"}
+
+
+def test_merging_sessions_moves_each_row_once(spark, tmp_path):
+    """Rows dealt for writing are neither moved again to find a session's current row nor to write it."""
+    _load(spark, tmp_path, 0)
+    raw = spark.read.schema(SOURCE_SCHEMAS["raw_events"]).parquet(f"{tmp_path}/raw_events.parquet")
+    merged = upsert_sessions(raw.where("session_id = 's1'"), raw)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    B.write_buckets(merged, f"{tmp_path}/t", ["session_id"], range(B.BUCKETS), None, "r1")
+    stored = B.read_buckets(spark, f"{tmp_path}/t", "r1")
+    assert _rows(stored) == _rows(PR.dedupe_events(raw))
+    only = B.buckets_of(stored.where("session_id = 's1'"), ["session_id"])
+    assert "s1" in {r["session_id"] for r in B.read_buckets(spark, f"{tmp_path}/t", "r1", only).collect()}

@@ -9,6 +9,8 @@ copied line) costs one partial row per task, never one task for all of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,18 +48,19 @@ def earliest_delivery_key() -> Column:
     return nulls_last_key(["_load", *DELIVERY_TIEBREAK], payload=RAW_EVENT_COLUMNS)
 
 
-def pick_per_session(raw_events: DataFrame, latest: bool = True) -> DataFrame:
+def pick_per_session(raw_events: DataFrame, latest: bool = True, within: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL session id: the latest (or earliest) delivery.
 
     The choice is a ``min`` over a struct sort key, an ordinary aggregate, so it
-    does not depend on row order or partitioning.
+    does not depend on row order or partitioning. ``within`` names columns that are equal
+    for all rows of a session and stay in the result.
     """
     prepared = raw_events.where(F.col("session_id").isNotNull()).withColumns(
         {"_neg_load": -_load_micros(), "_load": _load_micros()}
     )
     key = latest_delivery_key() if latest else earliest_delivery_key()
-    picked = prepared.groupBy("session_id").agg(F.min(key).alias("_pick"))
-    return picked.select(*[F.col("_pick").getField(f"_p_{c}").alias(c) for c in RAW_EVENT_COLUMNS])
+    picked = prepared.groupBy(*within, "session_id").agg(F.min(key).alias("_pick"))
+    return picked.select(*within, *[F.col("_pick").getField(f"_p_{c}").alias(c) for c in RAW_EVENT_COLUMNS])
 
 
 def dedupe_events(raw_events: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from touchcredit.operators import profiling as PR
 from touchcredit.operators import reports as R
 from touchcredit.operators import staging as S
 from touchcredit.plans import core
-from touchcredit.sources.buckets import buckets_of, read_buckets, write_buckets
+from touchcredit.sources.buckets import PIECE, buckets_of, deal_rows, read_buckets, write_buckets
 from touchcredit.sources.sinks import latest_version, materialize, table_root, version_tag, version_with_tag, write_version
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -73,17 +73,13 @@ def load_cutoffs(raw_events: DataFrame, runs: int) -> list[dt.datetime]:
 def upsert_sessions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge new raw rows into a table keyed by session id; the latest load wins.
 
-    Only sessions present in ``incoming`` are recomputed: their stored row and
-    their new rows compete under the usual order, other stored rows pass
-    through unchanged.
+    A session's stored row and its new rows compete under the usual order; a stored row
+    without new ones stays as it is. The rows come dealt for ``write_buckets``, so that
+    each is moved only once.
     """
     incoming = incoming.where(F.col("session_id").isNotNull())
-    if current is None:
-        return PR.dedupe_events(incoming)
-    touched = incoming.select("session_id").distinct()
-    competing = current.join(touched, "session_id", "left_semi").unionByName(incoming)
-    untouched = current.join(touched, "session_id", "left_anti")
-    return untouched.unionByName(PR.dedupe_events(competing))
+    rows = incoming if current is None else current.unionByName(incoming)
+    return PR.pick_per_session(deal_rows(rows, ["session_id"]), within=[PIECE])
 
 
 def merge_events_run(spark: SparkSession, raw_events: DataFrame, target: str, cutoff: dt.datetime) -> bool:
