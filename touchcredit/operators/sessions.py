@@ -5,6 +5,7 @@ window. Touches are dealt into parts of equal size (see
 :mod:`touchcredit.operators.parts`); the predecessor of a part's first touch
 is the user's latest touch in the part before, found from a small per-part
 table, and visit numbers are a part's offset plus a running count inside it.
+Only users in several parts have offsets, at most two rows per part.
 Visits are then ordinary aggregates, so a very long visit costs one
 partial row per task.
 """
@@ -27,8 +28,9 @@ def visits(touches: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     previous touch exceeds ``gap_minutes`` (exactly the gap stays in the visit).
     """
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    rows = touches.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    sliced = in_parts(rows, "user_id", VISIT_ORDER)
+    rows = touches.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()).select("user_id", *VISIT_ORDER)
+    # The filter holds for all rows. Stated here, both uses of the rows read one shuffle.
+    sliced = in_parts(rows, "user_id", VISIT_ORDER).where(F.col("user_id").isNotNull() & F.col(PART).isNotNull())
     in_slice = Window.partitionBy("user_id", PART).orderBy(*[F.col(c).asc_nulls_last() for c in VISIT_ORDER])
     prev = F.lag("event_timestamp").over(in_slice)
     gap = F.timestamp_diff("MICROSECOND", prev, F.col("event_timestamp"))
@@ -47,18 +49,29 @@ def visits(touches: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     slices = slices.withColumn(
         "_offset",
         F.coalesce(F.sum("_breaks").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("user_id", PART, "_first_new", "_offset")
-    numbered = flagged.join(slices, ["user_id", PART]).withColumn(
-        "_new", F.when(F.col("_first"), F.col("_first_new")).otherwise(F.col("_inner_break"))
+    ).withColumn("_parts", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    spanning = slices.where("_parts > 1").select("user_id", PART, "_first_new", "_offset")
+    numbered = flagged.join(F.broadcast(spanning), ["user_id", PART], "left").withColumns(
+        {
+            "_new": F.when(F.col("_first"), F.coalesce("_first_new", F.lit(True))).otherwise(F.col("_inner_break")),
+            "_offset": F.coalesce("_offset", F.lit(0)),
+        }
     )
     # Of repeated rows, the one that starts the visit counts first.
     repeats_last = Window.partitionBy("user_id", PART).orderBy(*[F.col(c).asc_nulls_last() for c in VISIT_ORDER], F.desc("_new"))
     running = repeats_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = numbered.withColumn("_visit", F.col("_offset") + F.sum(F.col("_new").cast("bigint")).over(running))
     key = nulls_last_key(VISIT_ORDER, payload=["channel"])
-    return numbered.groupBy("user_id", "_visit").agg(
-        F.min("event_timestamp").alias("visit_start"),
-        F.max("event_timestamp").alias("visit_end"),
-        F.count(F.lit(1)).alias("touches"),
-        F.min(key).alias("_k"),
-    ).select("user_id", "visit_start", "visit_end", "touches", payload(F.col("_k"), "channel").alias("first_channel"))
+    in_parts_of_visits = numbered.groupBy("user_id", PART, "_visit").agg(
+        F.min("event_timestamp").alias("_start"),
+        F.max("event_timestamp").alias("_end"),
+        F.count(F.lit(1)).alias("_touches"),
+        payload(F.min(key), "channel").alias("_channel"),
+    )
+    # Parts follow each other in time, so a visit's first touch is in its first part.
+    return in_parts_of_visits.groupBy("user_id", "_visit").agg(
+        F.min("_start").alias("visit_start"),
+        F.max("_end").alias("visit_end"),
+        F.sum("_touches").alias("touches"),
+        F.min_by("_channel", PART).alias("first_channel"),
+    ).drop("_visit")

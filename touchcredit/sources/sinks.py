@@ -196,6 +196,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{_INTERMEDIATE.get() or f'{shared_dir(spark)}/touchcredit/materialized'}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     _MADE_HERE[path] = time.time()
     return spark.read.schema(df.schema).parquet(path)
