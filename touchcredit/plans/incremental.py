@@ -7,7 +7,7 @@ the data: a run that stops part way leaves the previous version (and mark)
 in place and the next run redoes the work. Runs are idempotent: repeating a
 run with the same cut-off reads nothing new and changes nothing.
 
-Only what changed is recomputed: sessions seen in the new rows; users with a
+Only what changed is recomputed: users with a
 new touch or a changed conversion (all of their journey, since one late
 touch shifts every position and weight in the path); report keys those
 users touch or touched, plus keys of new spend lines. Stored tables are cut
