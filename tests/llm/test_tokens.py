@@ -2,12 +2,13 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from touchcredit.llm import byte_bpe, queries, token_counts
-from touchcredit.llm.pieces import SPLIT_PATTERN, pieces
+from touchcredit.llm.pieces import SPLIT_PATTERN, piece_starts, pieces, words
 
 ODD_TEXTS = [
     None,
@@ -42,6 +43,17 @@ def test_pieces_make_up_the_text():
         assert "".join(pieces(text)) == (text or "")
 
 
+def test_pieces_of_many_texts_start_where_words_do():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices([" ", " ", "a", "7", "'s", ".", "\n", "\u3000", "\xa0", "é", "字", "か"], k=rng.randint(0, 12))) for _ in range(3_000)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    edges = np.cumsum([0, *(len(text.encode()) for text in texts)])
+    starts = piece_starts(data, edges).tolist()
+    cut = [data[a:b].tobytes().decode() for a, b in zip(starts, [*starts[1:], len(data)])]
+    assert [word for piece in cut for word in words(piece)] == [word for text in texts for word in words(text)]
+    assert len(cut) > len(texts)
+
+
 def test_encoding_matches_the_tokenizer_library_and_decodes(odd, reference):
     rows = byte_bpe.encode(odd, queries.tokenizer_file("byte_bpe_50k.tiktoken")).orderBy("doc_id").collect()
     for text, row in zip(ODD_TEXTS, rows, strict=True):

@@ -4,8 +4,8 @@ Inside each Spark task a DuckDB connection holds the merge table. Every word
 that is new to the task enters as rows (word, position, token), starting from
 single bytes. A recursive query joins neighbouring tokens with the merge table
 and contracts each word's pair of lowest rank, leftmost first, until no pair
-merges; an ordered aggregation then reads each word's ids and decodes them.
-Texts are put together from their words' results.
+merges. Texts are put together from their words' ids and decoded from them,
+a whole batch at a time in Arrow arrays.
 
 Contracting a pair changes only the pairs beside it. As long as none of those has
 a lower rank, the next pair to contract is the next occurrence of the same one, so
@@ -17,14 +17,14 @@ is the cheaper query. Both follow the same rule for every vocabulary.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from touchcredit.llm.pieces import map_text, pieces, words
+from touchcredit.llm.pieces import map_text, piece_starts, words
 
 #: A worker remembers the tokens of the pieces it met last, between one and two times this number.
 REMEMBERED_PIECES = 300_000
@@ -39,9 +39,7 @@ WITH RECURSIVE tokens(done, key, id) AS (
     UNION ALL
     ({step})
 )
-SELECT key >> 32 AS word, list(id) AS ids, string_agg(hex, '') AS hex
-FROM (SELECT key, t.id, hex FROM tokens t JOIN vocabulary v ON v.id = t.id WHERE done ORDER BY key)
-GROUP BY 1 ORDER BY 1
+SELECT key >> 32 AS word, id FROM tokens WHERE done ORDER BY key
 """
 
 #: One step for each word: its leftmost pair of lowest rank becomes one token. ``best`` holds rank and position of that pair.
@@ -108,8 +106,8 @@ class RecursiveEncoder:
     """Token ids and decoded bytes of text pieces, computed by recursive queries."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._known: dict[str, tuple[bytes, bytes]] = {}
-        self._older: dict[str, tuple[bytes, bytes]] = {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = np.array(
             [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks],
@@ -119,33 +117,30 @@ class RecursiveEncoder:
         self._create("merges", {"first": pairs[:, 0], "second": pairs[:, 1], "merged": pairs[:, 2]})
         lowering = pairs[pairs[:, 2] < pairs[:, :2].max(axis=1)]
         self._create("lowering", {"first": lowering[:, 0], "second": lowering[:, 1]})
-        self._create("vocabulary", {"id": np.array(list(ranks.values()), np.int32), "hex": [t.hex() for t in ranks]})
+        by_rank = dict(zip(ranks.values(), ranks))
+        self._vocabulary = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
     def _create(self, name: str, columns: dict) -> None:
         self._sql.register("rows_in", pa.table(columns))
         self._sql.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
         self._sql.unregister("rows_in")
 
-    def _encode_words(self, encoded: list[bytes], sql: str) -> Iterable[tuple[bytes, bytes]]:
+    def _encode_words(self, encoded: list[bytes], sql: str) -> list[bytes]:
         if not encoded:
-            return ()
+            return []
         lengths = np.array([len(word) for word in encoded])
         ends = np.cumsum(lengths)
         position = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
         key = (np.repeat(np.arange(len(encoded), dtype=np.int64), lengths) << 32) | position
         ids = self._byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
         self._sql.register("symbols", pa.table({"key": key, "id": ids}))
-        found = self._sql.sql(sql).to_arrow_table().combine_chunks()
+        found = self._sql.sql(sql).fetchnumpy()
         self._sql.unregister("symbols")
-        lists = found.column("ids").chunk(0)
-        flat = lists.values.to_numpy().astype("<i4").tobytes()
-        edges = lists.offsets.to_numpy()
-        decoded = [bytes.fromhex(text) for text in found.column("hex").to_pylist()]
-        if decoded != encoded:  # the aggregates read their rows in the order of the subquery
-            raise RuntimeError("token ids do not decode to their words")
-        return ((flat[4 * a : 4 * b], text) for a, b, text in zip(edges[:-1].tolist(), edges[1:].tolist(), decoded))
-
-    def _results(self, distinct: set[str]) -> dict[str, tuple[bytes, bytes]]:
+        flat = found["id"].astype("<i4").tobytes()
+        edges = (4 * np.searchsorted(found["word"], np.arange(len(encoded) + 1))).tolist()
+        return [flat[a:b] for a, b in zip(edges, edges[1:])]
+
+    def _results(self, distinct: set[str]) -> dict[str, bytes]:
         encoded = {word: word.encode() for word in distinct}
         results = {}
         for sql, is_long in ((LEFTMOST_PAIR_SQL, False), (MANY_PAIRS_SQL, True)):
@@ -153,32 +148,55 @@ class RecursiveEncoder:
             results.update(zip(chosen, self._encode_words([encoded[word] for word in chosen], sql)))
         return results
 
-    def learn(self, wanted: set[str]) -> dict[str, tuple[bytes, bytes]]:
-        """For each piece its ids as little-endian 32-bit integers and the bytes they decode to."""
+    def learn(self, wanted: list[str]) -> dict[str, bytes]:
+        """For each piece its ids as little-endian 32-bit integers."""
         if len(self._known) > REMEMBERED_PIECES:
             self._older, self._known = self._known, {}
-        missing = wanted.difference(self._known)
+        missing = [piece for piece in wanted if piece not in self._known]
         self._known.update({piece: self._older[piece] for piece in missing if piece in self._older})
         new = {piece: words(piece) for piece in missing if piece not in self._known}
         if new:
             results = self._results({word for parts in new.values() for word in parts})
-            for piece, parts in new.items():
-                found = [results[word] for word in parts]
-                self._known[piece] = found[0] if len(found) == 1 else tuple(map(b"".join, zip(*found)))
+            self._known.update({piece: b"".join(map(results.__getitem__, parts)) for piece, parts in new.items()})
         return self._known
 
-    def columns(self, texts: list[str | None]) -> dict[str, pa.Array]:
+    def columns(self, texts: pa.Array | list[str | None]) -> dict[str, pa.Array]:
         """Arrow columns ``token_ids`` and ``decoded`` for texts; null counts as empty."""
-        cut = [pieces(text) for text in texts]
-        known = self.learn({piece for parts in cut for piece in parts})
-        ids, decoded = [], []
-        for parts in cut:
-            of_ids, of_text = zip(*map(known.__getitem__, parts)) if parts else ((), ())
-            ids.append(b"".join(of_ids))
-            decoded.append(b"".join(of_text))
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
-        return {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), values), "decoded": pa.array(decoded, pa.binary())}
+        column = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts.cast(pa.string()), "")
+        text_edges = _edges(column)
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[text_edges[0] : text_edges[-1]]
+        text_edges = text_edges - text_edges[0]
+        starts = piece_starts(data, text_edges)
+        found = _strings(pa.string(), np.append(starts, len(data)), data).dictionary_encode()
+        distinct, which = found.dictionary.to_pylist(), found.indices.to_numpy()
+
+        ids = list(map(self.learn(distinct).__getitem__, distinct))
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        of_pieces = pa.ListArray.from_arrays(_offsets(counts), pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32()))
+        tokens = of_pieces.take(found.indices).flatten()
+        token_edges = _offsets(counts[which])[np.searchsorted(starts, text_edges)]
+
+        decoded = self._vocabulary.take(tokens)
+        decoded_data = np.frombuffer(decoded.buffers()[2] or b"", np.uint8)[: len(data)]
+        decoded_edges = _edges(decoded)[token_edges]
+        if not np.array_equal(decoded_edges, text_edges) or not np.array_equal(decoded_data, data):
+            raise RuntimeError("token ids do not decode to their texts")
+        return {"token_ids": pa.ListArray.from_arrays(token_edges, tokens), "decoded": _strings(pa.binary(), decoded_edges, decoded_data)}
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+
+
+def _edges(column: pa.Array) -> np.ndarray:
+    """Where the values of a text or binary column start in its data, and where the last one ends."""
+    if not len(column):
+        return np.zeros(1, np.int32)
+    return np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+
+
+def _strings(kind: pa.DataType, edges: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
 
 
 _ENCODERS: dict[str, RecursiveEncoder] = {}
@@ -197,6 +215,6 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     def transform(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         if ranks_path not in _ENCODERS:
             _ENCODERS[ranks_path] = RecursiveEncoder(ranks.value)
-        return _ENCODERS[ranks_path].columns(batch.column(text).to_pylist())
+        return _ENCODERS[ranks_path].columns(batch.column(text))
 
     return map_text(df, text, "token_ids array<int>, decoded binary", transform)

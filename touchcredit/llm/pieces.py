@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -42,6 +43,21 @@ def pieces(text: str | None) -> list[str]:
     return cut if cut[0] else cut[1:]
 
 
+#: Bytes that may begin a white space character; a space before any other byte starts a match of the split pattern.
+_MAY_BE_WHITE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def piece_starts(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    """Where pieces start in the UTF-8 ``data`` of many texts, whose edges are given; like ``pieces``, for all texts at once."""
+    spaces = np.flatnonzero(data[:-1] == 32)
+    cuts = spaces[~_MAY_BE_WHITE[data[spaces + 1]]]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[cuts] = True
+    starts[text_edges[1:] - 1] = False  # what follows belongs to the next text
+    starts[text_edges] = True
+    return np.flatnonzero(starts[:-1])
+
+
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """``batch`` in consecutive slices of about ``max_bytes`` of text each, a longer text alone in its slice."""
     start, size = 0, 0
