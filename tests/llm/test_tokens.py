@@ -54,6 +54,15 @@ def test_pieces_of_many_texts_start_where_words_do():
     assert len(cut) > len(texts)
 
 
+def test_texts_without_spaces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_CHARACTERS", 1_000)
+    encoder = byte_bpe.RecursiveEncoder({bytes([b]): b for b in range(256)})
+    for i in range(20):
+        text = f"{i:03}" * 200
+        assert encoder.columns([text, None])["decoded"].to_pylist() == [text.encode(), b""]
+    assert sum(map(len, [*encoder._known, *encoder._older])) <= 3_000
+
+
 def test_encoding_matches_the_tokenizer_library_and_decodes(odd, reference):
     rows = byte_bpe.encode(odd, queries.tokenizer_file("byte_bpe_50k.tiktoken")).orderBy("doc_id").collect()
     for text, row in zip(ODD_TEXTS, rows, strict=True):

@@ -28,6 +28,11 @@ from touchcredit.llm.pieces import map_text, piece_starts, words
 
 #: A worker remembers the tokens of the pieces it met last, between one and two times this number.
 REMEMBERED_PIECES = 300_000
+#: The same for their characters, as a text without spaces is one piece.
+REMEMBERED_CHARACTERS = 8_000_000
+
+#: So many new words go into one query, which bounds its memory.
+WORDS_AT_ONCE = 20_000
 
 #: Words of more bytes than this contract many occurrences of their lowest pair in one step.
 LONG_WORD = 200
@@ -107,6 +112,7 @@ class RecursiveEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._known: dict[str, bytes] = {}
+        self._characters = 0
         self._older: dict[str, bytes] = {}
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = np.array(
@@ -145,14 +151,17 @@ class RecursiveEncoder:
         results = {}
         for sql, is_long in ((LEFTMOST_PAIR_SQL, False), (MANY_PAIRS_SQL, True)):
             chosen = [word for word, data in encoded.items() if (len(data) > LONG_WORD) == is_long]
-            results.update(zip(chosen, self._encode_words([encoded[word] for word in chosen], sql)))
+            for start in range(0, len(chosen), WORDS_AT_ONCE):
+                some = chosen[start : start + WORDS_AT_ONCE]
+                results.update(zip(some, self._encode_words([encoded[word] for word in some], sql)))
         return results
 
     def learn(self, wanted: list[str]) -> dict[str, bytes]:
         """For each piece its ids as little-endian 32-bit integers."""
-        if len(self._known) > REMEMBERED_PIECES:
-            self._older, self._known = self._known, {}
+        if len(self._known) > REMEMBERED_PIECES or self._characters > REMEMBERED_CHARACTERS:
+            self._older, self._known, self._characters = self._known, {}, 0
         missing = [piece for piece in wanted if piece not in self._known]
+        self._characters += sum(map(len, missing))
         self._known.update({piece: self._older[piece] for piece in missing if piece in self._older})
         new = {piece: words(piece) for piece in missing if piece not in self._known}
         if new:
