@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from touchcredit.operators import journeys as J
+from touchcredit.operators import parts
 from touchcredit.operators.parts import PART, in_parts, next_within_key, rank_within_key
 from touchcredit.operators.sessions import visits
 from touchcredit.plans import core
@@ -42,6 +43,16 @@ def test_positions_equal_a_window_per_user(spark):
     assert ranked.count() == plain.count()
 
 
+def test_only_large_keys_are_dealt_over_slices(spark, monkeypatch):
+    monkeypatch.setattr(parts, "LARGE_KEY", 10_000)
+    touches, orders = uneven(spark), uneven(spark).select("u").distinct()
+    joined = parts.join_in_slices(touches, orders, "u", ["s"]).select("t.*")
+    assert joined.count() == touches.count()
+    slices = {r["u"]: r["n"] for r in joined.groupBy("u").agg(F.count_distinct("_slice").alias("n")).collect()}
+    assert slices.pop("burst") == slices.pop("steady") == parts.SLICES
+    assert set(slices.values()) == {1}
+
+
 def test_a_user_with_many_orders(spark):
     """Made-up touches of one user, each matched with every later order."""
     time = F.timestamp_add("MINUTE", F.col("id").cast("int"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))

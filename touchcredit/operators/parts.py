@@ -21,8 +21,10 @@ from touchcredit.functions.ordering import asc_nulls_last
 from touchcredit.sources.sinks import materialize
 
 PART = "_part"
-#: A key's rows meet the rows of a much smaller table in so many tasks.
-SLICES = 8
+#: A key with more rows than this meets the rows of a much smaller table in several tasks.
+LARGE_KEY = 1_000_000
+#: In how many.
+SLICES = 64
 _SLICE = "_slice"
 
 
@@ -92,14 +94,19 @@ def rank_within_key(
 
 
 def join_in_slices(many: DataFrame, few: DataFrame, key: str, spread_by: Sequence[str], condition: Column | None = None, how: str = "inner") -> DataFrame:
-    """Join ``many`` (alias ``t``) with the much smaller ``few`` (alias ``o``) on ``key``, a key's rows dealt over several tasks.
+    """Join ``many`` (alias ``t``) with the much smaller ``few`` (alias ``o``) on ``key``, a large key's rows dealt over several tasks.
 
-    The rows of ``many`` go to slices by a hash of ``spread_by``, and those of ``few`` are
-    repeated for every slice, so each pair still meets exactly once. Select columns of
-    both sides by name, as the result also has the slices' numbers.
+    The rows of ``many`` with a large key go to slices by a hash of ``spread_by``, and those
+    of ``few`` are repeated for every slice, so each pair still meets exactly once. All other
+    rows are in slice 0. Select columns of both sides by name, as the result also has the
+    slices' numbers.
     """
-    t = many.withColumn(_SLICE, F.pmod(F.xxhash64(*spread_by), F.lit(SLICES)).cast("int")).alias("t")
-    o = few.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))).alias("o")
+    large = many.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_KEY).agg(F.collect_list(key)).scalar()
+    is_large = F.array_contains(large, F.col(key))
+    slice_of = F.when(is_large, F.pmod(F.xxhash64(*spread_by), F.lit(SLICES)).cast("int")).otherwise(F.lit(0))
+    last = F.when(is_large, F.lit(SLICES - 1)).otherwise(F.lit(0))
+    t = many.withColumn(_SLICE, slice_of).alias("t")
+    o = few.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last))).alias("o")
     same = (F.col(f"t.{key}") == F.col(f"o.{key}")) & (F.col(f"t.{_SLICE}") == F.col(f"o.{_SLICE}"))
     return t.join(o, same if condition is None else same & condition, how)
 
