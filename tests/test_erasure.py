@@ -48,3 +48,18 @@ def test_erase_stop_and_repeat(spark, sf_small, tmp_path, monkeypatch):
     asked = spark.read.parquet(f"{root}/raw_events/v1-left").select("user_id")
     with pytest.raises(RuntimeError, match="v1-left"):
         upkeep.erase(spark, root, asked, *sources)
+
+
+def test_only_erased_users_are_matched_again(spark, sf_small, tmp_path, monkeypatch):
+    sources = [read_source(spark, name, sf_small) for name in ("raw_events", "conversions", "ad_spend")]
+    gone, matched, match = upkeep.refunded_users(sources[1]), [], J.match_conversions
+
+    def watch(touches, orders):
+        matched.append(touches)
+        return match(touches, orders)
+
+    monkeypatch.setattr(J, "match_conversions", watch)
+    sizes = {r["relation_name"]: r["rows_before"] for r in upkeep.erase(spark, str(tmp_path), gone, *sources).collect()}
+    assert [touches.join(gone, "user_id", "left_anti").count() for touches in matched] == [0]
+    assert sizes["mart_attributed_revenue"] == core.revenue(spark, sf_small).count()
+    assert sizes["mart_roas_by_channel"] == core.report(spark, sf_small).count()

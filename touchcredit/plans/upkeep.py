@@ -72,8 +72,8 @@ def erase_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Erase the refunded users from the raw tables and everything built from them; rows per relation before and after.
 
     The job keeps copies of all five relations in a folder of its own. Erased users are
-    filtered out before anything is written there, and the earlier sizes are counted
-    without storing rows, so a stopped run leaves none of them behind either. Older
+    filtered out before anything is written there, and their own rows are counted
+    without storing them, so a stopped run leaves none of them behind either. Older
     versions that this process wrote are deleted. If an earlier process left some that
     hold users erased since, the job fails and names them, as it deletes no folders of others.
     """
@@ -88,9 +88,8 @@ def erase(
     """Store all relations under ``root`` without ``users`` (user_id); rows of each before and after."""
     spend, models = S.stage_ad_spend(ad_spend), A.standard_models()
     with intermediate_results_in(spark, f"{root}/intermediate"):
-        before = _sizes(events, conversions, spend)
         kept = {
-            name: publish_table(rows.join(users, "user_id", "left_anti").select(rows.columns), root, name)
+            name: publish_table(rows.join(F.broadcast(users), "user_id", "left_anti").select(rows.columns), root, name)
             for name, rows in (("raw_events", events), ("conversions", conversions))
         }
         staged = S.stage_events(kept["raw_events"]), S.stage_conversions(kept["conversions"])
@@ -99,6 +98,7 @@ def erase(
         report = publish_table(R.roas_report(revenue, spend), root, "mart_roas_by_channel")
         stored = {**kept, "int_user_touchpoints": journeys, "mart_attributed_revenue": revenue, "mart_roas_by_channel": report}
         after = {name: table.count() for name, table in stored.items()}
+        before = _sizes(events, conversions, spend, users, after["int_user_touchpoints"], revenue)
     for name in stored:
         remove_earlier_versions(spark, f"{root}/{name}")
     if left := folders_with(spark, root, users):
@@ -107,17 +107,26 @@ def erase(
     return spark.createDataFrame(rows, "relation_name string, rows_before bigint, rows_after bigint")
 
 
-def _sizes(events: DataFrame, conversions: DataFrame, staged_spend: DataFrame) -> dict[str, int]:
-    """Rows of every relation, counted without storing or ranking any user's rows."""
-    matched = J.match_conversions(S.stage_events(events), S.stage_conversions(conversions)).where("is_converted_user")
-    keys = matched.groupBy(F.to_date("event_timestamp").alias("event_date"), "channel", "campaign").agg(F.count(F.lit(1)).alias("n"))
+def _sizes(
+    events: DataFrame, conversions: DataFrame, staged_spend: DataFrame, users: DataFrame, journeys_left: int, revenue_left: DataFrame
+) -> dict[str, int]:
+    """Rows of every relation before ``users`` were erased.
+
+    Other users' journeys are the same before and after, so only the rows of ``users``
+    are matched with orders again, and none of them are stored.
+    """
+    of_users = [rows.join(F.broadcast(users), "user_id", "left_semi") for rows in (events, conversions)]
+    matched = J.match_conversions(S.stage_events(of_users[0]), S.stage_conversions(of_users[1])).where("is_converted_user")
+    erased = matched.select(F.to_date("event_timestamp").alias("event_date"), "channel", "campaign", F.lit(1).alias("n"))
+    left = revenue_left.select(*REPORT_GRAIN, F.lit(0).alias("n"))
+    keys = left.unionByName(erased).groupBy(*REPORT_GRAIN).agg(F.sum("n").alias("n"))
     spent = staged_spend.select("spend_date", "channel", "campaign").distinct()
     same = [keys[a] == spent[b] for a, b in (("event_date", "spend_date"), ("channel", "channel"), ("campaign", "campaign"))]
     touches, revenue, report = keys.join(spent, same, "full").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count(F.lit(1))).first()
     return {
         "raw_events": events.count(),
         "conversions": conversions.count(),
-        "int_user_touchpoints": touches,
+        "int_user_touchpoints": journeys_left + touches,
         "mart_attributed_revenue": revenue,
         "mart_roas_by_channel": report,
     }
