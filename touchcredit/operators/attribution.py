@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions import weights as W
 from touchcredit.functions.money import cents_expr, from_cents
-from touchcredit.operators.journeys import journeys_with_totals
+from touchcredit.operators.journeys import matched_touches, numbered_journeys
 from touchcredit.operators.parts import key_totals
 from touchcredit.sources.schemas import REPORT_GRAIN
 
@@ -76,9 +76,13 @@ def credited_journeys(
     Journey-level normalizers (time decay) are computed as per-user totals
     during the journey build.
     """
+    return credited_matches(matched_touches(staged_events, staged_conversions, lookback_days), models)
+
+
+def credited_matches(matched: DataFrame, models: Sequence[Model], for_buckets: bool = False) -> DataFrame:
+    """Journey rows with credit from all matched touches of their users; see ``numbered_journeys`` for ``for_buckets``."""
     sums = {_total_name(m): F.sum(m.raw()) for m in models if m.normalize}
-    journeys = journeys_with_totals(staged_events, staged_conversions, lookback_days, sums)
-    return _with_credit(journeys, models, list(sums))
+    return _with_credit(numbered_journeys(matched, sums, for_buckets), models, list(sums))
 
 
 def _with_credit(journeys: DataFrame, models: Sequence[Model], totals: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.parts import join_in_slices, next_within_key, rank_within_key
+from touchcredit.sources.buckets import PIECE
 
 # Order of a user's touches when numbering positions, ascending with NULLs last.
 JOURNEY_ORDER: tuple[str, ...] = (
@@ -50,6 +51,9 @@ JOURNEY_COLUMNS: tuple[str, ...] = (
     "touchpoint_type",
 )
 
+#: What a touch and its order say about a journey row; the other columns follow from all rows of the user.
+MATCHED_COLUMNS: tuple[str, ...] = JOURNEY_COLUMNS[:12]
+
 FLAGGED_COLUMNS: tuple[str, ...] = (
     "session_id",
     "user_id",
@@ -106,6 +110,20 @@ def with_roles(journeys: DataFrame) -> DataFrame:
     )
 
 
+def matched_touches(staged_events: DataFrame, staged_conversions: DataFrame, lookback_days: float | None = None) -> DataFrame:
+    """Every pair of a touch and an order of its user at or after it: journey rows without their positions."""
+    return _match(staged_events, staged_conversions, "inner", lookback_days).select(*MATCHED_COLUMNS)
+
+
+def numbered_journeys(matched: DataFrame, sums: Mapping[str, Column] | None = None, for_buckets: bool = False) -> DataFrame:
+    """Journey rows of whole users from their matched touches, plus one per-user total per entry of ``sums``.
+
+    With ``for_buckets`` the rows come dealt for ``write_buckets`` by user.
+    """
+    ranked = rank_within_key(matched, "user_id", JOURNEY_ORDER, "touchpoint_position", "total_touchpoints", sums, for_buckets)
+    return with_roles(ranked).select(*JOURNEY_COLUMNS, *(sums or {}), *([PIECE] if for_buckets else []))
+
+
 def journeys_with_totals(
     staged_events: DataFrame,
     staged_conversions: DataFrame,
@@ -118,12 +136,7 @@ def journeys_with_totals(
     user's journey rows (for example the time-decay normalizer), attached to
     every row without a second pass over the touches.
     """
-    matched = _match(staged_events, staged_conversions, "inner", lookback_days).drop("is_converted_user")
-    ranked = rank_within_key(
-        matched, "user_id", JOURNEY_ORDER, "touchpoint_position", "total_touchpoints", sums
-    )
-    extra = list((sums or {}).keys())
-    return with_roles(ranked).select(*JOURNEY_COLUMNS, *extra)
+    return numbered_journeys(matched_touches(staged_events, staged_conversions, lookback_days), sums)
 
 
 def build_journeys(

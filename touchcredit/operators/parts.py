@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.ordering import asc_nulls_last
+from touchcredit.sources.buckets import PIECE, deal_rows
 from touchcredit.sources.sinks import materialize
 
 PART = "_part"
@@ -48,11 +49,13 @@ def rank_within_key(
     position_name: str,
     count_name: str,
     sums: Mapping[str, Column] | None = None,
+    for_buckets: bool = False,
 ) -> DataFrame:
     """Number each key's rows from 1 in ``order`` (ascending, NULLs last).
 
     Adds ``position_name``, ``count_name`` (the key's row count) and one key-wide
-    total per entry of ``sums``.
+    total per entry of ``sums``. With ``for_buckets`` the rows come dealt for
+    ``write_buckets`` by the key, so that writing them moves none again.
     """
     keys, sums = _keys(key), dict(sums or {})
     rows = in_parts(df, keys, order)
@@ -74,8 +77,8 @@ def rank_within_key(
         .select(*keys, PART, "_before", *(f"_all_{name}" for name in names))
     )
 
-    in_part = Window.partitionBy(*keys, PART)
-    local = rows.withColumns(
+    in_part = Window.partitionBy(*([PIECE] if for_buckets else []), *keys, PART)
+    local = (deal_rows(rows, keys, PART) if for_buckets else rows).withColumns(
         {
             **{name: total.over(in_part) for name, total in names.items()},
             position_name: F.row_number().over(in_part.orderBy(*asc_nulls_last(order))),

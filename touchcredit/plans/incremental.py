@@ -29,7 +29,7 @@ from touchcredit.operators import profiling as PR
 from touchcredit.operators import reports as R
 from touchcredit.operators import staging as S
 from touchcredit.plans import core
-from touchcredit.sources.buckets import PIECE, buckets_of, deal_rows, read_buckets, write_buckets
+from touchcredit.sources.buckets import BUCKETS, PIECE, buckets_of, deal_rows, in_place, read_buckets, write_buckets
 from touchcredit.sources.sinks import latest_version, materialize, table_root, version_tag, version_with_tag, write_version
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -109,13 +109,19 @@ def incremental_event_merge(spark: SparkSession, source_dir: str, runs: int = 4)
 
 _KEYS = ("event_date", "channel", "campaign")
 _REPORT_KEYS = ("report_date", "channel", "campaign")
+_JOURNEYS = "credited_journeys"
+#: Tag of the run that last rebuilt a stored journey row.
+_RUN = "_run"
+#: Files per bucket from which on a run writes the bucket's unchanged rows into fewer.
+_MOST_FILES = 32
 
 
 def changed_rows(current: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Rows in one snapshot and not the other (multiset difference both ways)."""
+    """Distinct rows that one snapshot holds more often than the other."""
     if previous is None:
-        return current
-    return current.exceptAll(previous).unionByName(previous.exceptAll(current))
+        return current.distinct()
+    both = current.withColumn("_n", F.lit(1)).unionByName(previous.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*current.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").drop("_n")
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -138,6 +144,51 @@ def committed_tag(spark: SparkSession, commit_table: str) -> str | None:
     return version_tag(version) if version else None
 
 
+def _refresh_journeys(
+    spark: SparkSession,
+    path: str,
+    events_so_far: DataFrame,
+    new_touches: DataFrame,
+    conversions: DataFrame,
+    old_conversions: DataFrame | None,
+    old_tag: str | None,
+    new_tag: str,
+) -> DataFrame:
+    """Rebuild the stored journeys of affected users; the report keys that these users touch or touched.
+
+    Old touches keep their orders unless these changed. So the stored rows of an affected
+    user are only numbered again together with those of new touches, and the log is read
+    for users with changed orders alone.
+    """
+    models = A.standard_models()
+    if old_tag is None:
+        rebuilt = A.credited_matches(J.matched_touches(events_so_far, conversions), models, for_buckets=True)
+        write_buckets(rebuilt.withColumn(_RUN, F.lit(new_tag)), path, ["user_id"], range(BUCKETS), None, new_tag)
+        return read_buckets(spark, path, new_tag).select(*_KEYS)
+
+    reordered = materialize(changed_rows(conversions, old_conversions).select("user_id").where("user_id IS NOT NULL").distinct())
+    # Users without orders have no journeys.
+    buyers = new_touches.select("user_id").distinct().join(conversions, "user_id", "left_semi")
+    affected = materialize(buyers.unionByName(reordered).distinct())
+    changed = buckets_of(affected, ["user_id"])
+    stored = read_buckets(spark, path, old_tag, changed)
+    touches, known = new_touches, stored.join(affected, "user_id", "left_semi")
+    orders_changed = not reordered.isEmpty()
+    if orders_changed:
+        known = known.join(reordered, "user_id", "left_anti")
+        again = events_so_far.join(reordered, "user_id", "left_semi")
+        touches = touches.join(reordered, "user_id", "left_anti").unionByName(again)
+    matched = known.select(*J.MATCHED_COLUMNS).unionByName(J.matched_touches(touches, conversions))
+    rebuilt = A.credited_matches(matched, models, for_buckets=True).withColumn(_RUN, F.lit(new_tag))
+
+    # Other users' rows lie in their buckets already. They move only to put many small files together.
+    place = deal_rows if len(stored.inputFiles()) > _MOST_FILES * len(changed) else in_place
+    others = place(stored.join(affected, "user_id", "left_anti"), ["user_id"])
+    write_buckets(others.unionByName(rebuilt), path, ["user_id"], changed, old_tag, new_tag)
+    keys = read_buckets(spark, path, new_tag, changed).where(F.col(_RUN) == new_tag).select(*_KEYS)
+    return keys.unionByName(stored.join(reordered, "user_id", "left_semi").select(*_KEYS)) if orders_changed else keys
+
+
 def refresh_affected(
     spark: SparkSession,
     base: str,
@@ -151,45 +202,27 @@ def refresh_affected(
 ) -> None:
     """Rebuild stored journeys, revenue (and report) for users and keys affected by new touches.
 
-    Tables live under ``base`` as ``journeys``, ``revenue``, ``report``,
+    Tables live under ``base`` as ``credited_journeys``, ``revenue``, ``report``,
     ``conversions_seen`` and ``spend_seen``; every one is read at ``old_tag``
     (the last committed run) and written at ``new_tag``. The last table
     written (the report, or the revenue without a report) is the commit.
+    Journeys are stored with their credit, so revenue is summed from the rows at
+    affected keys alone.
     """
-    models = A.standard_models()
+    journeys = f"{base}/{_JOURNEYS}"
+    if old_tag and version_with_tag(spark, journeys, old_tag) is None:
+        old_tag = None  # tables without stored credit are built anew
     old_conversions = at_tag(spark, f"{base}/conversions_seen", old_tag)
     old_spend = at_tag(spark, f"{base}/spend_seen", old_tag)
-
-    affected = materialize(
-        new_touches.select("user_id")
-        .unionByName(changed_rows(conversions, old_conversions).select("user_id"))
-        .where(F.col("user_id").isNotNull())
-        .distinct()
-    )
-    changed = buckets_of(affected, ["user_id"])
-    old_journeys = read_buckets(spark, f"{base}/journeys", old_tag, changed)
-    rebuilt = J.build_journeys(
-        events_so_far.join(affected, "user_id", "left_semi"), conversions.join(affected, "user_id", "left_semi")
-    )
-    journeys = (
-        old_journeys.join(affected, "user_id", "left_anti").unionByName(rebuilt) if old_journeys is not None else rebuilt
-    )
-    write_buckets(journeys.select(rebuilt.columns), f"{base}/journeys", ["user_id"], changed, old_tag, new_tag)
-
-    fresh_journeys = read_buckets(spark, f"{base}/journeys", new_tag, changed)
-    keys = fresh_journeys.join(affected, "user_id", "left_semi").select(*_KEYS)
-    if old_journeys is not None:
-        keys = keys.unionByName(old_journeys.join(affected, "user_id", "left_semi").select(*_KEYS))
+    keys = _refresh_journeys(spark, journeys, events_so_far, new_touches, conversions, old_conversions, old_tag, new_tag)
     if with_report:
         spend_keys = changed_rows(spend, old_spend).select(F.col("spend_date").alias("event_date"), "channel", "campaign")
         keys = keys.unionByName(spend_keys)
     keys = materialize(keys.distinct())
     changed = buckets_of(keys, _KEYS)
 
-    journeys = read_buckets(spark, f"{base}/journeys", new_tag)
-    users_at_keys = _key_match(journeys, keys, _KEYS, "left_semi").select("user_id").distinct()
-    credited = A.credited_from_journeys(journeys.join(users_at_keys, "user_id", "left_semi"), models)
-    fresh_revenue = _key_match(A.revenue_by_key(credited, models), keys, _KEYS, "left_semi")
+    credited = _key_match(read_buckets(spark, journeys, new_tag), keys, _KEYS, "left_semi")
+    fresh_revenue = A.revenue_by_key(credited, A.standard_models())
     old_revenue = read_buckets(spark, f"{base}/revenue", old_tag, changed)
     revenue = (
         _key_match(old_revenue, keys, _KEYS, "left_anti").unionByName(fresh_revenue)
@@ -260,8 +293,8 @@ def incremental_journey_refresh(spark: SparkSession, source_dir: str, runs: int
     raw = core.raw_events(spark, source_dir)
     for cutoff in load_cutoffs(raw, runs):
         refresh_run(spark, source_dir, cutoff)
-    stored = _committed_table(spark, source_dir, "journeys")
-    return core.journeys(spark, source_dir) if stored is None else stored
+    stored = _committed_table(spark, source_dir, _JOURNEYS)
+    return core.journeys(spark, source_dir) if stored is None else stored.select(*J.JOURNEY_COLUMNS)
 
 
 def incremental_mart_refresh(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:

@@ -46,12 +46,23 @@ class StoredRows:
         return _read_folders(self.spark, self.schema, list(self.folders.values()))
 
 
-def deal_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` moved to where they will be written from; adds ``PIECE``.
+def in_place(rows: DataFrame, keys: Sequence[str], part: str | None = None) -> DataFrame:
+    """Add ``PIECE``, so that ``rows`` are written from where they are: for rows that lie together by bucket.
 
-    Grouping by ``PIECE`` and ``keys`` then moves no row again, and neither does writing.
+    With ``part``, a column of numbers, rows that are equal in ``keys`` but not in their
+    part may belong to different pieces of their bucket.
     """
-    return rows.withColumn(PIECE, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS * _PIECES)).cast("int")).repartition(PIECE)
+    if part is None:
+        return rows.withColumn(PIECE, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS * _PIECES)).cast("int"))
+    return rows.withColumn(PIECE, _bucket(keys) + F.pmod(F.col(part), F.lit(_PIECES)) * BUCKETS)
+
+
+def deal_rows(rows: DataFrame, keys: Sequence[str], part: str | None = None) -> DataFrame:
+    """``rows`` moved to where they will be written from; adds ``PIECE`` (see ``in_place``).
+
+    Grouping by ``PIECE``, ``keys`` (and ``part``) then moves no row again, and neither does writing.
+    """
+    return in_place(rows, keys, part).repartition(PIECE)
 
 
 def buckets_of(rows: DataFrame, keys: Sequence[str]) -> list[int]:
