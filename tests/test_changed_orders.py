@@ -2,13 +2,15 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from touchcredit.operators import attribution as A
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reports as R
 from touchcredit.operators import staging as S
 from touchcredit.plans import core
-from touchcredit.plans.incremental import changed_rows, incremental_mart_refresh, refresh_affected
-from touchcredit.sources.buckets import read_buckets
+from touchcredit.plans.incremental import _buyers, _with_first_rows, changed_rows, incremental_mart_refresh, refresh_affected
+from touchcredit.sources.buckets import PIECE, read_buckets
 from touchcredit.sources.schemas import SOURCE_SCHEMAS
 from touchcredit.streaming.jobs import stream_attributed_revenue
 
@@ -62,3 +64,12 @@ def test_old_touches_are_read_again_only_for_changed_orders(spark, tmp_path):
 def test_changed_rows_count_copies(spark):
     before, after = (spark.createDataFrame(rows, "u string, v double") for rows in ([("a", 1.0), ("a", 1.0), ("b", None)], [("b", None), ("a", 1.0), ("c", 2.0)]))
     assert _rows(changed_rows(after, before)) == [("a", 1.0), ("c", 2.0)]
+
+
+def test_buyers_at_a_key_are_counted_once(spark):
+    """Made-up journey rows; the rows of user "many" lie in two pieces, and those of "few" in one."""
+    rows = [(0, "many", 1, 4, "a"), (0, "many", 2, 4, "b"), (64, "many", 3, 4, "b"), (64, "many", 4, 4, "b"), (0, "few", 1, 2, "b"), (0, "few", 2, 2, "b")]
+    journeys = spark.createDataFrame(rows, f"{PIECE} int, user_id string, touchpoint_position bigint, total_touchpoints bigint, channel string")
+    marked = _with_first_rows(journeys.withColumns({"event_date": F.lit(DAY.date()), "campaign": F.lit(None).cast("string")}))
+    assert _rows(marked.groupBy("channel").agg(_buyers())) == [("a", 1), ("b", 2)]
+    assert {r[0] for r in marked.where("user_id = 'few'").select("_first_at_key").collect()} == {0, 1}

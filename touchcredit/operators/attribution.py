@@ -120,14 +120,16 @@ def revenue_by_key(
     by: Sequence[str] = REPORT_GRAIN,
     revenue_names: Sequence[str] | None = None,
     users_name: str = "converted_users",
+    users: Column | None = None,
 ) -> DataFrame:
     """Sum each model's credit by ``by`` and count distinct buyers touching the key.
 
     A NULL key part forms its own group and the empty string is a separate
-    value. The buyer count is exact and not additive across keys.
+    value. The buyer count is exact and not additive across keys. ``users`` is another
+    aggregate that gives it, for rows that are marked for that.
     """
     names = list(revenue_names or [f"revenue_{m.name}" for m in models])
-    aggs = [F.count_distinct("user_id").alias(users_name)]
+    aggs = [(F.count_distinct("user_id") if users is None else users).alias(users_name)]
     aggs += [from_cents(F.sum(cents_name(m))).alias(n) for m, n in zip(models, names)]
     return credited.groupBy(*by).agg(*aggs)
 

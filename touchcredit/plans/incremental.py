@@ -20,7 +20,7 @@ import datetime as dt
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.operators import attribution as A
@@ -110,6 +110,8 @@ def incremental_event_merge(spark: SparkSession, source_dir: str, runs: int = 4)
 _KEYS = ("event_date", "channel", "campaign")
 _REPORT_KEYS = ("report_date", "channel", "campaign")
 _JOURNEYS = "credited_journeys"
+#: 1 on a user's first journey row at a report key, 0 on the others; NULL if the user's rows were not all in one task.
+_FIRST = "_first_at_key"
 #: Tag of the run that last rebuilt a stored journey row.
 _RUN = "_run"
 #: Files per bucket from which on a run writes the bucket's unchanged rows into fewer.
@@ -144,6 +146,27 @@ def committed_tag(spark: SparkSession, commit_table: str) -> str | None:
     return version_tag(version) if version else None
 
 
+def _with_first_rows(journeys: DataFrame) -> DataFrame:
+    """Mark each user's first row at every key, so that buyers are counted without moving rows.
+
+    The rows are dealt for ``write_buckets`` and stay where they are. A user with very many
+    rows lies in several pieces; those rows are left to an ordinary distinct count.
+    """
+    all_here = F.count(F.lit(1)).over(Window.partitionBy(PIECE, "user_id")) == F.col("total_touchpoints")
+    at_key = Window.partitionBy(PIECE, "user_id", *_KEYS).orderBy("touchpoint_position")
+    return journeys.withColumn(_FIRST, F.when(all_here, (F.row_number().over(at_key) == 1).cast("int")))
+
+
+def _buyers() -> Column:
+    """Number of distinct users of rows marked by ``_with_first_rows``."""
+    return F.coalesce(F.sum(_FIRST), F.lit(0)) + F.count_distinct(F.when(F.col(_FIRST).isNull(), F.col("user_id")))
+
+
+def _rebuilt(matched: DataFrame, new_tag: str) -> DataFrame:
+    """Journey rows as they are stored, from all matched touches of their users."""
+    return _with_first_rows(A.credited_matches(matched, A.standard_models(), for_buckets=True)).withColumn(_RUN, F.lit(new_tag))
+
+
 def _refresh_journeys(
     spark: SparkSession,
     path: str,
@@ -160,10 +183,9 @@ def _refresh_journeys(
     user are only numbered again together with those of new touches, and the log is read
     for users with changed orders alone.
     """
-    models = A.standard_models()
     if old_tag is None:
-        rebuilt = A.credited_matches(J.matched_touches(events_so_far, conversions), models, for_buckets=True)
-        write_buckets(rebuilt.withColumn(_RUN, F.lit(new_tag)), path, ["user_id"], range(BUCKETS), None, new_tag)
+        rebuilt = _rebuilt(J.matched_touches(events_so_far, conversions), new_tag)
+        write_buckets(rebuilt, path, ["user_id"], range(BUCKETS), None, new_tag)
         return read_buckets(spark, path, new_tag).select(*_KEYS)
 
     reordered = materialize(changed_rows(conversions, old_conversions).select("user_id").where("user_id IS NOT NULL").distinct())
@@ -179,7 +201,7 @@ def _refresh_journeys(
         again = events_so_far.join(reordered, "user_id", "left_semi")
         touches = touches.join(reordered, "user_id", "left_anti").unionByName(again)
     matched = known.select(*J.MATCHED_COLUMNS).unionByName(J.matched_touches(touches, conversions))
-    rebuilt = A.credited_matches(matched, models, for_buckets=True).withColumn(_RUN, F.lit(new_tag))
+    rebuilt = _rebuilt(matched, new_tag)
 
     # Other users' rows lie in their buckets already. They move only to put many small files together.
     place = deal_rows if len(stored.inputFiles()) > _MOST_FILES * len(changed) else in_place
@@ -222,7 +244,7 @@ def refresh_affected(
     changed = buckets_of(keys, _KEYS)
 
     credited = _key_match(read_buckets(spark, journeys, new_tag), keys, _KEYS, "left_semi")
-    fresh_revenue = A.revenue_by_key(credited, A.standard_models())
+    fresh_revenue = A.revenue_by_key(credited, A.standard_models(), users=_buyers())
     old_revenue = read_buckets(spark, f"{base}/revenue", old_tag, changed)
     revenue = (
         _key_match(old_revenue, keys, _KEYS, "left_anti").unionByName(fresh_revenue)
