@@ -32,6 +32,23 @@ def test_parts_are_even(spark):
     assert max(sizes) <= 0.4 * sum(sizes)
 
 
+def test_parts_stay_small_where_tasks_are_large(spark, monkeypatch):
+    monkeypatch.setattr(parts, "PART_SIZE", "64k", raising=False)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert in_parts(uneven(spark), "u", ORDER).select(PART).distinct().count() > 4
+        assert {name: spark.conf.get(name) for name in settings} == settings
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_positions_equal_a_window_per_user(spark):
     ranked = rank_within_key(uneven(spark), "u", ORDER, "p", "n", {"total": F.sum("v")})
     by_user = Window.partitionBy("u")

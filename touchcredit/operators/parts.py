@@ -12,9 +12,10 @@ makes it safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.ordering import asc_nulls_last
@@ -22,6 +23,9 @@ from touchcredit.sources.buckets import PIECE, deal_rows
 from touchcredit.sources.sinks import materialize
 
 PART = "_part"
+#: Most that a part takes in a shuffle.
+PART_SIZE = "8m"
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 #: A key with more rows than this meets the rows of a much smaller table in several tasks.
 LARGE_KEY = 1_000_000
 #: In how many.
@@ -39,7 +43,23 @@ def in_parts(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> D
     Rows that are equal in the key and all of ``order`` stay in one part.
     """
     ranged = df.repartitionByRange(*_keys(key), *asc_nulls_last(order))
-    return materialize(ranged.withColumn(PART, F.spark_partition_id()))
+    with _small_partitions(df.sparkSession):
+        return materialize(ranged.withColumn(PART, F.spark_partition_id()))
+
+
+@contextmanager
+def _small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, adaptive execution joins partitions only up to ``PART_SIZE``.
+
+    Rows of one key compress well. A part of the usual size may hold millions of them, and
+    a window takes them all into one task's memory.
+    """
+    usual = spark.conf.get(_ADVISORY_SIZE, None)
+    spark.conf.set(_ADVISORY_SIZE, PART_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_ADVISORY_SIZE) if usual is None else spark.conf.set(_ADVISORY_SIZE, usual)
 
 
 def rank_within_key(
