@@ -7,7 +7,7 @@ from itertools import product
 
 from touchcredit.functions.weights import MODELS
 from touchcredit.operators import journeys as J
-from touchcredit.operators import restatement, rollups, sequences
+from touchcredit.operators import customers, restatement, rollups, sequences
 from touchcredit.operators.attribution import cents_name
 
 START = dt.datetime(2024, 1, 1)
@@ -97,3 +97,13 @@ def test_error_of_large_and_equal_revenues(spark):
             assert revenue == sum(revenues) / 100 and math.isclose(standard_error, error, rel_tol=1e-12)
     alike = table.where("channel = 'a'")
     assert {round(r["standard_error"], 9) for r in rollups.revenue_uncertainty(alike).collect()} == {round(math.sqrt(8) / 100, 9)}
+
+
+def test_backtest_of_a_month_without_orders(spark):
+    """Equal outcomes have no correlation, and a thousand predictions of 0.10 make 100, not 99.9999999999986."""
+    touches = [("first", "a", START.date())] + [(f"u{i}", "a", dt.date(2024, 2, 1)) for i in range(1_000)]
+    staged = spark.createDataFrame(touches, "user_id string, channel string, event_date date")
+    names = ", ".join(f"{cents_name(m)} bigint" for m in MODELS)
+    credited = spark.createDataFrame([("first", "a", 1, 0.1, *[10] * 5)], f"user_id string, channel string, touchpoint_position bigint, order_value double, {names}")
+    found = customers.model_backtest(staged, credited).collect()
+    assert [tuple(r)[2:] for r in found] == [(1_000, 100.0, 0.0, None)] * 5

@@ -40,12 +40,12 @@ def money(x: Column) -> Column:
     return from_cents(cents(x))
 
 
-def exact_sum(x: Column) -> Column:
+def exact_sum(x: Column, digits: int = 6) -> Column:
     """Order-independent sum of a double money column.
 
-    The values are summed as ``DECIMAL(38, 6)`` and converted to a double once.
+    The values are summed as decimals with ``digits`` places and converted to a double once.
     """
-    return F.sum(x.cast("decimal(38,6)")).cast("double")
+    return F.sum(x.cast(f"decimal(38,{digits})")).cast("double")
 
 
 def ratio_money(numerator: Column, denominator: Column) -> Column:

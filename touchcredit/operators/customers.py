@@ -82,9 +82,11 @@ def model_backtest(staged_events: DataFrame, credited: DataFrame) -> DataFrame:
     models = F.array(*(F.struct(F.lit(m).alias("model"), F.col(m).alias("_predicted")) for m in MODELS))
     stacked = predicted.where(F.col("cohort_month") > F.lit(earliest)).select("cohort_month", "_actual", F.inline(models))
     varies = (F.min("_actual") < F.max("_actual")) & (F.min("_predicted") < F.max("_predicted"))
+    # An aggregate is computed even where ``when`` does not ask for it, and ``corr`` fails on values that are all equal.
+    correlation = F.try_divide(F.covar_pop("_predicted", "_actual"), F.sqrt(F.var_pop("_predicted") * F.var_pop("_actual")))
     return stacked.groupBy("cohort_month", "model").agg(
         F.count(F.lit(1)).alias("users"),
-        F.sum("_predicted").alias("predicted_revenue"),
+        exact_sum(F.col("_predicted"), digits=15).alias("predicted_revenue"),
         F.sum("_actual").alias("actual_revenue"),
-        F.when(varies, F.corr("_predicted", "_actual")).alias("correlation"),
+        F.when(varies, correlation).alias("correlation"),
     )
